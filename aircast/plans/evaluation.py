@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aircast.catalog import job
 from aircast.columns import HOURLY_MEASUREMENTS, OBSERVATION_KEY, STATION, TARGET
 from aircast.ml.forecasting import backtest_by_month
 from aircast.ml.registry import Registry, published_name
@@ -18,6 +19,7 @@ from aircast.sources.inputs import read_input
 from aircast.sources.scratch import output_folder
 
 
+@job
 def model_error_by_segment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Break the registered ridge model's error on the history down by station and season.
 
@@ -30,11 +32,13 @@ def model_error_by_segment(spark: SparkSession, data_dir: str, out_dir: str | No
     return metrics.regression_metrics(registry.load_model(name).score(features), [STATION, "season"])
 
 
+@job
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay monthly retraining on the nine hourly measurements: test each month on a model of the months before."""
     return backtest_by_month(read_observations(spark, data_dir), HOURLY_MEASUREMENTS)
 
 
+@job
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per station, the guess that any model must beat: AQI stays what it was at the last observation."""
     lagged = over_series(read_observations(spark, data_dir).select(*OBSERVATION_KEY, TARGET), lag_features([TARGET]))
@@ -42,18 +46,21 @@ def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.withColumnRenamed("row_count", "pair_count")
 
 
+@job
 def air_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the air provider's forecasts with what was later measured, per station and horizon."""
     slots = forecast_slots(read_input(spark, data_dir, "forecast_snapshots"))
     return metrics.air_forecast_errors(slots, read_input(spark, data_dir, "air_readings"))
 
 
+@job
 def weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare forecast day summaries with the weather that was later reported, per station and days ahead."""
     forecasts = read_input(spark, data_dir, "weather_forecasts")
     return metrics.weather_forecast_errors(forecasts, read_input(spark, data_dir, "daily_weather"))
 
 
+@job
 def forecast_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each model input at forecast time lies from its values in training.
 

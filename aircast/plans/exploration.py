@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.catalog import job
 from aircast.columns import MEASUREMENTS, OBSERVATION_KEY, POLLUTANTS, STATION, TARGET
 from aircast.functions.randomness import SEED
 from aircast.functions.time import utc_date
@@ -20,6 +21,7 @@ from aircast.sources.scratch import materialize, output_folder, staged
 from aircast.sources.tables import read_flat_table, write_table
 
 
+@job
 def explore_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature table as CSV and explore it. Returns the overview of its columns."""
     out = output_folder(spark, out_dir)
@@ -27,6 +29,7 @@ def explore_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return explore_feature_table(spark, f"{out}/features", f"{out}/exploration")
 
 
+@job
 def explore_feature_table(spark: SparkSession, features_path: str, out_dir: str) -> DataFrame:
     """Describe every column of a stored feature table, and compute the numbers behind its charts.
 
@@ -48,41 +51,48 @@ def explore_feature_table(spark: SparkSession, features_path: str, out_dir: str)
         return run_together(spark, [partial(write, name) for name in reports])[0]
 
 
+@job
 def describe_features_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the quartiles of all numeric feature columns in one pass, where exact ones cost too much."""
     features = history_features(read_observations(spark, data_dir))
     return summaries.describe_approx(features, _numeric_columns(features), rank_error)
 
 
+@job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of the feature table's numeric columns, before any gaps are filled."""
     features = history_features(read_observations(spark, data_dir))
     return correlation.correlation_matrix(features, _numeric_columns(features))
 
 
+@job
 def value_histograms(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Count AQI and every raw measurement in equal-width bins."""
     values = materialize(read_observations(spark, data_dir).select(TARGET, *MEASUREMENTS))
     return distributions.histogram(values, values.columns, bins)
 
 
+@job
 def aqi_density_curve(spark: SparkSession, data_dir: str, points: int = CURVE_POINTS) -> DataFrame:
     """Compute the exact smooth curve that overlays the AQI histogram."""
     values = materialize(read_observations(spark, data_dir).select(TARGET))
     return distributions.density_curve(values, [TARGET], points).drop("column_name")
 
 
+@job
 def density_curves_approx(spark: SparkSession, data_dir: str, points: int = CURVE_POINTS) -> DataFrame:
     """Compute smooth curves for all pollutants, to within 1% of each curve's peak."""
     values = materialize(read_observations(spark, data_dir).select(*POLLUTANTS))
     return distributions.density_curve(values, POLLUTANTS, points, exact=False).drop("scaled_count")
 
 
+@job
 def temperature_aqi_pairs(spark: SparkSession, data_dir: str, bin_width: float | None = None) -> DataFrame:
     """Reduce the scatter of AQI against temperature to weighted points."""
     return distributions.pair_counts(read_observations(spark, data_dir), "temperature", TARGET, bin_width)
 
 
+@job
 def scatter_sample(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = SEED) -> DataFrame:
     """Draw equally many observations of each AQI level, with weights, so that rare levels stay visible in a plot."""
     points = materialize(read_observations(spark, data_dir).select(*OBSERVATION_KEY, TARGET, "temperature").dropna())
@@ -90,16 +100,19 @@ def scatter_sample(spark: SparkSession, data_dir: str, size: int = 1000, seed: i
     return sample.select(TARGET, "draw", *OBSERVATION_KEY, "temperature", "weight")
 
 
+@job
 def station_top_correlates(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Show, for every station, the measurements that move most closely with its AQI."""
     return correlation.top_correlates(read_observations(spark, data_dir), TARGET, MEASUREMENTS, count)
 
 
+@job
 def season_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each station's air by season, time of day and weekend."""
     return trends.segment_profile(read_observations(spark, data_dir))
 
 
+@job
 def worst_stations_daily(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List each day's stations with the highest mean AQI. The lower station id wins a tie."""
     daily = trends.daily_mean(read_observations(spark, data_dir).where(F.isnotnull(TARGET)), utc_date("timestamp"))

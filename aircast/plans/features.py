@@ -5,6 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.catalog import job
 from aircast.columns import OBSERVATION_KEY, READING_KEY, STATION, TARGET
 from aircast.functions.indicators import ALERT_THRESHOLD
 from aircast.functions.randomness import SEED
@@ -27,6 +28,7 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(history_features(read_observations(spark, data_dir)))
 
 
+@job
 def feature_table(
     spark: SparkSession,
     data_dir: str,
@@ -40,6 +42,7 @@ def feature_table(
     return write_table(features, f"{output_folder(spark, out_dir)}/features", file_format)
 
 
+@job
 def feed_feature_table(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +55,7 @@ def feed_feature_table(
     return write_table(features, f"{output_folder(spark, out_dir)}/feed_features")
 
 
+@job
 def training_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
@@ -61,6 +65,7 @@ def training_table(
     return prepare_training_table(spark, f"{out}/features", f"{out}/training", file_format)
 
 
+@job
 def prepare_training_table(
     spark: SparkSession, features_path: str, training_path: str, file_format: str = "csv"
 ) -> DataFrame:
@@ -84,6 +89,7 @@ def read_training_table(spark: SparkSession, path: str) -> tuple[DataFrame, Prep
     return rows, Preparation.fit(rows)
 
 
+@job
 def preparation_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn the fill means and label codes that scoring must reuse from training. Writes `preparation`."""
     preparation = Preparation.fit(history_features(read_observations(spark, data_dir)))
@@ -91,12 +97,14 @@ def preparation_state(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(preparation.as_table(spark), path, notes={"preparation": asdict(preparation)})
 
 
+@job
 def holdout_split(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Show which labelled observations the models train on and which they are tested on."""
     labels = read_observations(spark, data_dir).select(*OBSERVATION_KEY, TARGET)
     return prepare.holdout_split(labels, test_share=test_share, seed=seed)
 
 
+@job
 def refresh_features_incrementally(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, late_after: int = LATE_AFTER
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.catalog import job
 from aircast.columns import READING_KEY, STATION, TARGET
 from aircast.functions.time import HOUR, calendar_parts
 from aircast.operators import align, quality
@@ -14,12 +15,14 @@ from aircast.operators.summaries import approx_quantiles
 from aircast.sources.inputs import read_input
 
 
+@job
 def join_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make observations from the two feeds by giving each reading its day's weather. Readings without any drop out."""
     readings = current_readings(read_input(spark, data_dir, "air_readings"))
     return align.join_daily_weather(readings, current_reports(read_input(spark, data_dir, "daily_weather")))
 
 
+@job
 def readings_with_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each reading its hour's weather from the newest forecast known when that hour began."""
     readings = current_readings(read_input(spark, data_dir, "air_readings"), [TARGET, "pm2_5"])
@@ -27,17 +30,20 @@ def readings_with_hourly_weather(spark: SparkSession, data_dir: str) -> DataFram
     return align.join_hourly_weather(readings, hours)
 
 
+@job
 def align_readings_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each station's irregular readings on an hourly grid, where an hour without any shows as an empty row."""
     return align.hourly_grid(current_readings(read_input(spark, data_dir, "air_readings")))
 
 
+@job
 def rolling_clock_hours(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
     """Describe AQI and fine particulates over the clock hours up to each reading, whatever the gaps or the pace."""
     readings = current_readings(read_input(spark, data_dir, "air_readings"), [TARGET, "pm2_5"])
     return rolling_clock_statistics(readings, extremes=[TARGET], moments=["pm2_5"], span=hours * HOUR)
 
 
+@job
 def pollution_episodes(spark: SparkSession, data_dir: str, threshold: int = 3, max_gap: int = HOUR) -> DataFrame:
     """Find each station's unbroken spells of AQI above the threshold, with their lengths and peaks."""
     readings = current_readings(read_input(spark, data_dir, "air_readings"), [TARGET, "pm2_5"])
@@ -46,16 +52,19 @@ def pollution_episodes(spark: SparkSession, data_dir: str, threshold: int = 3, m
     return find_spells(rows, F.col("peak_aqi") > threshold, max_gap, totals)
 
 
+@job
 def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure repeats, revisions, lateness and failed measurements in the air feed, per station and day."""
     return quality.delivery_report(read_input(spark, data_dir, "air_readings"))
 
 
+@job
 def feed_coverage_approx(spark: SparkSession, data_dir: str, days: int = 31) -> DataFrame:
     """Estimate how many stations and station-hours the air feed covered in the days up to each date."""
     return quality.rolling_coverage(read_input(spark, data_dir, "air_readings"), days)
 
 
+@job
 def monthly_quantiles_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.005) -> DataFrame:
     """Estimate each station's monthly median and high quantiles of fine particulates."""
     return (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.catalog import job
 from aircast.columns import CALENDAR, OBSERVATION_KEY, STATION
 from aircast.operators import hourly, quality, snapshots
 from aircast.operators.features import HISTORY_WINDOW
@@ -19,11 +20,13 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.observations(read_input(spark, data_dir, "history_snapshots"))
 
 
+@job
 def history_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the nested history to one observation per station and time measured. Writes `observations`."""
     return write_table(read_observations(spark, data_dir), f"{output_folder(spark, out_dir)}/observations")
 
 
+@job
 def history_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each station's unusable, superseded and incomplete snapshots.
 
@@ -35,11 +38,13 @@ def history_quality_report(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_table(quality.history_quality(history), f"{out}/history_quality")
 
 
+@job
 def series_gaps(spark: SparkSession, data_dir: str, window: int = HISTORY_WINDOW) -> DataFrame:
     """Find the missing hours in each station's history, which lags and row windows silently reach across."""
     return quality.find_gaps(read_observations(spark, data_dir), window)
 
 
+@job
 def history_json_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the whole nested history as JSON to `history_json`, and summarize each snapshot as it reads back."""
     path = f"{output_folder(spark, out_dir)}/history_json"
@@ -47,6 +52,7 @@ def history_json_round_trip(spark: SparkSession, data_dir: str, out_dir: str | N
     return snapshots.summarize_payloads(read_snapshots(spark, path), ["snapshot_id", STATION])
 
 
+@job
 def merge_feed_into_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feeds' observations into the stored history, replacing revised hours and adding new ones.
 
@@ -60,6 +66,7 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, out_dir: str | N
     return target.read()
 
 
+@job
 def combine_history_and_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the history's observations and the stored hourly rows, which lack three pollutants, keeping every row."""
     history = read_observations(spark, data_dir).drop(*CALENDAR)

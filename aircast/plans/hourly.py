@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.catalog import job
 from aircast.columns import OBSERVATION_KEY, STATION
 from aircast.functions.time import utc_date
 from aircast.operators import hourly
@@ -18,6 +19,7 @@ from aircast.sources.stores import AppendStore, KeyedStore
 from aircast.sources.tables import read_flat_table, write_feature_csv, write_table
 
 
+@job
 def current_hour_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instant: int | None = None
 ) -> DataFrame:
@@ -34,6 +36,7 @@ def current_hour_snapshots(
     return outcomes
 
 
+@job
 def hourly_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Validate the landed snapshots and flatten each to the eleven stored values.
 
@@ -45,6 +48,7 @@ def hourly_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_feature_csv(rows, f"{out}/hourly_features")
 
 
+@job
 def quarantine_hourly_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collect the snapshots that the hourly job rejects. Writes `snapshot_quarantine` with reasons and bodies."""
     invalid = hourly.invalid_snapshots(hourly.flatten_current(read_input(spark, data_dir, "hourly_snapshots")))
@@ -52,6 +56,7 @@ def quarantine_hourly_snapshots(spark: SparkSession, data_dir: str, out_dir: str
     return quarantine.select("snapshot_id", STATION, "reason")
 
 
+@job
 def import_store_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the lines of the stations' CSV stores into typed rows, telling data from headers and damage.
 
@@ -64,6 +69,7 @@ def import_store_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return lines.drop("line")
 
 
+@job
 def append_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute the hourly rows and append them to `feature_store`, which starts from the imported CSV stores."""
     out = output_folder(spark, out_dir)
@@ -74,6 +80,7 @@ def append_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None
     return append_features(spark, f"{out}/hourly_features", f"{out}/feature_store")
 
 
+@job
 def append_features(spark: SparkSession, rows_path: str, store_path: str) -> DataFrame:
     """Append stored hourly rows to the feature store, creating it if needed. Repeats stay. Returns the whole store."""
     store = _feature_store(spark, store_path)
@@ -81,6 +88,7 @@ def append_features(spark: SparkSession, rows_path: str, store_path: str) -> Dat
     return store.read()
 
 
+@job
 def upsert_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one hourly row per station and timestamp, with landed snapshots replacing stored rows.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.catalog import job
 from aircast.columns import CALENDAR, OBSERVATION_KEY, PREDICTION, TARGET
 from aircast.ml.models import CANDIDATES, fit_model
 from aircast.ml.registry import Registry, published_name
@@ -21,6 +22,7 @@ from aircast.sources.tables import read_flat_table, write_table
 RIDGE = "ridge_regression"
 
 
+@job
 def publish_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the five candidates, refit the winner on all labelled rows and publish it.
 
@@ -39,6 +41,7 @@ def publish_candidate(registry: Registry, candidate: str, rows: DataFrame, prepa
     registry.publish_model(published_name(candidate), fit_model(CANDIDATES[candidate], rows, preparation), rows)
 
 
+@job
 def retrain_model(spark: SparkSession, training_path: str, registry_path: str, name: str | None = None) -> DataFrame:
     """Refit a registered model on a whole stored training table, and publish it under the same name.
 
@@ -52,6 +55,7 @@ def retrain_model(spark: SparkSession, training_path: str, registry_path: str, n
     return registry.load_model(name, version).score(rows).withColumn("model_name", F.lit(name))
 
 
+@job
 def retrain_registered_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the training table and retrain the registered ridge model on it.
 
@@ -66,6 +70,7 @@ def retrain_registered_model(spark: SparkSession, data_dir: str, out_dir: str |
     return scored.select(*OBSERVATION_KEY, "model_name", PREDICTION)
 
 
+@job
 def retrain_with_hourly_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Close the hourly loop: add stored and landed rows to the history, rebuild the features and refit the ridge.
 
@@ -85,6 +90,7 @@ def retrain_with_hourly_rows(spark: SparkSession, data_dir: str, out_dir: str |
     return scored.selectExpr(*OBSERVATION_KEY, "if(from_history = 1, 'history', 'hourly') AS source", TARGET, PREDICTION)
 
 
+@job
 def model_registry_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fits: int = 3
 ) -> DataFrame:
@@ -109,6 +115,7 @@ def model_registry_versions(
     return versions.join(regression_metrics(union_rows(*scored), ["version"]), "version").select(*versions.columns, "rmse")
 
 
+@job
 def score_feed_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build features from the live feeds and score them with the registered ridge model.
 
@@ -122,6 +129,7 @@ def score_feed_observations(spark: SparkSession, data_dir: str, out_dir: str | N
     return score_table(spark, f"{out}/feed_features", registry.path, f"{out}/feed_predictions", name)
 
 
+@job
 def score_table(
     spark: SparkSession, features_path: str, registry_path: str, predictions_path: str, name: str | None = None
 ) -> DataFrame:

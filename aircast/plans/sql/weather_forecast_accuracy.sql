@@ -8,10 +8,10 @@ WITH counting AS (
 )
 SELECT
     f.station_id, days_ahead, count(*) AS forecasts, count(report_id) AS "matched",
-    avg(abs(nullif(sky.avgtemp_c, 'NaN') - avgtemp_c)) AS temperature_mae,
-    avg(abs(nullif(sky.avghumidity, 'NaN') - avghumidity)) AS humidity_mae,
-    avg(abs(nullif(sky.maxwind_kph, 'NaN') - maxwind_kph)) AS wind_speed_mae,
-    avg(abs(nullif(sky.totalprecip_mm, 'NaN') - totalprecip_mm)) AS precipitation_mae
+    avg(abs(if(isnan(sky.avgtemp_c), NULL, sky.avgtemp_c) - avgtemp_c)) AS temperature_mae,
+    avg(abs(if(isnan(sky.avghumidity), NULL, sky.avghumidity) - avghumidity)) AS humidity_mae,
+    avg(abs(if(isnan(sky.maxwind_kph), NULL, sky.maxwind_kph) - maxwind_kph)) AS wind_speed_mae,
+    avg(abs(if(isnan(sky.totalprecip_mm), NULL, sky.totalprecip_mm) - totalprecip_mm)) AS precipitation_mae
 FROM expected f
 LEFT JOIN current_reports w
     ON w.station_id = f.station_id AND weather_date = DATE '1970-01-01' + (issued // 86400)::INT + days_ahead

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.catalog import job
 from aircast.columns import STATION
 from aircast.functions.time import utc_date
 from aircast.operators import locations
@@ -14,6 +15,7 @@ from aircast.sources.scratch import materialize, output_folder
 from aircast.sources.tables import write_table
 
 
+@job
 def resolve_locations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -34,11 +36,13 @@ def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.resolve_locations(stations, read_input(spark, data_dir, "geocode_responses"))
 
 
+@job
 def encode_station_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the stations' cities and time zones, so that a model over many stations can use them as features."""
     return label_encode(read_input(spark, data_dir, "stations"), ["city", "time_zone"])
 
 
+@job
 def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each station's latest date in every source, and how far it lies behind the freshest station."""
     sources = {

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.catalog import job
 from aircast.columns import READING_KEY, STATION, TARGET
 from aircast.functions.time import HOUR, round_down
 from aircast.operators.fetches import triage_responses
@@ -20,6 +21,7 @@ _INCIDENT_TOTALS = {"alerts": "sum", "peak_aqi": "max"}
 _HEALTH_COUNTS = ("attempts", "ok_count", "retry_count", "failed_count", "wait_seconds")
 
 
+@job
 def stream_alert_sessions(
     spark: SparkSession,
     data_dir: str,
@@ -60,6 +62,7 @@ def _restitch(pieces: KeyedStore, incidents: KeyedStore, since: int, max_gap: in
     incidents.replace(stitch_spells(recent, max_gap, _INCIDENT_TOTALS).where(period_of("last_dt") >= since), reopened)
 
 
+@job
 def stream_fetch_health(
     spark: SparkSession,
     data_dir: str,

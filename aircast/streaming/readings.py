@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aircast.catalog import job
 from aircast.columns import DAY_FIELDS, MEASUREMENTS, OBSERVATION_KEY, READING_KEY, STATION, TARGET, WEATHER
 from aircast.functions.missing import nans_to_nulls
 from aircast.functions.time import DAY, utc_date
@@ -18,6 +19,7 @@ from aircast.sources.tables import create_table, read_table, write_table
 from aircast.streaming.runner import run_stream
 
 
+@job
 def stream_daily_trend(
     spark: SparkSession,
     data_dir: str,
@@ -48,6 +50,7 @@ def stream_daily_trend(
     return read_table(spark, f"{folder}/trend")
 
 
+@job
 def stream_rolling_features(
     spark: SparkSession,
     data_dir: str,
@@ -73,6 +76,7 @@ def stream_rolling_features(
     return read_table(spark, f"{folder}/features")
 
 
+@job
 def stream_air_weather_join(
     spark: SparkSession,
     data_dir: str,
@@ -108,6 +112,7 @@ def stream_air_weather_join(
     return observations.read().select(*OBSERVATION_KEY, "reading_id", "report_id", TARGET, *MEASUREMENTS)
 
 
+@job
 def stream_latest_forecast(
     spark: SparkSession,
     data_dir: str,

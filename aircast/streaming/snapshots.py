@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aircast.catalog import job
 from aircast.columns import HOURLY_COLUMNS, HOURLY_MEASUREMENTS, OBSERVATION_KEY, STATION, TARGET
 from aircast.functions.time import utc_date
 from aircast.ml.models import fit_model
@@ -25,6 +26,7 @@ _PREDICTIONS = "snapshot_id BIGINT, station_id BIGINT, timestamp BIGINT, aqi INT
 _QUARANTINE = "snapshot_id BIGINT, station_id BIGINT, landed_at TIMESTAMP, reason STRING, body STRING"
 
 
+@job
 def hourly_ingest_stream(
     spark: SparkSession,
     data_dir: str,
@@ -37,6 +39,7 @@ def hourly_ingest_stream(
     return _ingest(snapshots, f"{output_folder(spark, out_dir)}/hourly_ingest", every)
 
 
+@job
 def ingest_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, every: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -44,6 +47,7 @@ def ingest_stream(
     return _ingest(stream_landed(spark, landing_dir, files_per_batch), f"{out_dir}/landing_ingest", every)
 
 
+@job
 def stream_upsert_store(
     spark: SparkSession,
     data_dir: str,
@@ -60,6 +64,7 @@ def stream_upsert_store(
     return store.read().select(STATION, *HOURLY_COLUMNS, "snapshot_id")
 
 
+@job
 def stream_scoring(
     spark: SparkSession,
     data_dir: str,
