@@ -44,3 +44,4 @@ DERIVED_COLUMNS = (
     "temperature_squared",
     "humidity_squared",
 )
+FEATURE_COLUMNS = (*OBSERVATION_COLUMNS, *DERIVED_COLUMNS)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from aircast.columns import CORE_POLLUTANTS, DERIVED_COLUMNS, REQUEST_KEY, TARGET
+from aircast.columns import CALENDAR, CORE_POLLUTANTS, DERIVED_COLUMNS, FEATURE_COLUMNS, REQUEST_KEY, TARGET
 from aircast.functions import indicators
 from aircast.functions.indicators import ALERT_THRESHOLD
+from aircast.functions.time import calendar_parts
 from aircast.operators import windows
 from aircast.operators.windows import WindowColumn
 
@@ -38,17 +39,19 @@ AIR_WINDOW_COLUMNS = tuple(column.name for column in air_windows())
 def history_features(
     observations: DataFrame, window: int = HISTORY_WINDOW, alert_threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
-    """The feature table of each station's observations. Windows count rows, so they reach across missing hours."""
-    windowed = windows.over_series(observations, _all_windows(window))
-    return _with_row_features(windowed, alert_threshold).select(*observations.columns, *DERIVED_COLUMNS)
+    """The feature table of each station's observations, which need not have their calendar columns yet.
+
+    Windows count rows, so they reach across missing hours.
+    """
+    return _finish(windows.over_series(observations.drop(*CALENDAR), _all_windows(window)), alert_threshold)
 
 
 def request_features(
     slots: DataFrame, window: int = FORECAST_WINDOW, alert_threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """The same features within each forecast request, whose series is its three daily slots."""
-    windowed = windows.over_short_series(slots, _all_windows(window), REQUEST_KEY, "horizon")
-    return _with_row_features(windowed, alert_threshold).select(*slots.columns, *DERIVED_COLUMNS)
+    windowed = windows.over_short_series(slots.drop(*CALENDAR), _all_windows(window), REQUEST_KEY, "horizon")
+    return _finish(windowed, alert_threshold)
 
 
 def with_calendar_labels(observations: DataFrame) -> DataFrame:
@@ -70,8 +73,10 @@ def _all_windows(rows: int) -> list[WindowColumn]:
     ]
 
 
-def _with_row_features(df: DataFrame, alert_threshold: float) -> DataFrame:
-    return with_calendar_labels(df).withColumns(
+def _finish(windowed: DataFrame, alert_threshold: float) -> DataFrame:
+    """Add the features that need only their own row. They come last, so that they never enter a shuffle."""
+    identifiers = [name for name in windowed.columns if name not in FEATURE_COLUMNS]
+    features = with_calendar_labels(windowed.withColumns(calendar_parts("timestamp"))).withColumns(
         {
             **indicators.interactions(INTERACTIONS),
             "high_pollution_alert": indicators.high_pollution_alert(TARGET, alert_threshold),
@@ -79,3 +84,4 @@ def _with_row_features(df: DataFrame, alert_threshold: float) -> DataFrame:
             **indicators.squares(["temperature", "humidity"]),
         }
     )
+    return features.select(*identifiers, *FEATURE_COLUMNS)

@@ -25,9 +25,11 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     grouped = df.groupBy(*keys)
     if len(order) == 1 and all(isinstance(field.dataType, NumericType) for field in df.schema):
         # Plain numbers can be aggregated without sorting, and columns that nobody reads are pruned from the scan.
-        return grouped.agg(*(F.expr(f"max_by({name}, {order[0]}) AS {name}") for name in values))
-    winner = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)}))")
-    return grouped.agg(winner.alias("winner")).select(*keys, "winner.*")
+        latest = grouped.agg(*(F.expr(f"max_by({name}, {order[0]}) AS {name}") for name in values))
+    else:
+        winner = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS winner")
+        latest = grouped.agg(winner).select(*keys, "winner.*")
+    return latest.select(*df.columns)
 
 
 def current_readings(air_readings: DataFrame, values: Sequence[str] = (TARGET, *POLLUTANTS)) -> DataFrame:

@@ -98,8 +98,12 @@ def describe_approx(df: DataFrame, columns: Sequence[str], rank_error: float = 0
 
 
 def approx_quantiles(column: str, shares: Sequence[float], rank_error: float) -> Column:
-    """An aggregate for the quantiles `shares`. Merging sketches adds error, so they are built twice as fine."""
-    return F.percentile_approx(column, list(shares), math.ceil(2 / rank_error))
+    """An aggregate for the quantiles `shares` of a double column, for groups that have a value.
+
+    The KLL sketch (Karnin, Lang and Liberty, 2016) is sized so that `rank_error` is seven standard errors.
+    """
+    sketch = F.kll_sketch_agg_double(column, math.ceil(8 / rank_error))
+    return F.kll_sketch_get_quantile_double(sketch, F.lit(list(shares)))
 
 
 def exact_quantiles(

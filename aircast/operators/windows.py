@@ -94,7 +94,7 @@ def over_series(
     """
     before = max(column.before for column in columns)
     after = max(column.after for column in columns)
-    chunked = df.withColumn(CHUNK, bucket(order, chunk_seconds))
+    chunked = df.withColumn(CHUNK, bucket(order, chunk_seconds)).repartition(*keys, CHUNK)
     unfinished = _near_end("_unfinished", order, before, after)
     on_rim = _near_end("_on_rim", order, before + after, before + after)
 

@@ -13,7 +13,6 @@ from aircast.operators import incremental, prepare
 from aircast.operators.features import AIR_WINDOW_COLUMNS, HISTORY_WINDOW, history_features
 from aircast.operators.prepare import TEST_SHARE, Preparation
 from aircast.operators.quality import LATE_AFTER
-from aircast.operators.snapshots import with_calendar
 from aircast.plans.feeds import join_daily_weather
 from aircast.plans.history import read_observations
 from aircast.sources.inputs import read_input
@@ -51,7 +50,7 @@ def feed_feature_table(
     alert_threshold: float = ALERT_THRESHOLD,
 ) -> DataFrame:
     """Build the same 56 columns straight from the air and weather feeds. Writes `feed_features`."""
-    features = history_features(with_calendar(join_daily_weather(spark, data_dir)), window, alert_threshold)
+    features = history_features(join_daily_weather(spark, data_dir), window, alert_threshold)
     return write_table(features, f"{output_folder(spark, out_dir)}/feed_features")
 
 

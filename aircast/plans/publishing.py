@@ -12,7 +12,6 @@ from aircast.operators.features import history_features
 from aircast.operators.metrics import regression_metrics
 from aircast.operators.prepare import Preparation
 from aircast.operators.revisions import ACTION, keep_latest, union_rows
-from aircast.operators.snapshots import with_calendar
 from aircast.plans import features as feature_jobs
 from aircast.plans.history import read_observations
 from aircast.plans.hourly import upsert_feature_store
@@ -81,7 +80,7 @@ def retrain_with_hourly_rows(spark: SparkSession, data_dir: str, out_dir: str |
     history = read_observations(spark, data_dir).drop(*CALENDAR).withColumn("from_history", F.lit(1))
     hourly = upsert_feature_store(spark, data_dir, out).drop(ACTION).withColumn("from_history", F.lit(0))
     combined = keep_latest(union_rows(history, hourly), OBSERVATION_KEY, ["from_history"])
-    features = materialize(history_features(with_calendar(combined, ["station_id", "from_history"])))
+    features = materialize(history_features(combined))
 
     feature_jobs.write_training_table(features.drop("from_history"), f"{out}/training", "parquet")
     registry = Registry(spark, f"{out}/registry")

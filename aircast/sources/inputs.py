@@ -39,10 +39,10 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """Turn a few computed rows, such as model weights, into a table whose size the optimizer knows."""
+    """Turn a few computed rows, such as model weights, into a table of known size that keeps their order."""
     struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def _require(spark: SparkSession, path: str, name: str) -> None:

@@ -166,7 +166,7 @@ class _Maker(random.Random):
         return self.numbered("reading_id", rows)
 
     def daily_weather(self) -> list[dict]:
-        days = sorted({(station, time // DAY) for station, time in self.moments()})
+        days = sorted({(station, time // DAY) for station, time in self.moments()} - {(UNLISTED, BORDER // DAY)})
         rows = [
             {
                 "station_id": station,

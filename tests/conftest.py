@@ -1,10 +1,12 @@
 """A shared session, and the data sets that the tests run on."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from aircast.ml.models import CANDIDATES
 from aircast.session import build_session
 from tests import awkward_data
 from tests.support import write_inputs
@@ -16,6 +18,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, which end before the JVM's optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -54,3 +59,16 @@ def awkward(spark, tmp_path_factory) -> str:
 def empty(spark, tmp_path_factory) -> str:
     """Every input table, without rows."""
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def brief_training(monkeypatch):
+    """Fewer trees and epochs, for tests of what a job does with its models and not of how accurate they are."""
+    shorter = {
+        "random_forest": {"trees": 8},
+        "boosted_deep": {"rounds": 3},
+        "boosted_light": {"rounds": 3},
+        "neural_network": {"epochs": 3},
+    }
+    for name, settings in shorter.items():
+        monkeypatch.setitem(CANDIDATES, name, replace(CANDIDATES[name], **settings))

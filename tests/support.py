@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from aircast.sources.schemas import INPUT_TABLES, as_struct
@@ -74,6 +74,11 @@ def by_key(rows: DataFrame | pd.DataFrame, key: list[str] = KEY) -> pd.DataFrame
     return frame.sort_values(key, ignore_index=True)
 
 
+def as_spark(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    """A pandas frame as a Spark table, with null for NaN."""
+    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+
+
 def tuples(df: DataFrame) -> list[tuple]:
     """Rows as tuples, ordered by all their columns."""
     return [tuple(row) for row in df.orderBy(*df.columns).collect()]
