@@ -7,6 +7,7 @@ PREDICTION = "predicted_aqi"
 OBSERVATION_KEY = (STATION, "timestamp")
 READING_KEY = (STATION, "dt")
 REQUEST_KEY = (STATION, "issued")
+FORECAST_KEY = (*REQUEST_KEY, "horizon")
 
 # The air provider's components, the four that get lags and windows, and the five that the hourly store keeps.
 POLLUTANTS = ("co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3")

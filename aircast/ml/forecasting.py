@@ -3,6 +3,7 @@
 The five candidates estimate an hour's index from that same hour's pollutants. The models here forecast.
 """
 
+import datetime
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -56,16 +57,17 @@ def forecast_days_ahead(
             f"actual_aqi - aqi AS {LABEL}",
         )
     )
-    models = ridge.fit_groups(examples.where(F.col("target_date") <= cutoff), "days_ahead")
+    one_model_per_distance = ridge.fit_groups(examples.where(F.col("target_date") <= cutoff), "days_ahead")
     change = F.coalesce(joined_prediction(len(pulls) + 1), F.lit(0.0))
     return (
         examples.where(F.col("origin_date") >= cutoff)
-        .join(materialize(models), "days_ahead", "left")
-        .select(STATION, "origin_date", "days_ahead", "origin_aqi", "actual_aqi", (F.col("origin_aqi") + change).alias(PREDICTION))
+        .join(F.broadcast(one_model_per_distance), "days_ahead", "left")
+        .withColumn(PREDICTION, F.col("origin_aqi") + change)
+        .select(STATION, "origin_date", "days_ahead", "origin_aqi", "actual_aqi", PREDICTION)
     )
 
 
-def _cutoff_date(daily: DataFrame, share: float):
+def _cutoff_date(daily: DataFrame, share: float) -> datetime.date | None:
     """The earliest date by which `share` of the rows have occurred. One count per calendar date is collected."""
     counts = sorted(daily.groupBy("date").count().collect())
     running = list(accumulate(count for _, count in counts))
@@ -89,7 +91,8 @@ def forecast_recursively(
     series = materialize(over_series(observations.select(*OBSERVATION_KEY, TARGET).dropna(), columns))
     examples = series.dropna().selectExpr(f"array(previous, recent_mean) AS {INPUTS}", f"double(aqi) AS {LABEL}")
     if examples.isEmpty():
-        return small_table(series.sparkSession, [], f"{STATION} BIGINT, step INT, timestamp BIGINT, {PREDICTION} DOUBLE")
+        schema = f"{STATION} BIGINT, step INT, timestamp BIGINT, {PREDICTION} DOUBLE"
+        return small_table(series.sparkSession, [], schema)
     model = ridge.fit(examples)
     of_previous, of_mean = model.weights.tolist()
 
@@ -97,10 +100,11 @@ def forecast_recursively(
         recent_mean = F.aggregate(F.slice(values, -window, window), F.lit(0.0), lambda total, x: total + x) / window
         return F.array_append(values, model.intercept + of_previous * F.element_at(values, -1) + of_mean * recent_mean)
 
+    tail = F.sort_array(F.collect_list(F.struct("timestamp", TARGET)))
     ends = (
         series.where("at_end")
         .groupBy(STATION)
-        .agg(F.max("timestamp").alias("last_seen"), F.sort_array(F.collect_list(F.struct("timestamp", TARGET))).alias("tail"))
+        .agg(F.max("timestamp").alias("last_seen"), tail.alias("tail"))
         .where(F.array_size("tail") == window)
     )
     continued = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.col("tail.aqi").cast("array<double>"), extend)

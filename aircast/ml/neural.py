@@ -28,9 +28,7 @@ from aircast.sources.versions import Versions
 # No more results than this are collected after an epoch; beyond it they are first added up on the cluster.
 MAX_COLLECTED = 64
 
-HISTORY_SCHEMA = (
-    "epoch INT, fit_rows BIGINT, val_rows BIGINT, loss DOUBLE, mae DOUBLE, val_loss DOUBLE, val_mae DOUBLE"
-)
+HISTORY_SCHEMA = "epoch INT, fit_rows BIGINT, val_rows BIGINT, loss DOUBLE, mae DOUBLE, val_loss DOUBLE, val_mae DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -155,7 +153,9 @@ class _Journal:
 
     def __init__(self, spark: SparkSession, path: str, network: Network, rows: int, centre: np.ndarray):
         self._spark, self._versions, self._centre = spark, Versions(spark, path), centre
-        self._training = asdict(network) | {"hidden": list(network.hidden), "epochs": None, "shape": [rows, len(centre)]}
+        # The number of epochs is left open, so that a finished training can be extended.
+        settings = asdict(network) | {"hidden": list(network.hidden), "epochs": None}
+        self._training = settings | {"rows": rows, "columns": len(centre)}
 
     def record(self, progress: _Progress) -> None:
         draft = self._versions.draft(after=len(progress.errors) - 1)
@@ -217,5 +217,6 @@ def _history_row(epoch: int, errors: np.ndarray, label_spread: float) -> tuple:
     counts, means = [], []
     for rows, squared, absolute in errors:
         counts.append(int(rows))
-        means += [float(squared * label_spread**2 / rows), float(absolute * label_spread / rows)] if rows else [None] * 2
+        in_label_units = (squared * label_spread**2, absolute * label_spread)
+        means += [float(total / rows) if rows else None for total in in_label_units]
     return epoch, *counts, *means

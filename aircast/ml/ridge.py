@@ -112,8 +112,9 @@ def _per_group(examples: DataFrame, group: str, finish: Callable[[np.ndarray], d
 
 
 def _lane_factors(rows: DataFrame) -> DataFrame:
-    partial = _fold(rows, _raw_pieces, _packed, "factor BINARY").withColumn("lane", F.spark_partition_id() % MERGE_LANES)
-    return _fold(partial.repartition("group", "lane").sortWithinPartitions("group"), _stored_pieces, _packed, "factor BINARY")
+    per_task = _fold(rows, _raw_pieces, _packed, "factor BINARY")
+    lanes = per_task.withColumn("lane", F.spark_partition_id() % MERGE_LANES).repartition("group", "lane")
+    return _fold(lanes.sortWithinPartitions("group"), _stored_pieces, _packed, "factor BINARY")
 
 
 def _fold(

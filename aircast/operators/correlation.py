@@ -86,11 +86,12 @@ def top_correlates(
     Strengths are compared at six decimals, so that rounding noise cannot decide a tie; names decide it.
     """
     pairs = df.unpivot([*keys, target], list(columns), "feature", "value").dropna(subset=[target, "value"])
+    pearson = F.try_divide(F.covar_pop("value", target), F.stddev_pop("value") * F.stddev_pop(target))
     correlations = (
         pairs.groupBy(*keys, "feature")
         .agg(
             F.count("*").alias("pair_count"),
-            F.try_divide(F.covar_pop("value", target), F.stddev_pop("value") * F.stddev_pop(target)).alias("correlation"),
+            pearson.alias("correlation"),
             ((F.min("value") < F.max("value")) & (F.min(target) < F.max(target))).alias("varies"),
         )
         .where("varies")

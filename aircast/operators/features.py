@@ -6,8 +6,8 @@ from aircast.columns import CALENDAR, CORE_POLLUTANTS, DERIVED_COLUMNS, FEATURE_
 from aircast.functions import indicators
 from aircast.functions.indicators import ALERT_THRESHOLD
 from aircast.functions.time import calendar_parts
-from aircast.operators import windows
-from aircast.operators.windows import WindowColumn
+from aircast.operators import rolling
+from aircast.operators.windows import WindowColumn, over_series, over_short_series
 
 HISTORY_WINDOW = 24
 FORECAST_WINDOW = 3
@@ -22,13 +22,13 @@ INTERACTIONS = {
 def air_windows(rows: int = HISTORY_WINDOW) -> list[WindowColumn]:
     """The 24 lag and rolling features that need only air readings, in the feature table's order."""
     columns = [
-        *windows.lag_features(AIR_WINDOW_INPUTS),
-        *windows.rolling_std(AIR_WINDOW_INPUTS, rows),
-        *windows.rolling_min([TARGET], rows),
-        *windows.rolling_max([TARGET], rows),
-        *windows.rolling_mean(CORE_POLLUTANTS, rows),
-        *windows.change_rates(CORE_POLLUTANTS),
-        *windows.rolling_sum(CORE_POLLUTANTS, rows),
+        *rolling.lag_features(AIR_WINDOW_INPUTS),
+        *rolling.rolling_std(AIR_WINDOW_INPUTS, rows),
+        *rolling.rolling_min([TARGET], rows),
+        *rolling.rolling_max([TARGET], rows),
+        *rolling.rolling_mean(CORE_POLLUTANTS, rows),
+        *rolling.change_rates(CORE_POLLUTANTS),
+        *rolling.rolling_sum(CORE_POLLUTANTS, rows),
     ]
     return sorted(columns, key=lambda column: DERIVED_COLUMNS.index(column.name))
 
@@ -43,14 +43,14 @@ def history_features(
 
     Windows count rows, so they reach across missing hours.
     """
-    return _finish(windows.over_series(observations.drop(*CALENDAR), _all_windows(window)), alert_threshold)
+    return _finish(over_series(observations.drop(*CALENDAR), _all_windows(window)), alert_threshold)
 
 
 def request_features(
     slots: DataFrame, window: int = FORECAST_WINDOW, alert_threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:
     """The same features within each forecast request, whose series is its three daily slots."""
-    windowed = windows.over_short_series(slots.drop(*CALENDAR), _all_windows(window), REQUEST_KEY, "horizon")
+    windowed = over_short_series(slots.drop(*CALENDAR), _all_windows(window), REQUEST_KEY, "horizon")
     return _finish(windowed, alert_threshold)
 
 
@@ -68,8 +68,8 @@ def with_calendar_labels(observations: DataFrame) -> DataFrame:
 def _all_windows(rows: int) -> list[WindowColumn]:
     return [
         *air_windows(rows),
-        *windows.change_rates(["temperature", "humidity", "wind_speed"]),
-        *windows.rolling_sum(["precipitation"], rows),
+        *rolling.change_rates(["temperature", "humidity", "wind_speed"]),
+        *rolling.rolling_sum(["precipitation"], rows),
     ]
 
 

@@ -38,24 +38,43 @@ def best_model(comparison: DataFrame) -> str:
 
 
 def air_forecast_errors(slots: DataFrame, air_readings: DataFrame) -> DataFrame:
-    """Per station and horizon, forecast slots against the first reading of the clock hour that they forecast."""
-    hours = air_readings.select(STATION, bucket("dt", HOUR).alias("clock_hour"), "dt", *READING_ORDER, TARGET, "pm2_5")
-    actual = nans_to_nulls(keep_latest(hours, [STATION, "clock_hour"], ["-dt", *READING_ORDER]))
+    """Per station and horizon, the air provider's forecast slots against what was then measured."""
     return (
-        slots.withColumn("clock_hour", bucket("timestamp", HOUR))
-        .alias("forecast")
-        .join(actual.alias("actual"), [STATION, "clock_hour"], "left")
+        _with_measured(slots, air_readings)
         .groupBy(STATION, "horizon")
         .agg(
             F.expr("count(*) AS forecasts"),
-            F.expr("count(actual.dt) AS matched"),
-            F.expr("avg(abs(double(forecast.aqi) - actual.aqi)) AS aqi_mae"),
-            F.expr("avg(int(forecast.aqi = actual.aqi)) AS aqi_hit_rate"),
-            F.expr("sqrt(avg(pow(forecast.pm2_5 - actual.pm2_5, 2))) AS pm2_5_rmse"),
+            F.expr("count(measured.dt) AS matched"),
+            F.expr("avg(abs(double(forecast.aqi) - measured.aqi)) AS aqi_mae"),
+            F.expr("avg(int(forecast.aqi = measured.aqi)) AS aqi_hit_rate"),
+            F.expr("sqrt(avg(pow(forecast.pm2_5 - measured.pm2_5, 2))) AS pm2_5_rmse"),
         )
     )
 
 
+def model_forecast_errors(scored_slots: DataFrame, air_readings: DataFrame) -> DataFrame:
+    """Per station and horizon, the errors of a model's AQI and of the provider's, on the slots where both are known."""
+    return (
+        _with_measured(scored_slots, air_readings)
+        .where("forecast.aqi IS NOT NULL AND measured.aqi IS NOT NULL")
+        .groupBy(STATION, "horizon")
+        .agg(
+            F.expr("count(*) AS pair_count"),
+            F.expr(f"avg({PREDICTION} - measured.aqi) AS model_bias"),
+            F.expr(f"avg(abs({PREDICTION} - measured.aqi)) AS model_mae"),
+            F.expr("avg(abs(double(forecast.aqi) - measured.aqi)) AS provider_mae"),
+        )
+    )
+
+
+def _with_measured(slots: DataFrame, air_readings: DataFrame) -> DataFrame:
+    """Each `forecast` slot beside the first reading `measured` in its clock hour, if there is one."""
+    hours = air_readings.select(STATION, bucket("dt", HOUR).alias("clock_hour"), "dt", *READING_ORDER, TARGET, "pm2_5")
+    measured = nans_to_nulls(keep_latest(hours, [STATION, "clock_hour"], ["-dt", *READING_ORDER]))
+    forecast = slots.withColumn("clock_hour", bucket("timestamp", HOUR))
+    return forecast.alias("forecast").join(measured.alias("measured"), [STATION, "clock_hour"], "left")
+
+
 def weather_forecast_errors(weather_forecasts: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """Per station and days ahead, forecast day summaries against the weather that was reported for those days."""
     summaries = weather_forecasts.selectExpr(*REQUEST_KEY, "forecast_id", "weather.forecast.forecastday.day AS days")

@@ -115,7 +115,7 @@ class Preparation:
                 return label_code(name, F.lit(list(self.labels[name])).cast("array<string>"))
             if name in self.labels:
                 return F.col(name)
-            return F.expr(f"coalesce(nanvl(double(`{name}`), NULL), double('{self.means[name]!r}'))")
+            return F.expr(f"coalesce(double(`{name}`), double('{self.means[name]!r}'))")
 
         return [prepared(name) for name in names]
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from aircast.columns import (
     DAY_FIELDS,
+    FORECAST_KEY,
     HOUR_FIELDS,
     OBSERVATION_COLUMNS,
     OBSERVATION_KEY,
     POLLUTANTS,
-    REQUEST_KEY,
     STATION,
     WEATHER,
 )
@@ -64,8 +64,7 @@ def observations(snapshots: DataFrame, revision: str = "snapshot_id") -> DataFra
 
 def forecast_slots(forecast_snapshots: DataFrame) -> DataFrame:
     """One observation-shaped row per forecast request and horizon."""
-    keys = (*REQUEST_KEY, "horizon")
-    return with_calendar(flatten_latest(forecast_snapshots, keys), keys)
+    return with_calendar(flatten_latest(forecast_snapshots, FORECAST_KEY), FORECAST_KEY)
 
 
 def nest_payloads(rows: DataFrame, identifiers: Sequence[str]) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Lags and rolling statistics over station series of any length.
+"""Row windows over station series of any length.
 
 A window partitioned by station would put a busy station's whole history into one task. Series are cut into chunks
 of time instead. They have at most one row per second, so a chunk's length in seconds bounds its rows.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,62 +22,36 @@ CHUNK_SECONDS = 14 * DAY
 class WindowColumn:
     """A column computed from up to `before` earlier and `after` later rows.
 
-    `sql` writes `{series}` where a window's PARTITION BY and ORDER BY clauses belong.
+    `sql` writes `{series}` where a window's PARTITION BY and ORDER BY clauses belong. It may name the helper
+    columns in `uses`, which are computed first and left out of the result.
     """
 
     name: str
     sql: str
     before: int = 0
     after: int = 0
+    uses: tuple["WindowColumn", ...] = ()
 
-
-def lag_features(columns: Iterable[str], offset: int = 1) -> list[WindowColumn]:
-    """`<column>_lag_<offset>`: the value that many rows earlier, however long ago that was."""
-    return [WindowColumn(f"{c}_lag_{offset}", f"double(lag({c}, {offset}) OVER ({{series}}))", offset) for c in columns]
-
-
-def change_rates(columns: Iterable[str]) -> list[WindowColumn]:
-    """`<column>_change_rate`: the plain difference from the previous row."""
-    return [WindowColumn(f"{c}_change_rate", f"double({c}) - lag({c}, 1) OVER ({{series}})", 1) for c in columns]
-
-
-def rolling_mean(columns: Iterable[str], rows: int) -> list[WindowColumn]:
-    """`<column>_rolling_avg` over the last `rows` rows, null unless all their values are present."""
-    return [_rolling(f"{c}_rolling_avg", "sum", c, rows, divisor=rows) for c in columns]
-
-
-def rolling_std(columns: Iterable[str], rows: int) -> list[WindowColumn]:
-    """`<column>_rolling_std`, the sample standard deviation, over a complete window."""
-    return [_rolling(f"{c}_rolling_std", "stddev_samp", c, rows) for c in columns]
-
-
-def rolling_min(columns: Iterable[str], rows: int) -> list[WindowColumn]:
-    """`<column>_rolling_min` over a complete window."""
-    return [_rolling(f"{c}_rolling_min", "min", c, rows) for c in columns]
-
-
-def rolling_max(columns: Iterable[str], rows: int) -> list[WindowColumn]:
-    """`<column>_rolling_max` over a complete window."""
-    return [_rolling(f"{c}_rolling_max", "max", c, rows) for c in columns]
-
-
-def rolling_sum(columns: Iterable[str], rows: int) -> list[WindowColumn]:
-    """`cumulative_<column>`: a moving sum over a complete window, not a running total."""
-    return [_rolling(f"cumulative_{c}", "sum", c, rows) for c in columns]
-
-
-def _rolling(name: str, function: str, column: str, rows: int, divisor: int = 1) -> WindowColumn:
-    if rows < 1:
-        raise ValueError("A window holds at least one row.")
-    frame = f"OVER ({{series}} ROWS {rows - 1} PRECEDING)"
-    sql = f"if(count({column}) {frame} = {rows}, double({function}({column}) {frame}) / {divisor}, NULL)"
-    return WindowColumn(name, sql, rows - 1)
+    @cached_property
+    def stage(self) -> int:
+        """How many steps must come before this column's."""
+        return max((helper.stage + 1 for helper in self.uses), default=0)
 
 
 def over_short_series(df: DataFrame, columns: Sequence[WindowColumn], keys: Sequence[str], order: str) -> DataFrame:
     """Add window columns with one partition per key. Only for series whose length is bounded by construction."""
     series = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
-    return df.selectExpr("*", *(f"{column.sql.format(series=series)} AS {column.name}" for column in columns))
+    needed, pending = {}, list(columns)
+    while pending:
+        column = pending.pop()
+        if column.name not in needed:
+            needed[column.name] = column
+            pending += column.uses
+    result = df
+    for stage in range(max(column.stage for column in columns) + 1):
+        added = (f"{c.sql.format(series=series)} AS {c.name}" for c in needed.values() if c.stage == stage)
+        result = result.selectExpr("*", *added)
+    return result.select(*df.columns, *(column.name for column in columns))
 
 
 def over_series(
@@ -105,12 +80,12 @@ def over_series(
 
 
 def _near_end(name: str, order: str, first_rows: int, last_rows: int) -> WindowColumn:
-    sql = f"lag({order}, {first_rows}) OVER ({{series}}) IS NULL OR lead({order}, {last_rows}) OVER ({{series}}) IS NULL"
-    return WindowColumn(name, f"({sql})")
+    early = f"lag({order}, {first_rows}) OVER ({{series}}) IS NULL"
+    late = f"lead({order}, {last_rows}) OVER ({{series}}) IS NULL"
+    return WindowColumn(name, f"({early} OR {late})")
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Sequence, limit: int, rank: str = "rank") -> DataFrame:
     """The first `limit` rows of each key, numbered from 1. Spark applies the limit before the shuffle as well."""
-    return df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(
-        F.col(rank) <= limit
-    )
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(rank, place).where(F.col(rank) <= limit)

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aircast.catalog import job
-from aircast.columns import HOURLY_MEASUREMENTS, OBSERVATION_KEY, STATION, TARGET
+from aircast.columns import FORECAST_KEY, HOURLY_MEASUREMENTS, OBSERVATION_KEY, PREDICTION, STATION, TARGET
 from aircast.ml.forecasting import backtest_by_month
 from aircast.ml.registry import Registry, published_name
 from aircast.operators import metrics
 from aircast.operators.features import history_features
 from aircast.operators.prepare import select_by_type, select_model_columns
+from aircast.operators.rolling import lag_features
 from aircast.operators.snapshots import forecast_slots
-from aircast.operators.windows import lag_features, over_series
+from aircast.operators.windows import over_series
 from aircast.plans.features import stored_features
-from aircast.plans.forecasts import forecast_features
+from aircast.plans.forecasts import forecast_features, forecast_report
 from aircast.plans.history import read_observations
 from aircast.plans.publishing import RIDGE, publish_candidate
 from aircast.sources.inputs import read_input
@@ -53,6 +54,17 @@ def air_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.air_forecast_errors(slots, read_input(spark, data_dir, "air_readings"))
 
 
+@job
+def forecast_report_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the three-day forecast against what was later measured, and whether it beats the provider's own index.
+
+    Writes what `forecast_report` writes.
+    """
+    predictions = forecast_report(spark, data_dir, out_dir).select(*FORECAST_KEY, PREDICTION)
+    slots = forecast_slots(read_input(spark, data_dir, "forecast_snapshots")).join(predictions, list(FORECAST_KEY))
+    return metrics.model_forecast_errors(slots, read_input(spark, data_dir, "air_readings"))
+
+
 @job
 def weather_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare forecast day summaries with the weather that was later reported, per station and days ahead."""

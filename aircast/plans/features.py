@@ -124,8 +124,8 @@ def refresh_features_incrementally(
 def apply_late_readings(store: KeyedStore, readings: DataFrame) -> None:
     """Recompute the stored rows whose windows hold one of `readings`, reading only the weeks around them."""
     with staged(readings) as arrived:
-        stored_places, new_places = (df.select(STATION, period_of("dt").alias(PERIOD)) for df in (store.read(), arrived))
-        with staged(incremental.periods_in_reach(stored_places, new_places)) as near:
+        place = (STATION, period_of("dt").alias(PERIOD))
+        with staged(incremental.periods_in_reach(store.read().select(*place), arrived.select(*place))) as near:
             periods = set(near.agg(F.collect_set(PERIOD)).first()[0])
             context = store.read(periods).withColumn(PERIOD, period_of("dt")).join(near, [STATION, PERIOD], "left_semi")
             store.merge(incremental.air_features(context.select(*arrived.columns), arrived).where("refreshed"))

@@ -35,7 +35,9 @@ def publish_best_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scored.select(*OBSERVATION_KEY, TARGET, F.lit(name).alias("model_name"), PREDICTION)
 
 
-def publish_candidate(registry: Registry, candidate: str, rows: DataFrame, preparation: Preparation | None = None) -> None:
+def publish_candidate(
+    registry: Registry, candidate: str, rows: DataFrame, preparation: Preparation | None = None
+) -> None:
     """Fit one candidate on all labelled rows of a stored table, and publish it without a comparison."""
     registry.publish_model(published_name(candidate), fit_model(CANDIDATES[candidate], rows, preparation), rows)
 
@@ -86,7 +88,8 @@ def retrain_with_hourly_rows(spark: SparkSession, data_dir: str, out_dir: str |
     registry = Registry(spark, f"{out}/registry")
     publish_candidate(registry, RIDGE, *feature_jobs.read_training_table(spark, f"{out}/training"))
     scored = registry.load_model(published_name(RIDGE)).score(features)
-    return scored.selectExpr(*OBSERVATION_KEY, "if(from_history = 1, 'history', 'hourly') AS source", TARGET, PREDICTION)
+    source = "if(from_history = 1, 'history', 'hourly') AS source"
+    return scored.selectExpr(*OBSERVATION_KEY, source, TARGET, PREDICTION)
 
 
 @job
@@ -110,8 +113,8 @@ def model_registry_versions(
         registry.load_model(name, version).score(rows).select(F.lit(version).alias("version"), TARGET, PREDICTION)
         for version, rows in known.items()
     )
-    versions = registry.list_versions(name)
-    return versions.join(regression_metrics(union_rows(*scored), ["version"]), "version").select(*versions.columns, "rmse")
+    versions, errors = registry.list_versions(name), regression_metrics(union_rows(*scored), ["version"])
+    return versions.join(errors, "version").select(*versions.columns, "rmse")
 
 
 @job

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT
         line_id, station_id, regexp_replace(line, '\r$', '') AS content, string_split(content, ',') AS fields,
         CASE WHEN content = '' THEN 'blank'
@@ -15,4 +15,4 @@ SELECT
     line_id, station_id, status, n[1]::BIGINT AS "timestamp", n[2]::INT AS aqi,
     n[3] AS co, n[4] AS no2, n[5] AS o3, n[6] AS pm2_5, n[7] AS pm10,
     n[8] AS temperature, n[9] AS humidity, n[10] AS wind_speed, n[11] AS precipitation
-FROM (SELECT *, if(status = 'ok', [try_cast(item AS DOUBLE) FOR item IN fields], NULL) AS n FROM judged)
+FROM (SELECT *, if(status = 'ok', [try_cast(item AS DOUBLE) FOR item IN fields], NULL) AS n FROM classified)

@@ -1,4 +1,4 @@
-"""Session set-up, and two helpers for jobs that run several actions."""
+"""Session set-up, and helpers for jobs that run several actions."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -17,8 +17,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Spark fuses a stage of up to 100 columns into one Java method. For the 56-column tables that method is too long for
+# the JVM to compile, and runs several times slower. With these limits such stages use many small methods instead.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.maxFields": "40", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Results depend on none of the defaults, so any other session works as well."""
@@ -26,6 +32,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune_for_wide_tables(spark: SparkSession) -> None:
+    """Apply `WIDE_TABLE_SETTINGS` to a session, however it was built. A value that its owner chose is kept."""
+    for name, value in WIDE_TABLE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached for the length of a block. A cache that the caller already holds is left in place."""

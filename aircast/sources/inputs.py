@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aircast.errors import MissingTableError
+from aircast.session import tune_for_wide_tables
 from aircast.sources import files
 from aircast.sources.schemas import INPUT_TABLES, as_struct
 
@@ -25,6 +26,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_input_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet data at `path` with the declared schema of the input table `name`."""
     _require(spark, path, name)
+    tune_for_wide_tables(spark)
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from aircast.errors import MissingTableError
 from aircast.functions.missing import nans_to_nulls
+from aircast.session import tune_for_wide_tables
 from aircast.sources import files
 from aircast.sources.schemas import HISTORY_SNAPSHOT, as_struct
 from aircast.sources.versions import Versions
@@ -48,6 +49,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_version(spark: SparkSession, path: str, manifest: dict) -> DataFrame:
     """The content that `manifest` describes, with the schema that it declares."""
+    tune_for_wide_tables(spark)
     file_format, schema = manifest["format"], StructType.fromJson(manifest["schema"])
     return spark.read.load(f"{path}/{manifest['folder']}", file_format, schema, **READ_OPTIONS[file_format])
 

@@ -11,6 +11,7 @@ One writer at a time is assumed; a writer that finds its number taken fails.
 """
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -51,6 +52,11 @@ class Versions:
         number = (self.latest_number() if after is None else after) + 1
         return Draft(self, number, f"v{number:06d}-{uuid.uuid4().hex[:8]}")
 
+    def folders_before(self, number: int) -> list[str]:
+        """The data folders of earlier versions, and of drafts for them that were never published."""
+        matches = (re.fullmatch(r"v(\d+)-\w+", name) for name in files.list_names(self.spark, self.path))
+        return [match[0] for match in matches if match and int(match[1]) < number]
+
     def manifest_path(self, number: int) -> str:
         """Where the manifest of a version lies."""
         return f"{self.path}/_versions/{number:06d}.json"

@@ -18,6 +18,7 @@ INCIDENT_GAP = 3 * HOUR
 HEALTH_SLIDE = HOUR // 4
 
 _INCIDENT_TOTALS = {"alerts": "sum", "peak_aqi": "max"}
+_ATTEMPTS = "attempt_id BIGINT, quarter BIGINT, outcome STRING, delay_seconds INT"
 _HEALTH_COUNTS = ("attempts", "ok_count", "retry_count", "failed_count", "wait_seconds")
 
 
@@ -45,15 +46,20 @@ def stream_alert_sessions(
     def apply_batch(batch: DataFrame) -> None:
         periods = alerts.append_new(batch.distinct(), "reading_id")
         if periods:
-            moments = alerts.read(periods).groupBy(*READING_KEY).agg(F.count("*").alias("alerts"), F.max(TARGET).alias("peak_aqi"))
-            pieces.replace(spell_pieces(moments, F.lit(True), max_gap, _INCIDENT_TOTALS, PERIOD_SECONDS), periods)
+            pieces.replace(_incident_pieces(alerts.read(periods), max_gap), periods)
             _restitch(pieces, incidents, (min(periods) * PERIOD_SECONDS - max_gap) // PERIOD_SECONDS, max_gap)
 
-    feed = stream_input(spark, data_dir, "air_readings", files_per_batch)
-    run_stream(feed.where(F.col(TARGET) > threshold).select("reading_id", *READING_KEY, TARGET), apply_batch, folder, every)
+    feed = stream_input(spark, data_dir, "air_readings", files_per_batch).where(F.col(TARGET) > threshold)
+    run_stream(feed.select("reading_id", *READING_KEY, TARGET), apply_batch, folder, every)
     return incidents.read()
 
 
+def _incident_pieces(alerts: DataFrame, max_gap: int) -> DataFrame:
+    """Incidents cut at the ends of weeks. Alerts are first reduced to one row per second, however often revised."""
+    seconds = alerts.groupBy(*READING_KEY).agg(F.count("*").alias("alerts"), F.max(TARGET).alias("peak_aqi"))
+    return spell_pieces(seconds, F.lit(True), max_gap, _INCIDENT_TOTALS, PERIOD_SECONDS)
+
+
 def _restitch(pieces: KeyedStore, incidents: KeyedStore, since: int, max_gap: int) -> None:
     """Rebuild the incidents that end in the period `since` or later, from their first pieces on."""
     reopened = {period for period in incidents.periods() if period >= since}
@@ -76,7 +82,7 @@ def stream_fetch_health(
     depend only on the calendar.
     """
     folder = f"{output_folder(spark, out_dir)}/live_health"
-    attempts = AppendStore(spark, f"{folder}/attempts", "quarter", "attempt_id BIGINT, quarter BIGINT, outcome STRING, delay_seconds INT")
+    attempts = AppendStore(spark, f"{folder}/attempts", "quarter", _ATTEMPTS)
     quarters = KeyedStore(spark, f"{folder}/quarters", "quarter", ["quarter"])
     create_table(spark, f"{folder}/windows", ", ".join(f"{name} BIGINT" for name in ("window_start", *_HEALTH_COUNTS)))
 

@@ -119,7 +119,8 @@ class _Maker(random.Random):
             }
             for _ in range(60)
         ]
-        rows += [{"station_id": n, "requested_at": instant(0), "status": 200, "body": good} for n in [*self.times, SILENT]]
+        success = {"requested_at": instant(0), "status": 200, "body": good}
+        rows += [{"station_id": station, **success} for station in [*self.times, SILENT]]
         return self.numbered("response_id", rows)
 
     def history_snapshots(self) -> list[dict]:
@@ -132,7 +133,8 @@ class _Maker(random.Random):
             for station in [*self.times, SILENT]
             for offset in (0, 0.999, -1, 1800)
         ]
-        return self.numbered("run_id", [*rows, {"station_id": SILENT, "started_at": instant(BORDER), "days_back": None}])
+        rows.append({"station_id": SILENT, "started_at": instant(BORDER), "days_back": None})
+        return self.numbered("run_id", rows)
 
     def fetch_log(self, runs: list[dict]) -> list[dict]:
         statuses = [200] * 12 + [429, 500, None]
@@ -204,6 +206,7 @@ class _Maker(random.Random):
         return self.numbered("line_id", [{"station_id": s, "line": line(t)} for s, t in self.moments(0.3)])
 
     def forecast_snapshots(self) -> list[dict]:
+        requests = [*self.moments(0.08), (SILENT, BORDER), (DENSE, BORDER), (HOURLY, BORDER + 300 * DAY)]
         rows = [
             {
                 "station_id": station,
@@ -212,7 +215,7 @@ class _Maker(random.Random):
                 "aqi": self.air(station, issued + horizon * DAY),
                 "weather": self.weather(issued + horizon * DAY),
             }
-            for station, issued in [*self.moments(0.08), (SILENT, BORDER), (DENSE, BORDER), (HOURLY, BORDER + 300 * DAY)]
+            for station, issued in requests
             for horizon in self.choices([0, 1, 2], k=5)
         ]
         return self.numbered("snapshot_id", rows)

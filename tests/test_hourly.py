@@ -83,8 +83,8 @@ def test_store_lines_are_told_from_headers_and_damage(spark):
         "malformed": [" ", "timestamp", line + "\r\r", line + "\n", line + ",", line[4:], "1" * 7 + line]
         + [line.replace("900", text) for text in ("1e999", "inf", "NaN", "9.", ".9", "+9", " 9", "9f", "٩")],
     }
-    rows = [(0, 1, text) for lines in cases.values() for text in lines]
-    parsed = {row.line: row for row in parse_store_lines(small_table(spark, rows, INPUT_TABLES["store_lines"])).collect()}
+    rows = small_table(spark, [(0, 1, text) for lines in cases.values() for text in lines], INPUT_TABLES["store_lines"])
+    parsed = {row.line: row for row in parse_store_lines(rows).collect()}
     assert {text: row.status for text, row in parsed.items()} == {t: s for s, lines in cases.items() for t in lines}
     assert parsed[line + "\r"][4:] == VALUES
     assert all(set(row[4:]) == {None} for row in parsed.values() if row.status != "ok")
@@ -138,8 +138,8 @@ def test_fetched_snapshots_land_and_flow_into_the_store(spark, awkward, tmp_path
     assert {row.timestamp for row in fetched} == {moment}
     assert saved and all(row.dt == first[row.station_id] for row in saved)
 
-    landed = [json.loads(line) for file in Path(out, "landing").glob("*.json") for line in file.read_text().splitlines()]
-    assert sorted(snapshot["station_id"] for snapshot in landed) == sorted(row.station_id for row in saved)
+    lines = [line for file in Path(out, "landing").glob("*.json") for line in file.read_text().splitlines()]
+    assert sorted(json.loads(line)["station_id"] for line in lines) == sorted(row.station_id for row in saved)
 
     Path(out, "landing", "cut.json").write_text('{"station_id": 77, "timestamp": 1')
     store = ingest_stream(spark, f"{out}/landing", out)

@@ -14,7 +14,7 @@ from aircast.ml.registry import Registry
 from aircast.ml.ridge import LinearRegressor, Ridge
 from aircast.ml.selection import Trial, refit_best
 from aircast.ml.trees import Boosting
-from aircast.plans import first_build, forecasts, publishing, training
+from aircast.plans import evaluation, first_build, forecasts, publishing, training
 from aircast.plans.features import stored_features, write_training_table
 from aircast.sources.inputs import input_path, small_table
 from aircast.sources.tables import read_table
@@ -101,7 +101,8 @@ def test_network_gradients_match_finite_differences():
 
 def test_the_history_describes_the_network_at_each_epochs_end(spark, monkeypatch):
     monkeypatch.setattr(neural, "MAX_COLLECTED", 1)
-    examples = spark.range(12_000).selectExpr("array(sin(id), 5D) AS _inputs", "abs(sin(id)) AS _label", "id AS _row_key")
+    columns = ["array(sin(id), 5D) AS _inputs", "abs(sin(id)) AS _label", "id AS _row_key"]
+    examples = spark.range(12_000).selectExpr(*columns)
     network, history = Network(epochs=3).fit_with_history(examples)
     _, fit_rows, val_rows, loss, _, val_loss, _ = history[-1]
     measured = network.predict(examples).selectExpr("sum(pow(predicted_aqi - _label, 2))").first()[0]
@@ -129,7 +130,7 @@ def test_a_stopped_training_resumes_to_the_same_history(spark, tiny, trial, tmp_
 def test_a_loaded_model_predicts_as_before_saving(spark, trial, tmp_path, name):
     model, registry = trial.fit(CANDIDATES[name]), Registry(spark, f"{tmp_path}/registry")
     registry.publish_model(name, model, trial.train)
-    before, after = (by_key(m.score(trial.test).select(*KEY, "predicted_aqi")) for m in (model, registry.load_model(name)))
+    before, after = (by_key(m.score(trial.test)).predicted_aqi for m in (model, registry.load_model(name)))
     np.testing.assert_array_equal(after, before)
 
 
@@ -177,16 +178,34 @@ def test_the_winner_is_published_after_a_refit_on_all_labelled_rows(spark, small
 
 @pytest.mark.usefixtures("brief_training")
 def test_the_forecast_report_follows_the_providers_own_index(spark, small, tmp_path):
+    snapshots, key = input_path(small, "forecast_snapshots"), ["station_id", "issued", "horizon"]
     with pytest.raises(MissingModelError):
-        forecasts.report_forecasts(spark, f"{tmp_path}/registry", input_path(small, "forecast_snapshots"), f"{tmp_path}/r")
-    key = ["station_id", "issued", "horizon"]
-    report, slots = by_key(forecasts.forecast_report(spark, small), key), by_key(specified(small, "forecast_slots"), key)
+        forecasts.report_forecasts(spark, f"{tmp_path}/registry", snapshots, f"{tmp_path}/report")
+    report = by_key(forecasts.forecast_report(spark, small), key)
+    slots = by_key(specified(small, "forecast_slots"), key)
     copied = [*key, "temperature", "humidity", "wind_speed"]
     np.testing.assert_array_equal(report[copied], slots[copied])
-    assert list(report.forecast_date) == [instant(s.issued).date() + timedelta(s.horizon + 1) for s in slots.itertuples()]
+    day_after = [instant(slot.issued).date() + timedelta(slot.horizon + 1) for slot in slots.itertuples()]
+    assert list(report.forecast_date) == day_after
     assert report.predicted_aqi.between(1, 5).all() and (report.predicted_aqi - slots.aqi).abs().mean() <= 0.4
 
 
+@pytest.mark.usefixtures("brief_training")
+def test_the_forecast_is_checked_against_the_first_reading_of_its_hour(spark, awkward, tmp_path):
+    result = by_key(evaluation.forecast_report_accuracy(spark, awkward, str(tmp_path)), ["station_id", "horizon"])
+    key = ["station_id", "issued", "horizon"]
+    report = by_key(read_table(spark, f"{tmp_path}/forecast_report"), key)
+    slots = specified(awkward, "forecast_slots").merge(report, on=key).eval("clock = timestamp // 3600")
+    readings = specified(awkward, "current_readings").sort_values("dt").eval("clock = dt // 3600")
+    hour = ["station_id", "clock"]
+    pairs = slots.merge(readings.drop_duplicates(hour), on=hour).dropna(subset=["aqi_x", "aqi_y"])
+    expected = []
+    for group, rows in pairs.groupby(["station_id", "horizon"]):
+        ours, theirs = rows.predicted_aqi - rows.aqi_y, rows.aqi_x - rows.aqi_y
+        expected.append((*group, len(rows), ours.mean(), ours.abs().mean(), theirs.abs().mean()))
+    np.testing.assert_allclose(result, expected, atol=1e-9)
+
+
 @pytest.mark.usefixtures("brief_training")
 def test_the_first_build_restarts_without_redoing_finished_stages(spark, tiny, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aircast.functions.time import DAY
-from aircast.operators import hourly, windows
+from aircast.operators import hourly, rolling, windows
 from aircast.operators.clock_windows import rolling_clock_statistics
 from aircast.operators.features import history_features
 from aircast.operators.revisions import current_readings
@@ -49,7 +49,7 @@ def test_filtering_validated_snapshots_does_not_parse_them_again(spark, tiny):
 
 def test_one_long_series_is_spread_over_many_tasks(spark):
     series = spark.range(600_000).selectExpr("1L AS station_id", "id * 120 AS timestamp", "double(id) AS x")
-    changes = windows.over_series(series, windows.change_rates(["x"]))
+    changes = windows.over_series(series, rolling.change_rates(["x"]))
     tasks = changes.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("x_change_rate") == 1)).collect()
     assert sum(rows for _, rows in tasks) == 599_999 and max(rows for _, rows in tasks) < 400_000
 
@@ -58,4 +58,5 @@ def test_clock_windows_stay_quick_when_a_day_holds_86400_rows(spark):
     series = spark.range(3 * DAY).selectExpr("1L AS station_id", "id AS dt", "double(id) AS x")
     rows = f"least(dt + 1, {DAY})"
     wrong = f"readings != {rows} OR x_min != dt + 1 - {rows} OR abs(x_std - sqrt({rows} * ({rows} + 1) / 12)) > 1e-6"
-    assert rolling_clock_statistics(series, ["x"], ["x"]).selectExpr("count(*)", f"count_if({wrong})").first() == (3 * DAY, 0)
+    result = rolling_clock_statistics(series, ["x"], ["x"])
+    assert result.selectExpr("count(*)", f"count_if({wrong})").first() == (3 * DAY, 0)

@@ -4,12 +4,13 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from aircast.columns import MEASUREMENTS
-from aircast.operators import align, windows
+from aircast.operators import align, rolling, windows
 from aircast.operators.clock_windows import rolling_clock_statistics
 from aircast.operators.features import history_features
 from aircast.operators.spells import find_spells
@@ -35,8 +36,8 @@ def random_series(seed: int) -> list[tuple]:
 
 
 def every_window(rows: int) -> list[windows.WindowColumn]:
-    rolling = (windows.rolling_mean, windows.rolling_std, windows.rolling_min, windows.rolling_max, windows.rolling_sum)
-    return [*windows.lag_features(["x"]), *windows.change_rates(["x"]), *(f(["x"], rows)[0] for f in rolling)]
+    moving = (rolling.rolling_mean, rolling.rolling_std, rolling.rolling_min, rolling.rolling_max, rolling.rolling_sum)
+    return [*rolling.lag_features(["x"]), *rolling.change_rates(["x"]), *(f(["x"], rows)[0] for f in moving)]
 
 
 def test_windows_need_all_their_values(spark):
@@ -53,10 +54,9 @@ def test_windows_need_all_their_values(spark):
     }
 
 
-@few_examples
-@given(seeds, st.sampled_from([24, 7, 6, 1]), st.sampled_from([50, 10]))
-def test_row_windows_match_pandas(spark, seed, rows, chunk_seconds):
-    table = small_table(spark, random_series(seed), SERIES)
+@pytest.mark.parametrize(("rows", "chunk_seconds"), [(24, 50), (24, 10), (1, 10), (7, 50), (10, 7), (23, 1000)])
+def test_row_windows_match_pandas(spark, rows, chunk_seconds):
+    table = small_table(spark, random_series(rows + chunk_seconds), SERIES)
     result = by_key(windows.over_series(table, every_window(rows), order="dt", chunk_seconds=chunk_seconds), READING)
     series = by_key(table, READING).groupby("station_id")["x"]
     recent = series.rolling(rows)

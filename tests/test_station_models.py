@@ -49,6 +49,12 @@ def test_small_and_large_stations_each_publish_a_winner_that_scores_their_rows(s
     lone = f"station_id == {awkward_data.SINGLE}"
     np.testing.assert_allclose(scored.query(lone).predicted_aqi, observations.query(lone).aqi)
 
+    shown = ["station_id", "issued", "horizon", "temperature", "humidity", "wind_speed"]
+    report = by_key(station_models.station_forecast_report(spark, awkward, out), shown)
+    slots = by_key(specified(awkward, "forecast_slots"), shown)
+    np.testing.assert_array_equal(report[shown], slots[slots.station_id.isin(result.station_id)][shown])
+    assert np.isfinite(report.predicted_aqi).all()
+
 
 @pytest.mark.slow
 def test_full_size_winners_explain_their_stations_held_out_rows(spark, small):

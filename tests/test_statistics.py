@@ -81,7 +81,8 @@ def test_histogram_closes_its_last_bin_and_widens_a_constant(spark):
     table = small_table(spark, [(1, 3, None), (5, 3, None)], "x INT, same INT, absent INT")
     result = distributions.histogram(table, table.columns)
     assert result.count() == 40
-    assert tuples(result.where("row_count > 0")) == [("same", 11, 3, 3.05, 2), ("x", 1, 1, 1.2, 1), ("x", 20, 4.8, 5, 1)]
+    filled = tuples(result.where("row_count > 0"))
+    assert filled == [("same", 11, 3, 3.05, 2), ("x", 1, 1, 1.2, 1), ("x", 20, 4.8, 5, 1)]
 
 
 def test_pairs_can_be_binned(spark):
@@ -122,8 +123,9 @@ def test_monthly_quantiles_keep_their_rank_error(spark, request, data_set):
 @pytest.mark.parametrize("data_set", ["small", "awkward"])
 def test_coverage_estimates_are_close(spark, request, data_set):
     data_dir = request.getfixturevalue(data_set)
-    feed = run_sql(data_dir, "SELECT station_id, dt // 3600 AS hours, dt // 86400 AS days FROM air_readings").to_pandas()
-    result = feeds.feed_coverage_approx(spark, data_dir).withColumn("reading_date", F.unix_date("reading_date")).collect()
+    statement = "SELECT station_id, dt // 3600 AS hours, dt // 86400 AS days FROM air_readings"
+    feed, coverage = run_sql(data_dir, statement).to_pandas(), feeds.feed_coverage_approx(spark, data_dir)
+    result = coverage.withColumn("reading_date", F.unix_date("reading_date")).collect()
     assert sorted(row.reading_date for row in result) == sorted(set(feed.days))
     for day, delivered, stations, station_hours in result:
         period = feed[feed.days.between(day - 30, day)]
@@ -157,8 +159,8 @@ def test_the_scatter_sample_is_even_weighted_and_unbiased(spark, small):
         assert list(drawn.draw) == list(range(1, min(len(everyone), 1000) + 1))
         assert set(drawn.weight) == {len(everyone) / len(drawn)}
         for name in (*KEY, "temperature"):
-            shares = [np.searchsorted(np.sort(rows[name]), everyone[name], "right") / len(rows) for rows in (drawn, everyone)]
-            assert np.abs(shares[0] - shares[1]).max() <= 0.08
+            share_drawn = np.searchsorted(np.sort(drawn[name]), everyone[name], "right") / len(drawn)
+            assert np.abs(share_drawn - everyone[name].rank(method="max", pct=True)).max() <= 0.08
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_order(spark):
@@ -172,7 +174,8 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_order(spark):
 
 def test_regression_metrics(spark):
     rows = [("varied", 1, 1), ("varied", 2, 2), ("varied", 3, 4), ("varied", None, 9), ("flat", 2, 1), ("flat", 2, 3)]
-    flat, varied = tuples(regression_metrics(small_table(spark, rows, "g STRING, aqi INT, predicted_aqi DOUBLE"), ["g"]))
+    scored = small_table(spark, rows, "kind STRING, aqi INT, predicted_aqi DOUBLE")
+    flat, varied = tuples(regression_metrics(scored, ["kind"]))
     assert flat == ("flat", 2, 1, 1, None)
     assert varied[1:] == pytest.approx((3, (1 / 3) ** 0.5, 1 / 3, 0.5))
 
