@@ -35,7 +35,9 @@ class Summary(NamedTuple):
 def column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per present value of the numeric `columns`, with its column's `position` among them."""
     values = ", ".join(f"double(`{name}`)" for name in columns)
-    return df.selectExpr(f"posexplode(array({values})) AS (position, value)").where("value IS NOT NULL")
+    rows = df.selectExpr(f"array({values}) AS row")
+    # From an inner explode Spark infers a filter on all columns at once, and planning that takes exponential time.
+    return rows.select(F.posexplode_outer("row").alias("position", "value")).where("value IS NOT NULL")
 
 
 def summarize(df: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:

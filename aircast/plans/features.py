@@ -82,7 +82,7 @@ def write_training_table(features: DataFrame, path: str, file_format: str = "csv
 def read_training_table(spark: SparkSession, path: str) -> tuple[DataFrame, Preparation]:
     """A stored training table and the preparation that made it. Another tool's table can give only its means."""
     manifest = Versions(spark, path).manifest()
-    if manifest and "preparation" in manifest["notes"]:
+    if manifest and "preparation" in manifest.get("notes", {}):
         return read_version(spark, path, manifest), Preparation(**manifest["notes"]["preparation"])
     rows = read_flat_table(spark, path)
     return rows, Preparation.fit(rows)

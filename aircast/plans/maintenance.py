@@ -43,10 +43,9 @@ def superseded_folders(spark: SparkSession, table_path: str) -> DataFrame:
     Jobs never delete them, since a reader may still be on an earlier version. A retention job can, after a while.
     """
     manifest = current_manifest(spark, table_path)
-    periods = manifest.get("periods", {})
     unused = []
     for folder in Versions(spark, table_path).folders_before(manifest["version"]):
-        shared = {f"{PERIOD}={period}" for period, holder in periods.items() if holder == folder}
+        shared = {part for part, holder in manifest.get("parts", {}).items() if holder == folder}
         if shared:
             parts = files.list_names(spark, f"{table_path}/{folder}")
             unused += [f"{folder}/{part}" for part in parts if part.startswith(PERIOD) and part not in shared]

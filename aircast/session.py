@@ -21,9 +21,14 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# Spark fuses a stage of up to 100 columns into one Java method. For the 56-column tables that method is too long for
-# the JVM to compile, and runs several times slower. With these limits such stages use many small methods instead.
-WIDE_TABLE_SETTINGS = {"spark.sql.codegen.maxFields": "40", "spark.sql.codegen.hugeMethodLimit": "8000"}
+TABLE_SETTINGS = {
+    # Spark fuses a stage of up to 100 columns into one Java method. For the 56-column tables that method is too long
+    # for the JVM to compile, and runs several times slower. With these limits such stages use small methods instead.
+    "spark.sql.codegen.maxFields": "40",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A megabyte of compressed snapshots holds dozens of megabytes of JSON, which is work enough for a task.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,9 +37,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_for_wide_tables(spark: SparkSession) -> None:
-    """Apply `WIDE_TABLE_SETTINGS` to a session, however it was built. A value that its owner chose is kept."""
-    for name, value in WIDE_TABLE_SETTINGS.items():
+def tune_session(spark: SparkSession) -> None:
+    """Apply `TABLE_SETTINGS` to a session, however it was built. A value that its owner chose is kept."""
+    for name, value in TABLE_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

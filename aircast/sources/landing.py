@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.sources.tables import WRITE_OPTIONS
-
 
 def land_snapshots(snapshots: DataFrame, folder: str) -> None:
     """Add nested snapshots to a landing folder as new files. Each line begins with its station."""
-    snapshots.select("station_id", "timestamp", "aqi", "weather").write.json(folder, "append", **WRITE_OPTIONS["json"])
+    snapshots.select("station_id", "timestamp", "aqi", "weather").write.json(folder, "append", ignoreNullFields=False)
 
 
 def stream_landed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -51,5 +51,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
+    # Measurements rarely repeat, so building dictionaries would cost a short-lived copy more than they save.
+    df.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

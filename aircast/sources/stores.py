@@ -16,18 +16,24 @@ from aircast.session import cached
 from aircast.sources import files
 from aircast.sources.inputs import small_table
 from aircast.sources.schemas import as_struct
-from aircast.sources.tables import current_manifest
+from aircast.sources.tables import create_table, current_manifest, read_version
 from aircast.sources.versions import Versions
 
 PERIOD = "period"
 PERIOD_SECONDS = WEEK
 
+_ABSENT = {"version": 0, "parts": {}}
+
 
 def period_of(epoch: Column | str) -> Column:
     """The period that holds an instant. Absurd instants fall into the first or the last one."""
     return F.least(F.greatest(bucket(epoch, PERIOD_SECONDS), F.lit(0)), F.lit(END_OF_TIME // PERIOD_SECONDS))
 
 
+def _part_names(periods: Collection[int]) -> set[str]:
+    return {f"{PERIOD}={period}" for period in periods}
+
+
 @dataclass(frozen=True)
 class _Store:
     """A table at `path` whose rows are placed by `time`, a SQL expression for epoch seconds."""
@@ -45,13 +51,8 @@ class _Store:
         placed = rows.withColumn(PERIOD, period_of(F.expr(self.time))).hint("rebalance", PERIOD)
         placed.write.parquet(folder, mode="append", partitionBy=PERIOD)
 
-    def _periods_in(self, folder: str) -> list[int]:
-        names = files.list_names(self.spark, folder)
-        return [int(name.removeprefix(f"{PERIOD}=")) for name in names if name.startswith(f"{PERIOD}=")]
-
-    def _read(self, folders: dict[int, str], periods: Collection[int] | None, schema: StructType | str) -> DataFrame:
-        paths = [f"{folder}/{PERIOD}={n}" for n, folder in folders.items() if periods is None or n in periods]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+    def _parts_in(self, folder: str) -> set[str]:
+        return {name for name in files.list_names(self.spark, folder) if name.startswith(f"{PERIOD}=")}
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,11 @@ class AppendStore(_Store):
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """All stored rows, or those of some periods. An absent store is empty."""
-        return self._read(dict.fromkeys(self._periods_in(self.path), self.path), periods, self.schema)
+        stored = self._parts_in(self.path)
+        parts = sorted(stored if periods is None else stored & _part_names(periods))
+        if not parts:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part}" for part in parts))
 
     def append(self, rows: DataFrame) -> None:
         """Add all `rows`, matching columns by name."""
@@ -89,31 +94,30 @@ class KeyedStore(_Store):
 
     def create(self, schema: StructType | str) -> None:
         """Publish an empty first version, unless the store exists."""
-        versions = Versions(self.spark, self.path)
-        if not versions.latest_number():
-            versions.draft(after=0).publish(periods={}, schema=as_struct(schema).jsonValue())
+        create_table(self.spark, self.path, schema)
 
     def periods(self) -> set[int]:
-        """The periods that hold rows."""
-        return set(self._folders(Versions(self.spark, self.path).manifest()))
+        """The periods that hold rows; none if the store is absent."""
+        manifest = Versions(self.spark, self.path).manifest() or _ABSENT
+        return {int(part.removeprefix(f"{PERIOD}=")) for part in manifest["parts"]}
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some periods."""
-        manifest = current_manifest(self.spark, self.path)
-        folders = {period: f"{self.path}/{name}" for period, name in self._folders(manifest).items()}
-        return self._read(folders, periods, StructType.fromJson(manifest["schema"]))
+        parts = None if periods is None else _part_names(periods)
+        return read_version(self.spark, self.path, current_manifest(self.spark, self.path), parts)
 
     def replace(self, rows: DataFrame, periods: Collection[int] | None = None) -> None:
         """Publish `rows` as the new content of the given periods, by default of the whole table."""
         versions = Versions(self.spark, self.path)
-        manifest = versions.manifest()
-        draft = versions.draft(after=manifest["version"] if manifest else 0)
+        earlier = versions.manifest() or _ABSENT
+        replaced = earlier["parts"] if periods is None else _part_names(periods)
+        kept = {part: folder for part, folder in earlier["parts"].items() if part not in replaced}
+        draft = versions.draft(after=earlier["version"])
         self._write(rows, draft.path)
-        kept = {} if periods is None else {n: name for n, name in self._folders(manifest).items() if n not in periods}
-        written = dict.fromkeys(self._periods_in(draft.path), draft.folder)
+        written = dict.fromkeys(sorted(self._parts_in(draft.path)), draft.folder)
         if kept.keys() & written.keys():
             raise ValueError("Some rows lie outside the periods that they are meant to replace.")
-        draft.publish(periods=kept | written, schema=rows.schema.jsonValue())
+        draft.publish(format="parquet", schema=rows.schema.jsonValue(), parts=kept | written)
 
     def upsert(self, rows: DataFrame, order: Sequence[str]) -> set[int]:
         """Keep, per key, the stored or new row that is greatest in `order`. Returns the periods of `rows`.
@@ -133,7 +137,3 @@ class KeyedStore(_Store):
         with cached(rows):
             periods = self.periods_of(rows)
             self.replace(merge_rows(self.read(periods), rows, self.keys), periods)
-
-    @staticmethod
-    def _folders(manifest: dict | None) -> dict[int, str]:
-        return {int(period): name for period, name in manifest["periods"].items()} if manifest else {}

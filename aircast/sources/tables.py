@@ -1,19 +1,23 @@
 """Job outputs that a rerun replaces as a whole, in Parquet, CSV or JSON Lines."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from aircast.errors import MissingTableError
 from aircast.functions.missing import nans_to_nulls
-from aircast.session import tune_for_wide_tables
+from aircast.session import tune_session
 from aircast.sources import files
+from aircast.sources.inputs import small_table
 from aircast.sources.schemas import HISTORY_SNAPSHOT, as_struct
 from aircast.sources.versions import Versions
 
 WRITE_OPTIONS = {
     "parquet": {},
     "csv": {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
-    "json": {"ignoreNullFields": False},
+    # Nested JSON repeats every key on every element, so even the quickest compression makes it several times smaller.
+    "json": {"ignoreNullFields": False, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"},
 }
 # A damaged row or a header that contradicts the schema is an error, never a row of nulls.
 READ_OPTIONS = {
@@ -37,21 +41,26 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet", notes: d
 def create_table(spark: SparkSession, path: str, schema: StructType | str) -> None:
     """Publish an empty table, unless one exists at `path`."""
     if not table_exists(spark, path):
-        draft = Versions(spark, path).draft(after=0)
-        files.make_folder(spark, draft.path)
-        draft.publish(format="parquet", schema=as_struct(schema).jsonValue(), notes={})
+        Versions(spark, path).draft(after=0).publish(format="parquet", schema=as_struct(schema).jsonValue(), parts={})
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a table that `write_table` published."""
+    """The current content of a published table."""
     return read_version(spark, path, current_manifest(spark, path))
 
 
-def read_version(spark: SparkSession, path: str, manifest: dict) -> DataFrame:
-    """The content that `manifest` describes, with the schema that it declares."""
-    tune_for_wide_tables(spark)
+def read_version(spark: SparkSession, path: str, manifest: dict, parts: Collection[str] | None = None) -> DataFrame:
+    """The content that `manifest` describes, with the schema that it declares.
+
+    A table in parts lists the folder that holds each. Of such a table only the given `parts` are read, or else all.
+    """
+    tune_session(spark)
     file_format, schema = manifest["format"], StructType.fromJson(manifest["schema"])
-    return spark.read.load(f"{path}/{manifest['folder']}", file_format, schema, **READ_OPTIONS[file_format])
+    holders = manifest.get("parts", {"": manifest["folder"]})
+    folders = [f"{path}/{holder}/{part}" for part, holder in holders.items() if parts is None or part in parts]
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.load(folders, file_format, schema, **READ_OPTIONS[file_format])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -84,7 +93,7 @@ def read_flat_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Publish nested snapshots as JSON Lines, which many tasks can read at once. JSON has no NaN, so it is null."""
+    """Publish nested snapshots as gzipped JSON Lines, one file per task. JSON has no NaN, so it becomes null."""
     write_table(nans_to_nulls(snapshots), path, "json")
 
 

@@ -91,7 +91,8 @@ def test_one_late_reading_rewrites_only_the_weeks_that_its_window_reaches(spark,
     features.apply_late_readings(store, readings.where(late))
 
     manifest = Versions(spark, store.path).manifest()
-    assert {week for week, folder in manifest["periods"].items() if folder == manifest["folder"]} == {"4", "5"}
+    rewritten = {part for part, folder in manifest["parts"].items() if folder == manifest["folder"]}
+    assert rewritten == {"period=4", "period=5"}
     assert store.read().where("refreshed").count() == 24
     rebuilt = incremental.air_features(readings)
     assert_same_rows(store.read().drop("refreshed").toArrow(), rebuilt.drop("refreshed").toArrow())
