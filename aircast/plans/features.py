@@ -18,7 +18,7 @@ from aircast.plans.history import read_observations
 from aircast.sources.inputs import read_input
 from aircast.sources.scratch import materialize, output_folder, staged
 from aircast.sources.stores import PERIOD, KeyedStore, period_of
-from aircast.sources.tables import read_flat_table, read_version, write_table
+from aircast.sources.tables import current_manifest, read_flat_table, read_version, write_table
 from aircast.sources.versions import Versions
 
 
@@ -66,15 +66,25 @@ def training_table(
 
 @job
 def prepare_training_table(
-    spark: SparkSession, features_path: str, training_path: str, file_format: str = "csv"
+    spark: SparkSession,
+    features_path: str,
+    training_path: str,
+    file_format: str = "csv",
+    preparation_path: str | None = None,
 ) -> DataFrame:
-    """Fill a stored feature table's gaps with column means, encode its labels, and store it with the target last."""
-    return write_training_table(read_flat_table(spark, features_path), training_path, file_format)
+    """Fill a stored feature table's gaps with column means, encode its labels, and store it with the target last.
 
+    The means and codes are the table's own, or those that `preparation_state` saved at `preparation_path`.
+    """
+    saved = preparation_path and Preparation(**current_manifest(spark, preparation_path)["notes"]["preparation"])
+    return write_training_table(read_flat_table(spark, features_path), training_path, file_format, saved)
 
-def write_training_table(features: DataFrame, path: str, file_format: str = "csv") -> DataFrame:
+
+def write_training_table(
+    features: DataFrame, path: str, file_format: str = "csv", preparation: Preparation | None = None
+) -> DataFrame:
     """Publish the training table along with its means and codes, so that its models can prepare new rows alike."""
-    preparation = Preparation.fit(features)
+    preparation = preparation or Preparation.fit(features)
     rows = prepare.training_rows(features, preparation)
     return write_table(rows, path, file_format, notes={"preparation": asdict(preparation)})
 

@@ -38,8 +38,10 @@ def publish_best_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 def publish_candidate(
     registry: Registry, candidate: str, rows: DataFrame, preparation: Preparation | None = None
 ) -> None:
-    """Fit one candidate on all labelled rows of a stored table, and publish it without a comparison."""
-    registry.publish_model(published_name(candidate), fit_model(CANDIDATES[candidate], rows, preparation), rows)
+    """Fit one candidate on all labelled rows of a stored table and publish it, keeping any registered settings."""
+    name = published_name(candidate)
+    learner = registry.learner(name) if registry.has(name) else CANDIDATES[candidate]
+    registry.publish_model(name, fit_model(learner, rows, preparation), rows)
 
 
 @job

@@ -46,6 +46,7 @@ def test_local_time_follows_daylight_saving(spark):
     rows = [(change - 1, "America/New_York"), (change, "America/New_York"), (change, None), (None, "Asia/Tokyo")]
     parts = time.local_time_parts("t", "zone").values()
     assert _parts(spark, rows, "t BIGINT, zone STRING", parts) == [(1, 10, 3), (3, 10, 3), (7, 10, 3), (None,) * 3]
+    assert _parts(spark, [(time.END_OF_TIME - 1, "Asia/Tokyo")], "t BIGINT, zone STRING", parts) == [(8, 1, 1)]
 
 
 def test_slot_and_horizon_dates(spark):

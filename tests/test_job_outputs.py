@@ -59,6 +59,14 @@ def test_exploration_stores_the_numbers_behind_each_chart(spark, tiny, tmp_path)
     assert tuples(report("aqi_histogram").select("bin", "row_count")) == sorted(zip(bins.bin, bins.row_count))
 
 
+def test_a_saved_preparation_turns_the_feature_table_into_the_training_table(spark, tiny, tmp_path):
+    out = str(tmp_path)
+    features.preparation_state(spark, tiny, out)
+    features.feature_table(spark, tiny, out)
+    training = features.prepare_training_table(spark, f"{out}/features", f"{out}/training", "csv", f"{out}/preparation")
+    assert_matches_specification(training, tiny, "training_table")
+
+
 @pytest.mark.parametrize("stage", [exploration.explore_feature_table, features.prepare_training_table])
 def test_a_missing_feature_table_fails_clearly(spark, tmp_path, stage):
     with pytest.raises(MissingTableError, match="nowhere"):

@@ -3,6 +3,7 @@
 import pytest
 
 from aircast.catalog import all_jobs
+from aircast.session import run_together
 from aircast.specifications import specified_names
 from tests.support import assert_matches_specification
 
@@ -17,13 +18,17 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("data_set", ["small", "awkward"])
 @pytest.mark.parametrize("name", SPECIFIED_JOBS)
-def test_job_matches_its_sql(spark, request, name, data_set):
-    data_dir = request.getfixturevalue(data_set)
-    assert_matches_specification(all_jobs()[name](spark, data_dir), data_dir, name)
+def test_job_matches_its_sql_and_accepts_empty_input(spark, small, awkward, empty, name):
+    job = all_jobs()[name]
 
+    def on_sample_tables():
+        assert_matches_specification(job(spark, small), small, name)
 
-@pytest.mark.parametrize("name", SPECIFIED_JOBS)
-def test_job_accepts_empty_input(spark, empty, name):
-    assert all_jobs()[name](spark, empty).toArrow().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+    def on_awkward_tables():
+        assert_matches_specification(job(spark, awkward), awkward, name)
+
+    def on_empty_tables():
+        assert job(spark, empty).toArrow().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+
+    run_together(spark, [on_sample_tables, on_awkward_tables, on_empty_tables])
