@@ -26,6 +26,8 @@ TABLE_SETTINGS = {
     # for the JVM to compile, and runs several times slower. With these limits such stages use small methods instead.
     "spark.sql.codegen.maxFields": "40",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Deriving further filters from one that names dozens of computed columns, as `dropna` does, takes exponential time.
+    "spark.sql.constraintPropagation.enabled": "false",
     # A megabyte of compressed snapshots holds dozens of megabytes of JSON, which is work enough for a task.
     "spark.sql.files.openCostInBytes": "512k",
 }

@@ -13,7 +13,7 @@ from aircast.operators.revisions import current_readings
 from aircast.plans import exploration
 from aircast.plans.history import read_observations
 from aircast.sources.inputs import read_input
-from tests.support import physical_plan
+from tests.support import physical_plan, specified
 
 
 @pytest.fixture
@@ -37,6 +37,11 @@ def test_a_narrow_report_reads_only_its_nested_fields(spark, tiny):
     assert "avgtemp_c" in plan and "components" not in plan and "avghumidity" not in plan
 
 
+def test_a_filter_on_every_feature_can_be_planned(spark, tiny):
+    complete = history_features(read_observations(spark, tiny)).dropna()
+    assert complete.count() == len(specified(tiny, "feature_table").dropna())
+
+
 def test_copies_of_a_reading_are_reduced_before_the_shuffle(spark, tiny):
     plan = physical_plan(current_readings(read_input(spark, tiny, "air_readings")))
     assert plan.index("Exchange") < plan.index("partial_max_by")
