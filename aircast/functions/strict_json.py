@@ -1,34 +1,43 @@
-"""Strict reading of JSON text that may be cut off, run together or wrongly typed."""
+"""Strict reading of JSON text that may be cut off, run together or wrongly typed. Of equal keys, the last counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether `text` is exactly one well-formed JSON value.
+
+    Spark's parser stops after the first value, so the text is put into an array and followed by its own digest. No
+    text can hold that, so it is the second element only if the text is the first.
+    """
+    seal = F.sha2(text, 256)
+    framed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return F.coalesce(F.get(F.from_json(framed, "ARRAY<STRING>", _STANDARD_JSON), 1) == seal, F.lit(False))
 
 
 def parse_json_column(df: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add column `name`: the column `text` read with `schema`, or null unless it is exactly one such JSON value.
 
-    Spark's parsers stop after the first value, so the text is framed and the frame must close properly. A part of
-    the wrong shape becomes null and leaves its neighbours alone. The quick typed parser cannot promise that, so the
-    rows that it rejects, and only those, are read again as VARIANT.
+    The schema's leaves are VARIANTs that should hold numbers. A part of the wrong shape becomes null and leaves its
+    neighbours alone. Parsing in one go cannot promise that, so the rows that it rejects are read level by level.
     """
-    frame = f"documents ARRAY<{schema}>, closed BOOLEAN"
-    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    quick = F.from_json(framed, f"{frame}, rejected STRING", _STANDARD_JSON)
-    careful = F.try_variant_get(F.try_parse_json(framed), "$", f"STRUCT<{frame}>")
-    either = F.when(F.isnull("_quick.rejected"), F.struct("_quick.documents", "_quick.closed")).otherwise(careful)
+    framed = F.concat(F.lit('{"document":'), text, F.lit("}"))
+    typed = F.from_json(framed, f"document {schema}, rejected STRING", _STANDARD_JSON)
+    quick = F.when(is_one_json_value(F.col(text)), typed)
+    # String values are emptied first, or one that holds JSON would pass for an object or a list.
+    emptied = F.regexp_replace(text, rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")|\s+', "$1$2$3")
+    careful = _read_by_level(emptied, DataType.fromDDL(schema))
+    either = F.when(F.isnull("_quick.rejected"), F.col("_quick.document")).otherwise(careful)
     # A one-element explode keeps later filters from being pushed below the parse, where each would repeat it.
-    return (
-        df.withColumn("_quick", quick)
-        .withColumn("_frame", F.explode(F.array(either)))
-        .withColumn(name, F.expr("if(_frame.closed AND size(_frame.documents) = 1, get(_frame.documents, 0), NULL)"))
-        .drop("_quick", "_frame")
-    )
+    return df.withColumn("_quick", quick).withColumn(name, F.explode(F.array(either))).drop("_quick")
 
 
 def json_integer(variant: str, data_type: str = "BIGINT") -> str:
@@ -39,3 +48,18 @@ def json_integer(variant: str, data_type: str = "BIGINT") -> str:
 def json_number(variant: str) -> str:
     """SQL for a VARIANT's value if it was written as a number, else null."""
     return f"if(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS DOUBLE))"
+
+
+def _read_by_level(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        elements = F.when(text.startswith("["), F.from_json(text, "ARRAY<STRING>"))
+        return F.transform(elements, lambda element: _read_by_level(element, kind.elementType))
+    if isinstance(kind, StructType):
+        as_texts = ", ".join(f"`{name}` STRING" for name in kind.names)
+        once = F.when(text.startswith("{"), F.array(F.from_json(text, as_texts)))
+
+        def read_fields(texts: Column) -> Column:
+            return F.struct(*(_read_by_level(texts[field.name], field.dataType).alias(field.name) for field in kind))
+
+        return F.get(F.transform(once, read_fields), 0)
+    return F.try_parse_json(text)
