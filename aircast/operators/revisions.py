@@ -1,4 +1,4 @@
-"""Repeats, revisions and merges: deciding which of several rows for one key counts."""
+"""Repeats and revisions: deciding which of several rows for one key counts."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -47,21 +47,3 @@ def current_reports(daily_weather: DataFrame) -> DataFrame:
 def union_rows(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping every row. A column that a table lacks is null on its rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
-
-
-def merge_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key of either side, where a change replaces the stored row whole. Each side is unique in `keys`.
-
-    If `stored` has an `action` column, it becomes 'updated' or 'inserted' on the changed rows.
-    """
-    joined = (
-        stored.withColumn("_found", F.lit(True))
-        .alias("old")
-        .join(changes.withColumn("_found", F.lit(True)).alias("new"), list(keys), "full")
-    )
-
-    def merged(name: str) -> str:
-        changed = "if(old._found, 'updated', 'inserted')" if name == ACTION else f"new.`{name}`"
-        return f"`{name}`" if name in keys else f"if(new._found, {changed}, old.`{name}`) AS `{name}`"
-
-    return joined.selectExpr(*map(merged, stored.columns))

@@ -57,7 +57,7 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, out_dir: str | N
     """Merge the feeds' observations into the stored history, replacing revised hours and adding new ones.
 
     Writes `merged_history`, first filling it from the history if it is absent. `action` tells what last happened
-    to a row. Only the weeks that the feeds touch are rewritten.
+    to a row. Only the rows that change are written.
     """
     target = KeyedStore(spark, f"{output_folder(spark, out_dir)}/merged_history", "timestamp", OBSERVATION_KEY)
     if not target.periods():

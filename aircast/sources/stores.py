@@ -1,4 +1,4 @@
-"""Tables that grow over time. Both kinds are split into periods, and a change costs only the periods it touches.
+"""Tables that grow over time. Both kinds are split into periods, and a change writes only the rows that it alters.
 
 Periods are numbered from 1970 and end with the year 2100, so any list of them is small: 6,784 weeks at most.
 """
@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aircast.functions.time import END_OF_TIME, WEEK, bucket
-from aircast.operators.revisions import keep_latest, merge_rows
+from aircast.operators.revisions import ACTION, keep_latest
 from aircast.session import cached
 from aircast.sources import files
 from aircast.sources.inputs import small_table
 from aircast.sources.schemas import as_struct
-from aircast.sources.tables import create_table, current_manifest, read_version
-from aircast.sources.versions import Versions
+from aircast.sources.scratch import staged
+from aircast.sources.tables import CHANGE_DELETES, CHANGE_VERSION, create_table, current_manifest, read_version
+from aircast.sources.versions import Draft, Versions
 
 PERIOD = "period"
 PERIOD_SECONDS = WEEK
 
+# A period is rewritten in one piece once this many changes lie on top of it: daily, under an hourly trigger.
+CHANGES_PER_COMPACTION = 24
+
 _ABSENT = {"version": 0, "parts": {}}
 
 
@@ -34,6 +38,10 @@ def _part_names(periods: Collection[int]) -> set[str]:
     return {f"{PERIOD}={period}" for period in periods}
 
 
+def _period_in(part: str) -> int:
+    return int(part.removeprefix(f"{PERIOD}="))
+
+
 @dataclass(frozen=True)
 class _Store:
     """A table at `path` whose rows are placed by `time`, a SQL expression for epoch seconds."""
@@ -88,7 +96,11 @@ class AppendStore(_Store):
 
 @dataclass(frozen=True)
 class KeyedStore(_Store):
-    """A table with one row per key. Each change is published as a version that shares its untouched periods."""
+    """A table with one row per key, where the key decides the period.
+
+    A change is published as a version that adds small files with just the altered rows, which readers lay over the
+    earlier ones. A change that alters nothing writes nothing.
+    """
 
     keys: Sequence[str]
 
@@ -99,7 +111,7 @@ class KeyedStore(_Store):
     def periods(self) -> set[int]:
         """The periods that hold rows; none if the store is absent."""
         manifest = Versions(self.spark, self.path).manifest() or _ABSENT
-        return {int(part.removeprefix(f"{PERIOD}=")) for part in manifest["parts"]}
+        return set(map(_period_in, manifest["parts"]))
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some periods."""
@@ -112,12 +124,20 @@ class KeyedStore(_Store):
         earlier = versions.manifest() or _ABSENT
         replaced = earlier["parts"] if periods is None else _part_names(periods)
         kept = {part: folder for part, folder in earlier["parts"].items() if part not in replaced}
+        changes = {part: folders for part, folders in earlier.get("changes", {}).items() if part in kept}
         draft = versions.draft(after=earlier["version"])
         self._write(rows, draft.path)
         written = dict.fromkeys(sorted(self._parts_in(draft.path)), draft.folder)
         if kept.keys() & written.keys():
             raise ValueError("Some rows lie outside the periods that they are meant to replace.")
-        draft.publish(format="parquet", schema=rows.schema.jsonValue(), parts=kept | written)
+        self._publish(draft, rows.schema.jsonValue(), kept | written, changes)
+
+    def newer(self, rows: DataFrame, order: Sequence[str], periods: Collection[int] | None = None) -> DataFrame:
+        """Per key, the one of `rows` that is greatest in `order`, unless the stored row is at least as great."""
+        rank = F.expr(f"struct({', '.join(order)})")
+        stored = self.read(periods).select(*self.keys, rank.alias("_stored"))
+        compared = keep_latest(rows, self.keys, order).join(stored, list(self.keys), "left")
+        return compared.where(F.isnull("_stored") | (rank > F.col("_stored"))).select(*rows.columns)
 
     def upsert(self, rows: DataFrame, order: Sequence[str]) -> set[int]:
         """Keep, per key, the stored or new row that is greatest in `order`. Returns the periods of `rows`.
@@ -126,14 +146,50 @@ class KeyedStore(_Store):
         """
         with cached(rows):
             periods = self.periods_of(rows)
-            self.replace(keep_latest(self.read(periods).unionByName(rows), self.keys, order), periods)
+            self._apply(self.newer(rows, order, periods))
         return periods
 
     def merge(self, rows: DataFrame) -> None:
         """Let `rows`, which are unique in the key, replace stored rows whole and add to them.
 
-        If the table has an `action` column, it is set to 'updated' or 'inserted' on these rows.
+        If the table has an `action` column, it is set to 'updated' or 'inserted' on these rows, except on those that
+        an earlier merge already brought.
         """
         with cached(rows):
-            periods = self.periods_of(rows)
-            self.replace(merge_rows(self.read(periods), rows, self.keys), periods)
+            stored = self.read(self.periods_of(rows))
+            values = rows.select(*stored.drop(ACTION).columns)
+            if ACTION in stored.columns:
+                fresh = values.subtract(stored.where(F.col(ACTION) != "kept").drop(ACTION))
+                found = stored.select(*self.keys, F.lit("updated").alias(ACTION))
+                self._apply(fresh.join(found, list(self.keys), "left").fillna({ACTION: "inserted"}))
+            else:
+                self._apply(values.subtract(stored))
+
+    def revise(self, stored: DataFrame, rows: DataFrame) -> None:
+        """Let `rows` take the place of `stored`, which are some of the current rows. Only the difference is written."""
+        with cached(rows):
+            self._apply(rows.subtract(stored.select(*rows.columns)), stored.join(rows, list(self.keys), "left_anti"))
+
+    def _apply(self, changed: DataFrame, deleted: DataFrame | None = None) -> None:
+        earlier = current_manifest(self.spark, self.path)
+        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromJson(earlier["schema"])]
+        log = changed.select(*typed, F.lit(False).alias(CHANGE_DELETES))
+        if deleted is not None:
+            log = log.union(deleted.select(*typed, F.lit(True)))
+        with staged(log) as rows:
+            if rows.isEmpty():
+                return
+            draft = Versions(self.spark, self.path).draft(after=earlier["version"])
+            self._write(rows.withColumn(CHANGE_VERSION, F.lit(draft.number)), draft.path)
+
+        parts, changes = earlier["parts"], earlier.get("changes", {})
+        for part in sorted(self._parts_in(draft.path)):
+            if parts.setdefault(part, draft.folder) != draft.folder:
+                changes.setdefault(part, []).append(draft.folder)
+        self._publish(draft, earlier["schema"], parts, changes)
+        crowded = {_period_in(part) for part, folders in changes.items() if len(folders) >= CHANGES_PER_COMPACTION}
+        if crowded:
+            self.replace(self.read(crowded), crowded)
+
+    def _publish(self, draft: Draft, schema: dict, parts: dict[str, str], changes: dict[str, list[str]]) -> None:
+        draft.publish(format="parquet", schema=schema, keys=list(self.keys), parts=parts, changes=changes)

@@ -3,21 +3,24 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aircast.errors import MissingTableError
 from aircast.functions.missing import nans_to_nulls
-from aircast.session import tune_session
+from aircast.operators.revisions import keep_latest
 from aircast.sources import files
 from aircast.sources.inputs import small_table
 from aircast.sources.schemas import HISTORY_SNAPSHOT, as_struct
 from aircast.sources.versions import Versions
 
+# A row of a change file tells the version that wrote it, and whether it deletes its key.
+CHANGE_VERSION, CHANGE_DELETES = "_version", "_deletes"
+
 WRITE_OPTIONS = {
     "parquet": {},
     "csv": {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
-    # Nested JSON repeats every key on every element, so even the quickest compression makes it several times smaller.
-    "json": {"ignoreNullFields": False, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"},
+    "json": {"ignoreNullFields": False},
 }
 # A damaged row or a header that contradicts the schema is an error, never a row of nulls.
 READ_OPTIONS = {
@@ -52,15 +55,28 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def read_version(spark: SparkSession, path: str, manifest: dict, parts: Collection[str] | None = None) -> DataFrame:
     """The content that `manifest` describes, with the schema that it declares.
 
-    A table in parts lists the folder that holds each. Of such a table only the given `parts` are read, or else all.
+    A table in parts lists the folder that holds each, and the folders of any later changes to it. Of such a table only
+    the given `parts` are read, or else all.
     """
-    tune_session(spark)
     file_format, schema = manifest["format"], StructType.fromJson(manifest["schema"])
-    holders = manifest.get("parts", {"": manifest["folder"]})
-    folders = [f"{path}/{holder}/{part}" for part, holder in holders.items() if parts is None or part in parts]
-    if not folders:
-        return small_table(spark, [], schema)
-    return spark.read.load(folders, file_format, schema, **READ_OPTIONS[file_format])
+
+    def load(places: list[tuple[str, str]], columns: StructType = schema) -> DataFrame:
+        if not places:
+            return small_table(spark, [], columns)
+        folders = [f"{path}/{holder}/{part}" for part, holder in places]
+        return spark.read.load(folders, file_format, columns, **READ_OPTIONS[file_format])
+
+    holders, changes = manifest.get("parts", {"": manifest["folder"]}), manifest.get("changes", {})
+    wanted = [part for part in holders if parts is None or part in parts]
+    settled = load([(part, holders[part]) for part in wanted if part not in changes])
+    changed = [part for part in wanted if part in changes]
+    if not changed:
+        return settled
+    logged = StructType(list(schema)).add(CHANGE_VERSION, "integer").add(CHANGE_DELETES, "boolean")
+    log = load([(part, folder) for part in changed for folder in changes[part]], logged)
+    latest = keep_latest(log, manifest["keys"], [CHANGE_VERSION]).where(~F.col(CHANGE_DELETES))
+    untouched = load([(part, holders[part]) for part in changed]).join(log, manifest["keys"], "left_anti")
+    return settled.unionByName(untouched).unionByName(latest.drop(CHANGE_VERSION, CHANGE_DELETES))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -93,7 +109,7 @@ def read_flat_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Publish nested snapshots as gzipped JSON Lines, one file per task. JSON has no NaN, so it becomes null."""
+    """Publish nested snapshots as JSON Lines, which tasks can split. JSON has no NaN, so it becomes null."""
     write_table(nans_to_nulls(snapshots), path, "json")
 
 

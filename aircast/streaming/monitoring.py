@@ -9,7 +9,7 @@ from aircast.functions.time import HOUR, round_down
 from aircast.operators.fetches import triage_responses
 from aircast.operators.spells import spell_pieces, stitch_spells
 from aircast.sources.inputs import stream_input
-from aircast.sources.scratch import output_folder
+from aircast.sources.scratch import output_folder, staged
 from aircast.sources.stores import PERIOD_SECONDS, AppendStore, KeyedStore, period_of
 from aircast.sources.tables import create_table, read_table, write_table
 from aircast.streaming.runner import run_stream
@@ -17,6 +17,7 @@ from aircast.streaming.runner import run_stream
 INCIDENT_GAP = 3 * HOUR
 HEALTH_SLIDE = HOUR // 4
 
+_INCIDENT = "station_id BIGINT, first_dt BIGINT, last_dt BIGINT, alerts BIGINT, peak_aqi INT"
 _INCIDENT_TOTALS = {"alerts": "sum", "peak_aqi": "max"}
 _ATTEMPTS = "attempt_id BIGINT, quarter BIGINT, outcome STRING, delay_seconds INT"
 _HEALTH_COUNTS = ("attempts", "ok_count", "retry_count", "failed_count", "wait_seconds")
@@ -34,20 +35,24 @@ def stream_alert_sessions(
 ) -> DataFrame:
     """Group messages with AQI above the threshold into one incident per station and spell, in `live_alerts/incidents`.
 
-    Alerts at most `max_gap` seconds apart belong together, so a late one may join two incidents. The weeks that a
-    batch touches are cut into pieces again, and only the incidents that those can reach are stitched anew.
+    Alerts at most `max_gap` seconds apart belong together, so a late one may join two incidents. For the stations and
+    weeks that a batch touches, the pieces are cut again, and the incidents that those can reach are stitched anew.
     """
     folder = f"{output_folder(spark, out_dir)}/live_alerts"
     alerts = AppendStore(spark, f"{folder}/alerts", "dt", "reading_id BIGINT, station_id BIGINT, dt BIGINT, aqi INT")
     pieces = KeyedStore(spark, f"{folder}/pieces", "first_dt", [STATION, "first_dt"])
     incidents = KeyedStore(spark, f"{folder}/incidents", "last_dt", [STATION, "last_dt"])
-    incidents.create("station_id BIGINT, first_dt BIGINT, last_dt BIGINT, alerts BIGINT, peak_aqi INT")
+    pieces.create(f"{_INCIDENT}, opens_chunk BOOLEAN, closes_chunk BOOLEAN")
+    incidents.create(_INCIDENT)
 
     def apply_batch(batch: DataFrame) -> None:
         periods = alerts.append_new(batch.distinct(), "reading_id")
         if periods:
-            pieces.replace(_incident_pieces(alerts.read(periods), max_gap), periods)
-            _restitch(pieces, incidents, (min(periods) * PERIOD_SECONDS - max_gap) // PERIOD_SECONDS, max_gap)
+            with staged(batch.select(STATION).distinct()) as stations:
+                recut = _incident_pieces(_of(stations, alerts.read(periods)), max_gap)
+                pieces.revise(_of(stations, pieces.read(periods)), recut)
+                since = (min(periods) * PERIOD_SECONDS - max_gap) // PERIOD_SECONDS
+                _restitch(stations, pieces, incidents, since, max_gap)
 
     feed = stream_input(spark, data_dir, "air_readings", files_per_batch).where(F.col(TARGET) > threshold)
     run_stream(feed.select("reading_id", *READING_KEY, TARGET), apply_batch, folder, every)
@@ -60,12 +65,16 @@ def _incident_pieces(alerts: DataFrame, max_gap: int) -> DataFrame:
     return spell_pieces(seconds, F.lit(True), max_gap, _INCIDENT_TOTALS, PERIOD_SECONDS)
 
 
-def _restitch(pieces: KeyedStore, incidents: KeyedStore, since: int, max_gap: int) -> None:
-    """Rebuild the incidents that end in the period `since` or later, from their first pieces on."""
-    reopened = {period for period in incidents.periods() if period >= since}
-    start = incidents.read(reopened).agg(F.least(F.min(period_of("first_dt")), F.lit(since))).first()[0]
-    recent = pieces.read({period for period in pieces.periods() if period >= start})
-    incidents.replace(stitch_spells(recent, max_gap, _INCIDENT_TOTALS).where(period_of("last_dt") >= since), reopened)
+def _of(stations: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(stations, STATION, "left_semi")
+
+
+def _restitch(stations: DataFrame, pieces: KeyedStore, incidents: KeyedStore, since: int, max_gap: int) -> None:
+    """Rebuild the stations' incidents that end in the period `since` or later, from their first pieces on."""
+    reopened = _of(stations, incidents.read({period for period in incidents.periods() if period >= since}))
+    start = reopened.agg(F.least(F.min(period_of("first_dt")), F.lit(since))).first()[0]
+    recent = _of(stations, pieces.read({period for period in pieces.periods() if period >= start}))
+    incidents.revise(reopened, stitch_spells(recent, max_gap, _INCIDENT_TOTALS).where(period_of("last_dt") >= since))
 
 
 @job

@@ -12,6 +12,7 @@ from aircast.operators.align import join_daily_weather
 from aircast.operators.revisions import READING_ORDER, REPORT_KEY, REPORT_ORDER, keep_latest, union_rows
 from aircast.operators.snapshots import FORECAST_HOUR_ORDER, explode_hourly_forecast
 from aircast.operators.trends import TREND_DAYS
+from aircast.session import cached
 from aircast.sources.inputs import small_table, stream_input
 from aircast.sources.scratch import output_folder, staged
 from aircast.sources.stores import KeyedStore, period_of
@@ -103,8 +104,11 @@ def stream_air_weather_join(
             arrived = rows.where(F.isnotnull("reading_id")).select(*air.columns)
             periods = observations.periods_of(arrived.withColumnRenamed("dt", "timestamp"))
             periods |= reports.upsert(rows.where(F.isnotnull("report_id")).select(*weather.columns), REPORT_ORDER)
-            stored = observations.read(periods).withColumnRenamed("timestamp", "dt").select(*air.columns)
-            observations.replace(joined(stored.unionByName(arrived), periods), periods)
+            days = rows.select(STATION, F.coalesce("weather_date", utc_date("dt")).alias("date")).distinct()
+            dated = observations.read(periods).withColumn("date", utc_date("timestamp"))
+            with cached(dated.join(days, days.columns, "left_semi").drop("date")) as stored:
+                known = stored.withColumnRenamed("timestamp", "dt").select(*air.columns)
+                observations.revise(stored, joined(known.unionByName(arrived), periods))
 
     reports.create(weather.schema)
     observations.create(joined(small_table(spark, [], air.schema), set()).schema)

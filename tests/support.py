@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from aircast.sources.schemas import INPUT_TABLES, as_struct
+from aircast.sources.tables import current_manifest
 from aircast.specifications import specification
 
 KEY = ["station_id", "timestamp"]
@@ -84,6 +85,11 @@ def tuples(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.orderBy(*df.columns).collect()]
 
 
+def last_written(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that the current version of a store added to its files."""
+    return spark.read.parquet(f"{path}/{current_manifest(spark, path)['folder']}")
+
+
 def prepare(rows: pd.DataFrame, known: pd.DataFrame) -> np.ndarray:
     """The model inputs of feature `rows`, with the means and codes of the rows in `known`."""
     columns = []

@@ -2,15 +2,17 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
 from aircast.catalog import all_jobs
 from aircast.functions.time import HOUR, WEEK
+from aircast.session import run_together
 from aircast.sources.versions import Versions
 from aircast.streaming import monitoring, readings, runner, snapshots
 from tests import awkward_data
-from tests.support import assert_matches_specification, land, tuples, write_inputs
+from tests.support import assert_matches_specification, land, last_written, tuples, write_inputs
 
 STREAMS = {
     "hourly_ingest_stream": ["hourly_snapshots"],
@@ -68,6 +70,21 @@ def test_a_late_alert_joins_two_incidents_across_weeks(spark, tmp_path):
     assert incidents_after([border]) == [(0, border + step, 170)]
 
 
+def test_a_late_alert_leaves_other_stations_alone_and_a_repeat_writes_nothing(spark, tmp_path):
+    def alert(station: int, dt: int) -> dict:
+        return {"reading_id": dt + station, "station_id": station, "dt": dt, "aqi": 4}
+
+    earlier = [alert(station, dt) for station in (1, 2) for dt in (0, WEEK, 2 * WEEK)]
+    data_dir, out = write_inputs(tmp_path / "in"), str(tmp_path / "out")
+    for delivery in (earlier, [alert(1, HOUR)], [alert(2, 0)]):
+        land(data_dir, "air_readings", [row | {"received_at": awkward_data.instant(0)} for row in delivery])
+        jobs = (monitoring.stream_alert_sessions, readings.stream_air_weather_join)
+        run_together(spark, [partial(job, spark, data_dir, out) for job in jobs])
+    # An incident is stored under its end, so extending one deletes a row and adds another.
+    for table, rows in {"live_alerts/pieces": 1, "live_alerts/incidents": 2, "live_join/observations": 1}.items():
+        assert tuples(last_written(spark, f"{out}/{table}").select("station_id", "period")) == [(1, 0)] * rows
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     data_dir, out = write_inputs(tmp_path / "in"), str(tmp_path / "out")
     versions = Versions(spark, f"{out}/live_forecast/hours")
@@ -81,9 +98,9 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(readings.stream_latest_forecast, spark, data_dir, out, every="1 second")
         try:
-            wait_for(2)
+            wait_for(1)
             land(data_dir, "weather_forecasts", awkward_data.tables(seed=3)["weather_forecasts"])
-            wait_for(3)
+            wait_for(2)
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
