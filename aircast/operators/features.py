@@ -1,6 +1,7 @@
 """The feature recipe: from 19 observation columns to the 56 of the feature table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aircast.columns import CALENDAR, CORE_POLLUTANTS, DERIVED_COLUMNS, FEATURE_COLUMNS, REQUEST_KEY, TARGET
 from aircast.functions import indicators
@@ -47,10 +48,10 @@ def history_features(
 
 
 def request_features(
-    slots: DataFrame, window: int = FORECAST_WINDOW, alert_threshold: float = ALERT_THRESHOLD
+    slots: DataFrame, window: int = FORECAST_WINDOW, alert_threshold: float = ALERT_THRESHOLD, order: str = "horizon"
 ) -> DataFrame:
-    """The same features within each forecast request, whose series is its three daily slots."""
-    windowed = over_short_series(slots.drop(*CALENDAR), _all_windows(window), REQUEST_KEY, "horizon")
+    """The same features within each forecast request, whose series is by default its three daily slots."""
+    windowed = over_short_series(slots.drop(*CALENDAR), _all_windows(window), REQUEST_KEY, order)
     return _finish(windowed, alert_threshold)
 
 
@@ -84,4 +85,8 @@ def _finish(windowed: DataFrame, alert_threshold: float) -> DataFrame:
             **indicators.squares(["temperature", "humidity"]),
         }
     )
-    return features.select(*identifiers, *FEATURE_COLUMNS)
+    # Spark takes exponential time to plan a filter that it has pushed below dozens of computed columns, as it would
+    # push `dropna`. A one-row generator stops those filters, and lets filters on the station pass.
+    derived = F.inline_outer(F.array(F.struct(*CALENDAR, *DERIVED_COLUMNS)))
+    plain = [name for name in features.columns if name not in (*CALENDAR, *DERIVED_COLUMNS)]
+    return features.select(*plain, derived).select(*identifiers, *FEATURE_COLUMNS)

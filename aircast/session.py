@@ -19,15 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
-
-TABLE_SETTINGS = {
     # Spark fuses a stage of up to 100 columns into one Java method. For the 56-column tables that method is too long
     # for the JVM to compile, and runs several times slower. With these limits such stages use small methods instead.
     "spark.sql.codegen.maxFields": "40",
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Deriving further filters from one that names dozens of computed columns, as `dropna` does, takes exponential time.
-    "spark.sql.constraintPropagation.enabled": "false",
     # A megabyte of compressed snapshots holds dozens of megabytes of JSON, which is work enough for a task.
     "spark.sql.files.openCostInBytes": "512k",
 }
@@ -39,13 +34,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_session(spark: SparkSession) -> None:
-    """Apply `TABLE_SETTINGS` to a session, however it was built. A value that its owner chose is kept."""
-    for name, value in TABLE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached for the length of a block. A cache that the caller already holds is left in place."""

@@ -8,7 +8,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aircast.errors import MissingTableError
-from aircast.session import tune_session
 from aircast.sources import files
 from aircast.sources.schemas import INPUT_TABLES, as_struct
 
@@ -26,14 +25,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_input_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet data at `path` with the declared schema of the input table `name`."""
     _require(spark, path, name)
-    tune_session(spark)
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow one input table as a stream, taking each file once."""
     _require(spark, input_path(data_dir, name), name)
-    tune_session(spark)
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
