@@ -82,10 +82,17 @@ def append_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None
 
 @job
 def append_features(spark: SparkSession, rows_path: str, store_path: str) -> DataFrame:
-    """Append stored hourly rows to the feature store, creating it if needed. Repeats stay. Returns the whole store."""
+    """Append stored hourly rows to the feature store, creating it if needed. Returns the whole store.
+
+    Repeated values stay, but a row with a `snapshot_id` is taken only once, however often the job runs.
+    """
     store = _feature_store(spark, store_path)
-    store.append(read_flat_table(spark, rows_path).withColumn("store_date", utc_date("timestamp")))
-    return store.read()
+    rows = read_flat_table(spark, rows_path).withColumn("store_date", utc_date("timestamp"))
+    if "snapshot_id" in rows.columns:
+        store.append_new(rows, "snapshot_id")
+    else:
+        store.append(rows.withColumn("snapshot_id", F.lit(None).cast("bigint")))
+    return store.read().drop("snapshot_id")
 
 
 @job
@@ -114,4 +121,4 @@ def _screen_snapshots(spark: SparkSession, data_dir: str, out: str, strict: bool
 
 
 def _feature_store(spark: SparkSession, path: str) -> AppendStore:
-    return AppendStore(spark, path, "timestamp", f"{HOURLY_ROW}, store_date DATE")
+    return AppendStore(spark, path, "timestamp", f"{HOURLY_ROW}, store_date DATE, snapshot_id BIGINT")

@@ -5,21 +5,29 @@ from pyspark.sql import functions as F
 
 from aircast.catalog import job
 from aircast.columns import STATION
+from aircast.errors import MissingTableError
+from aircast.functions.strict_json import is_one_json_value
 from aircast.sources import files
 from aircast.sources.inputs import input_path, read_input, small_table
 from aircast.sources.schemas import PAYLOADS
 from aircast.sources.stores import PERIOD
-from aircast.sources.tables import current_manifest, read_snapshots
+from aircast.sources.tables import current_manifest
 from aircast.sources.versions import Versions
 
 
 @job
 def import_history_files(spark: SparkSession, files_dir: str, data_dir: str) -> DataFrame:
-    """Create the `history_snapshots` input table from saved JSON arrays of {aqi, weather} snapshots.
+    """Create the `history_snapshots` input table from saved JSON files of {aqi, weather} snapshots.
 
-    Each station's file lies in `<files_dir>/station_id=<id>/`. A later snapshot in a file supersedes an earlier one.
+    Each station's file lies in `<files_dir>/station_id=<id>/`. It holds snapshots or arrays of them, each starting on
+    a new line; anything else fails the job. A later snapshot in a file supersedes an earlier one.
     """
-    snapshots = read_snapshots(spark, files_dir, f"{PAYLOADS}, {STATION} BIGINT", indented=True)
+    between_documents = r"(?<=[}\]])[ \t\r]*\n\s*(?=[{\[])"
+    documents = _station_files(spark, files_dir).withColumn("value", F.explode(F.split("value", between_documents)))
+    complaint = F.format_string("The history of station %d is not well-formed JSON.", STATION)
+    checked = F.when(is_one_json_value(F.col("value")), F.col("value")).otherwise(F.raise_error(complaint))
+    parsed = F.from_json(checked, f"ARRAY<STRUCT<{PAYLOADS}>>", {"mode": "FAILFAST"})
+    snapshots = documents.select(STATION, F.inline(parsed))
     rows = snapshots.select(F.monotonically_increasing_id().alias("snapshot_id"), STATION, "aqi", "weather")
     return _create_input(rows, data_dir, "history_snapshots")
 
@@ -31,7 +39,7 @@ def import_store_files(spark: SparkSession, files_dir: str, data_dir: str) -> Da
     Each station's file lies in `<files_dir>/station_id=<id>/`. It is read in one piece to keep its lines in order,
     which suits a file that grows by one line an hour.
     """
-    stores = spark.read.schema(f"value STRING, {STATION} BIGINT").text(files_dir, wholetext=True)
+    stores = _station_files(spark, files_dir)
     lines = stores.select(STATION, F.explode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("line"))
     return _create_input(lines.select(F.monotonically_increasing_id().alias("line_id"), "*"), data_dir, "store_lines")
 
@@ -46,6 +54,7 @@ def superseded_folders(spark: SparkSession, table_path: str) -> DataFrame:
     unused = []
     for folder in Versions(spark, table_path).folders_before(manifest["version"]):
         shared = {part for part, holder in manifest.get("parts", {}).items() if holder == folder}
+        shared |= {part for part, holders in manifest.get("changes", {}).items() if folder in holders}
         if shared:
             parts = files.list_names(spark, f"{table_path}/{folder}")
             unused += [f"{folder}/{part}" for part in parts if part.startswith(PERIOD) and part not in shared]
@@ -54,6 +63,12 @@ def superseded_folders(spark: SparkSession, table_path: str) -> DataFrame:
     return small_table(spark, [(f"{table_path}/{folder}",) for folder in unused], "path STRING")
 
 
+def _station_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    if not files.exists(spark, files_dir):
+        raise MissingTableError(f"There are no files at {files_dir}.")
+    return spark.read.schema(f"value STRING, {STATION} BIGINT").text(files_dir, wholetext=True)
+
+
 def _create_input(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     rows.write.parquet(input_path(data_dir, name))
     return read_input(rows.sparkSession, data_dir, name)

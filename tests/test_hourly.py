@@ -7,13 +7,14 @@ import pytest
 
 from aircast.errors import InvalidDataError, MissingTableError
 from aircast.operators.hourly import flatten_current, parse_store_lines
+from aircast.operators.locations import resolve_locations
 from aircast.plans import hourly, stations
 from aircast.sources.inputs import read_input, small_table
 from aircast.sources.schemas import INPUT_TABLES
 from aircast.sources.tables import read_table, table_exists
 from aircast.streaming.snapshots import ingest_stream
 from tests.awkward_data import BORDER, instant
-from tests.support import specified, tuples, write_inputs
+from tests.support import land, specified, tuples, write_inputs
 
 READING = '{"main": {"aqi": 4}, "components": {"co": 900, "no2": 3e1, "o3": 45.5, "pm2_5": 60, "pm10": -1}}'
 SKY = '{"day": {"avgtemp_c": 20.1, "avghumidity": 50, "maxwind_kph": 12.5, "totalprecip_mm": 0}}'
@@ -26,6 +27,11 @@ BODIES = {
         f"\n {json.dumps(json.loads(BODY), indent=3, sort_keys=True)}\r\n",
         BODY.replace(READING, READING + ', 5, "text", {"main": []}'),
         BODY.replace(SKY, SKY + ', [], {"day": "none"}'),
+        BODY.replace(READING, f"{READING}, 5").replace('{"timestamp"', '{"note": 1, "note": "\\"}", "timestamp"'),
+        *(
+            BODY.replace(READING, READING + later).replace('{"timestamp"', '{"timestamp": 1, "timestamp"')
+            for later in ("", ', {"main": 1, "main": 2}')
+        ),
         BODY.replace('{"timestamp"', '{"rejected": "x", "closed": 1, "note": "' + "x" * 200_000 + '", "timestamp"'),
     ],
     "empty": [None, "", " \t\r\n"],
@@ -34,6 +40,10 @@ BODIES = {
         BODY + "}",
         BODY + "]}",
         BODY + " x",
+        BODY + '],"x":[1',
+        BODY + '],"closed":true} junk',
+        BODY + ',"x":1',
+        '1,"document":' + BODY,
         BODY + BODY,
         f"{BODY},{BODY}",
         f"[{BODY}]",
@@ -59,6 +69,7 @@ BODIES = {
     ],
     "incomplete_weather": [
         BODY.replace(SKY, ""),
+        BODY.replace(SKY, json.dumps(SKY)),
         BODY.replace('"forecast"', '"error"'),
         BODY.replace("12.5", '"calm"'),
     ],
@@ -148,3 +159,21 @@ def test_fetched_snapshots_land_and_flow_into_the_store(spark, awkward, tmp_path
     assert tuples(store.drop("snapshot_id", "store_date")) == sorted(row for row in rows if None not in row)
     quarantine = spark.read.parquet(f"{out}/landing_ingest/quarantine")
     assert (77, "malformed") in tuples(quarantine.select("station_id", "reason"))
+
+
+def test_a_geocoding_answer_must_be_exactly_one_array(spark):
+    found = '[{"lat":1,"lon":2}]'
+    bodies = {found + '],"x":[1': "malformed", found + ",[]": "malformed", found[:-2] + ',"a":1,"a":2},5]': "resolved"}
+    places = small_table(spark, [(number, "city", None) for number in range(len(bodies))], INPUT_TABLES["stations"])
+    answers = [(number, number, instant(0), 200, body) for number, body in enumerate(bodies)]
+    locations = resolve_locations(places, small_table(spark, answers, INPUT_TABLES["geocode_responses"]))
+    assert [row.outcome for row in locations.orderBy("station_id").collect()] == list(bodies.values())
+
+
+def test_appending_again_takes_only_new_snapshots_and_keeps_equal_bodies(spark, tmp_path):
+    snapshot = {"snapshot_id": 1, "station_id": 1, "landed_at": instant(0), "body": BODY}
+    line = {"line_id": 1, "station_id": 1, "line": ",".join(map(str, VALUES))}
+    data_dir = write_inputs(tmp_path / "in", hourly_snapshots=[snapshot], store_lines=[line])
+    assert [hourly.append_feature_store(spark, data_dir, f"{tmp_path}/out").count() for _ in range(2)] == [2, 2]
+    land(data_dir, "hourly_snapshots", [snapshot, snapshot | {"snapshot_id": 2}])
+    assert hourly.append_feature_store(spark, data_dir, f"{tmp_path}/out").count() == 3

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from aircast.functions.time import WEEK
 from aircast.plans import maintenance
 from aircast.plans.history import read_observations
@@ -27,6 +29,16 @@ def test_a_later_snapshot_in_a_saved_history_supersedes(spark, tmp_path):
     assert tuples(observations) == [(1, 0, 3), (1, 3600, 2), (2, 0, 5)]
 
 
+def test_a_history_in_lines_is_read_whole_and_a_damaged_one_fails(spark, tmp_path):
+    lines = [json.dumps({"aqi": {"list": [{"dt": dt}]}}) for dt in range(5)]
+    save(tmp_path / "lines", 1, "history.json", "\r\n".join([*lines, f"[{lines[0]},\n{lines[1]}]", ""]))
+    imported = maintenance.import_history_files(spark, f"{tmp_path}/lines", f"{tmp_path}/whole")
+    assert [row.aqi.list[0].dt for row in imported.orderBy("snapshot_id").collect()] == [0, 1, 2, 3, 4, 0, 1]
+    save(tmp_path / "run_together", 2, "history.json", " ".join(lines))
+    with pytest.raises(Exception, match="station 2 is not well-formed"):
+        maintenance.import_history_files(spark, f"{tmp_path}/run_together", f"{tmp_path}/refused")
+
+
 def test_store_files_keep_their_lines_and_their_order(spark, tmp_path):
     save(tmp_path / "saved", 7, "store.csv", "timestamp,aqi\n2,4\r\n\n1,cut\n")
     lines = maintenance.import_store_files(spark, f"{tmp_path}/saved", str(tmp_path))
@@ -37,6 +49,8 @@ def test_only_folders_that_the_current_version_does_not_use_are_superseded(spark
     store, versions = KeyedStore(spark, str(tmp_path), "time", ["time"]), Versions(spark, str(tmp_path))
     store.replace(small_table(spark, [(0, 0), (WEEK, 0)], "time BIGINT, revision INT"))
     for revision in (1, 2):
+        store.replace(small_table(spark, [(WEEK, revision)], "time BIGINT, revision INT"), {1})
+    for revision in (3, 4):
         store.upsert(small_table(spark, [(WEEK, revision)], "time BIGINT, revision INT"), ["revision"])
     spark.range(1).write.parquet(versions.draft().path)
     assert tuples(maintenance.superseded_folders(spark, store.path)) == [
