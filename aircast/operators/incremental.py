@@ -1,12 +1,20 @@
 """Lag and rolling features for a few rows at a time: after late readings, at a series' end, or for a forecast."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircast.columns import READING_KEY, REQUEST_KEY, STATION
 from aircast.functions.missing import nans_to_nulls
+from aircast.functions.time import DAY, round_down
 from aircast.operators.align import readings_before
-from aircast.operators.features import AIR_WINDOW_COLUMNS, AIR_WINDOW_INPUTS, HISTORY_WINDOW, air_windows
+from aircast.operators.features import (
+    AIR_WINDOW_COLUMNS,
+    AIR_WINDOW_INPUTS,
+    HISTORY_WINDOW,
+    air_windows,
+    request_features,
+)
+from aircast.operators.quality import LATE_AFTER
 from aircast.operators.revisions import READING_ORDER, keep_latest, union_rows
 from aircast.operators.windows import WindowColumn, over_series, over_short_series, top_rows
 
@@ -16,18 +24,30 @@ def window_inputs(air_readings: DataFrame) -> DataFrame:
     return nans_to_nulls(air_readings.select(*READING_KEY, *READING_ORDER, *AIR_WINDOW_INPUTS))
 
 
-def air_features(known: DataFrame, arrived: DataFrame | None = None, window: int = HISTORY_WINDOW) -> DataFrame:
-    """The features of the current readings among `known` and `arrived`, both results of `window_inputs`.
+def is_late(late_after: int = LATE_AFTER) -> Column:
+    """Whether a reading was received more than `late_after` seconds after it was measured."""
+    return F.col("received_at") > F.timestamp_seconds(F.col("dt") + late_after)
 
-    `refreshed` tells whether a row's window holds a reading from `arrived`.
+
+def air_features(
+    known: DataFrame, arrived: DataFrame | None = None, late_after: int = LATE_AFTER, window: int = HISTORY_WINDOW
+) -> DataFrame:
+    """The features of the current readings among `known`, a result of `window_inputs`.
+
+    With `arrived` readings, only the rows whose window holds one of those are returned. `refreshed` tells whether a
+    row's window holds a late reading.
     """
-    readings = known.withColumn("arrived", F.lit(False))
+    readings = known.withColumn("arrived", F.lit(arrived is None))
     if arrived is not None:
         readings = readings.unionByName(arrived.withColumn("arrived", F.lit(True)))
     reach = max(window - 1, 1)
-    refreshed = WindowColumn("refreshed", f"max(arrived) OVER ({{series}} ROWS {reach} PRECEDING)", reach)
-    current = keep_latest(readings, READING_KEY, [*READING_ORDER, "arrived"])
-    return over_series(current, [*air_windows(window), refreshed], order="dt").drop("arrived")
+    flags = [
+        WindowColumn(name, f"max({flag}) OVER ({{series}} ROWS {reach} PRECEDING)", reach)
+        for name, flag in (("refreshed", "late"), ("affected", "arrived"))
+    ]
+    current = keep_latest(readings, READING_KEY, [*READING_ORDER, "arrived"]).withColumn("late", is_late(late_after))
+    windowed = over_series(current, [*air_windows(window), *flags], order="dt")
+    return windowed.where("affected").drop("arrived", "late", "affected")
 
 
 def periods_in_reach(stored: DataFrame, arrived: DataFrame, window: int = HISTORY_WINDOW) -> DataFrame:
@@ -71,3 +91,16 @@ def warm_start_features(first_slots: DataFrame, readings: DataFrame, window: int
     past_readings = WindowColumn("past_readings", "row_number() OVER ({series}) - 1")
     windowed = over_short_series(series, [past_readings, *air_windows(window)], REQUEST_KEY, "dt")
     return windowed.where("dt = issued").select(*REQUEST_KEY, "past_readings", *AIR_WINDOW_COLUMNS)
+
+
+def hourly_request_features(hours: DataFrame, observed: DataFrame, window: int = HISTORY_WINDOW) -> DataFrame:
+    """All features of each request's forecast hours, as if they followed what was `observed` before its first day.
+
+    `past_rows` counts the observations that precede a request's hours.
+    """
+    requests = hours.select(*REQUEST_KEY, round_down("issued", DAY).alias("midnight")).distinct()
+    before = readings_before(requests, "midnight", observed.withColumnRenamed("timestamp", "dt"), window - 1)
+    past = requests.join(before, [STATION, "midnight"]).drop("midnight").withColumnRenamed("dt", "timestamp")
+    past_rows = F.count_if(F.isnull("hour_index")).over(Window.partitionBy(*REQUEST_KEY)).cast("int")
+    series = union_rows(hours, past).withColumn("past_rows", past_rows)
+    return request_features(series, window, order="timestamp").where(F.isnotnull("hour_index"))

@@ -13,6 +13,7 @@ from aircast.operators import incremental, prepare
 from aircast.operators.features import AIR_WINDOW_COLUMNS, HISTORY_WINDOW, history_features
 from aircast.operators.prepare import TEST_SHARE, Preparation
 from aircast.operators.quality import LATE_AFTER
+from aircast.operators.revisions import READING_ORDER
 from aircast.plans.feeds import join_daily_weather
 from aircast.plans.history import read_observations
 from aircast.sources.inputs import read_input
@@ -119,23 +120,22 @@ def refresh_features_incrementally(
 ) -> DataFrame:
     """Repair stored lag and rolling features after late or revised readings, without rebuilding them all.
 
-    Writes `air_features`, first filling it from the readings that came on time if it is absent. `refreshed` marks
-    the rows that a late reading changed.
+    Writes `air_features`, first filling it from the readings that came on time if it is absent. Every run then applies
+    the readings that the table lacks, late or not. `refreshed` marks the rows whose window holds a late reading.
     """
     readings = incremental.window_inputs(read_input(spark, data_dir, "air_readings"))
-    late = F.col("received_at") > F.timestamp_seconds(F.col("dt") + late_after)
     store = KeyedStore(spark, f"{output_folder(spark, out_dir)}/air_features", "dt", READING_KEY)
     if not store.periods():
-        store.replace(incremental.air_features(readings.where(~late)))
-    apply_late_readings(store, readings.where(late))
+        store.replace(incremental.air_features(readings.where(~incremental.is_late(late_after)), None, late_after))
+    apply_readings(store, readings, late_after)
     return store.read().select(*READING_KEY, *AIR_WINDOW_COLUMNS, "refreshed")
 
 
-def apply_late_readings(store: KeyedStore, readings: DataFrame) -> None:
-    """Recompute the stored rows whose windows hold one of `readings`, reading only the weeks around them."""
-    with staged(readings) as arrived:
+def apply_readings(store: KeyedStore, readings: DataFrame, late_after: int = LATE_AFTER) -> None:
+    """Recompute the rows whose windows hold a reading that is new to the store, from the weeks around them."""
+    with staged(store.newer(readings, READING_ORDER)) as arrived:
         place = (STATION, period_of("dt").alias(PERIOD))
         with staged(incremental.periods_in_reach(store.read().select(*place), arrived.select(*place))) as near:
             periods = set(near.agg(F.collect_set(PERIOD)).first()[0])
             context = store.read(periods).withColumn(PERIOD, period_of("dt")).join(near, [STATION, PERIOD], "left_semi")
-            store.merge(incremental.air_features(context.select(*arrived.columns), arrived).where("refreshed"))
+            store.merge(incremental.air_features(context.select(*arrived.columns), arrived, late_after))
