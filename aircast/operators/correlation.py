@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aircast.columns import STATION
+from aircast.operators.summaries import MERGE_LANES
 from aircast.operators.windows import top_rows
 from aircast.sources.inputs import small_table
 
@@ -20,19 +21,14 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`pair_count` and `correlation` for every ordered pair of the numeric `columns`, in one pass.
 
     Each task reduces its rows to one set of centred moments per pair with a few matrix products. Only those are
-    shuffled and pooled, so the rows are never multiplied by the number of pairs.
+    shuffled and pooled, in two levels, so the rows are never multiplied by the number of pairs.
     """
     moments = df.selectExpr(*(f"double(`{name}`)" for name in columns)).mapInArrow(_pair_moments, _MOMENTS)
-    pair = "OVER (PARTITION BY a, b)"
-    pooled = (
-        moments.selectExpr("*", *(f"mean_{s} - sum(n * mean_{s}) {pair} / sum(n) {pair} AS off_{s}" for s in "ab"))
-        .groupBy("a", "b")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(product + n * off_a * off_b) AS product"),
-            *(F.expr(f"sqrt(sum(squares_{s} + n * off_{s} * off_{s})) AS spread_{s}") for s in "ab"),
-            F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS varies"),
-        )
+    lanes = _pool(moments.withColumn("lane", F.spark_partition_id() % MERGE_LANES), "a", "b", "lane")
+    pooled = _pool(lanes, "a", "b").selectExpr(
+        "*",
+        *(f"sqrt(squares_{s}) AS spread_{s}" for s in "ab"),
+        "low_a < high_a AND low_b < high_b AS varies",
     )
     cells = small_table(
         df.sparkSession,
@@ -45,6 +41,21 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _pool(moments: DataFrame, *keys: str) -> DataFrame:
+    """Merge the moments of each key, after moving them to its common means."""
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    offsets = (f"mean_{s} - sum(n * mean_{s}) {group} / sum(n) {group} AS off_{s}" for s in "ab")
+    sides = (
+        "sum(n * mean_{s}) / sum(n) AS mean_{s}",
+        "sum(squares_{s} + n * off_{s} * off_{s}) AS squares_{s}",
+        "min(low_{s}) AS low_{s}",
+        "max(high_{s}) AS high_{s}",
+    )
+    totals = ["sum(n) AS n", "sum(product + n * off_a * off_b) AS product"]
+    totals += [total.format(s=s) for total in sides for s in "ab"]
+    return moments.selectExpr("*", *offsets).groupBy(*keys).agg(*map(F.expr, totals))
+
+
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In each matrix, cell (a, b) describes column a on the rows where column b is present too."""
     totals, low, high, centre = 0.0, np.nan, np.nan, np.nan

@@ -17,6 +17,9 @@ from aircast.sources.inputs import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# The partial results for one column are merged in this many tasks before they meet.
+MERGE_LANES = 64
+
 # Each pass of the exact search cuts a range into this many cells, until it holds few enough values to sort.
 SEARCH_CELLS = 4_096
 SORTABLE_VALUES = 100_000
@@ -57,11 +60,17 @@ def summarize(df: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     return dict.fromkeys(columns, Summary()) | {columns[row[0]]: Summary(*row[1:]) for row in rows}
 
 
-def profile_columns(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str, int, int]]:
-    """Each column's name, its kind ('numeric' or 'text'), the table's rows and the column's present values."""
-    rows, *present = df.selectExpr("count(*)", *(f"count(`{name}`)" for name in columns)).first()
+def profile_columns(df: DataFrame, columns: Sequence[str]) -> tuple[list[tuple], dict[str, Summary]]:
+    """Each column's name, kind ('numeric' or 'text'), rows and present values, and the numeric columns' summaries.
+
+    One pass gives both, as a text is counted as a zero and the rows as a column of zeros.
+    """
     numeric = select_by_type(df, columns)
-    return [(name, "numeric" if name in numeric else "text", rows, n) for name, n in zip(columns, present)]
+    stand_ins = {name: F.expr(f"if(`{name}` IS NULL, NULL, 0)") for name in columns if name not in numeric}
+    found = summarize(df.withColumns(stand_ins | {"_rows": F.lit(0)}), [*columns, "_rows"])
+    kinds = {name: "numeric" if name in numeric else "text" for name in columns}
+    profiles = [(name, kind, found["_rows"].non_null, found[name].non_null) for name, kind in kinds.items()]
+    return profiles, {name: found[name] for name in numeric}
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,10 +78,10 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     `df` is read several times and should be a stored table.
     """
-    summaries = summarize(df, select_by_type(df, columns))
+    profiles, summaries = profile_columns(df, columns)
     quartiles = exact_quantiles(df, summaries, QUARTILES)
     rows = []
-    for name, *profile in profile_columns(df, columns):
+    for name, *profile in profiles:
         summary = summaries.get(name, Summary())
         middle = quartiles.get(name, [None] * len(QUARTILES))
         rows.append((name, *profile, summary.mean, summary.std, summary.min, *middle, summary.max))
@@ -83,15 +92,18 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_approx(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Exact counts and extremes of numeric columns, with quartiles from mergeable sketches, in a single pass."""
-    sketched = (
-        column_values(df, columns)
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("non_null"),
-            F.min("value").alias("min"),
-            approx_quantiles("value", QUARTILES, rank_error).alias("q"),
-            F.max("value").alias("max"),
-        )
+    values = column_values(df, columns).withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+    lanes = values.groupBy("position", "lane").agg(
+        F.count("*").alias("non_null"),
+        F.min("value").alias("min"),
+        _sketch("value", rank_error).alias("sketch"),
+        F.max("value").alias("max"),
+    )
+    sketched = lanes.groupBy("position").agg(
+        F.sum("non_null").alias("non_null"),
+        F.min("min").alias("min"),
+        F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(list(QUARTILES))).alias("q"),
+        F.max("max").alias("max"),
     )
     names = small_table(df.sparkSession, enumerate(columns), "position INT, column_name STRING")
     return names.join(sketched, "position", "left").selectExpr(
@@ -100,12 +112,13 @@ def describe_approx(df: DataFrame, columns: Sequence[str], rank_error: float = 0
 
 
 def approx_quantiles(column: str, shares: Sequence[float], rank_error: float) -> Column:
-    """An aggregate for the quantiles `shares` of a double column, for groups that have a value.
+    """An aggregate for the quantiles `shares` of a double column, for groups that have a value."""
+    return F.kll_sketch_get_quantile_double(_sketch(column, rank_error), F.lit(list(shares)))
 
-    The KLL sketch (Karnin, Lang and Liberty, 2016) is sized so that `rank_error` is seven standard errors.
-    """
-    sketch = F.kll_sketch_agg_double(column, math.ceil(8 / rank_error))
-    return F.kll_sketch_get_quantile_double(sketch, F.lit(list(shares)))
+
+def _sketch(column: str, rank_error: float) -> Column:
+    """A KLL sketch (Karnin, Lang and Liberty, 2016), sized so that `rank_error` is seven standard errors."""
+    return F.kll_sketch_agg_double(column, math.ceil(8 / rank_error))
 
 
 def exact_quantiles(
@@ -161,9 +174,10 @@ class _Range(NamedTuple):
 def _narrow(df: DataFrame, columns: Sequence[str], ranges: list[_Range], cells: int, sortable: int) -> list[_Range]:
     if not ranges:
         return []
+    still_open = sorted({r.position for r in ranges})
     bounds = small_table(
         df.sparkSession,
-        [(number, r.position, r.low, r.high, r.size <= sortable) for number, r in enumerate(ranges)],
+        [(number, still_open.index(r.position), r.low, r.high, r.size <= sortable) for number, r in enumerate(ranges)],
         "number INT, position INT, low DOUBLE, high DOUBLE, sortable BOOLEAN",
     )
     wanted = small_table(
@@ -173,7 +187,7 @@ def _narrow(df: DataFrame, columns: Sequence[str], ranges: list[_Range], cells:
     )
     cell = f"if(sortable, value, floor((value - low) / (high - low) * {cells}))"
     counted = (
-        column_values(df, columns)
+        column_values(df, [columns[position] for position in still_open])
         .join(F.broadcast(bounds), "position")
         .where("value BETWEEN low AND high")
         .groupBy("number", F.expr(cell))

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from aircast.functions.time import DAY
-from aircast.operators import hourly, rolling, windows
+from aircast.operators import hourly, rolling, summaries, windows
 from aircast.operators.clock_windows import rolling_clock_statistics
 from aircast.operators.features import history_features
 from aircast.operators.revisions import current_readings
-from aircast.plans import exploration
+from aircast.plans import exploration, feeds
 from aircast.plans.history import read_observations
 from aircast.sources.inputs import read_input
+from aircast.sources.scratch import materialize
 from tests.support import physical_plan, specified
 
 
@@ -42,6 +43,31 @@ def test_a_filter_on_every_feature_can_be_planned(spark, tiny):
     assert complete.count() == len(specified(tiny, "feature_table").dropna())
 
 
+def test_jobs_leave_the_sessions_settings_and_its_filter_pushdown_alone(spark, tiny):
+    session = spark.newSession()
+    for name in ("codegen.maxFields", "codegen.hugeMethodLimit", "files.openCostInBytes"):
+        session.conf.unset(f"spark.sql.{name}")
+    before = session.conf.getAll
+    assert feeds.join_daily_weather(session, tiny).count() > 0 and session.conf.getAll == before
+    air, weather = (read_input(session, tiny, name).select("station_id") for name in ("air_readings", "daily_weather"))
+    plan = air.where("station_id = 3").join(weather, "station_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EqualTo(station_id,3)") == 2
+
+
+def test_quantile_passes_read_only_the_columns_that_are_still_open(spark, monkeypatch):
+    table = materialize(spark.range(500).selectExpr("1D AS constant", "double(id % 2) AS flag", "sin(id) AS wave"))
+    unfold, scans = summaries.column_values, []
+    known = summaries.summarize(table, table.columns)
+
+    def watched(*arguments):
+        scans.append(re.search("ReadSchema: struct<(.*)>", physical_plan(unfold(*arguments)))[1])
+        return unfold(*arguments)
+
+    monkeypatch.setattr(summaries, "column_values", watched)
+    summaries.exact_quantiles(table, known, [0.5], cells=4, sortable=200)
+    assert scans == ["flag:double,wave:double", "wave:double"]
+
+
 def test_copies_of_a_reading_are_reduced_before_the_shuffle(spark, tiny):
     plan = physical_plan(current_readings(read_input(spark, tiny, "air_readings")))
     assert plan.index("Exchange") < plan.index("partial_max_by")
@@ -49,7 +75,7 @@ def test_copies_of_a_reading_are_reduced_before_the_shuffle(spark, tiny):
 
 def test_filtering_validated_snapshots_does_not_parse_them_again(spark, tiny):
     valid = hourly.valid_snapshots(hourly.flatten_current(read_input(spark, tiny, "hourly_snapshots")))
-    assert physical_plan(valid.where("co > 0 AND aqi > 1")).count("from_json") == 1
+    assert physical_plan(valid.where("co > 0 AND aqi > 1")).count("sha2") == physical_plan(valid).count("sha2") == 2
 
 
 def test_one_long_series_is_spread_over_many_tasks(spark):
