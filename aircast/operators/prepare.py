@@ -16,8 +16,8 @@ from aircast.sources.scratch import materialize
 UNKNOWN = "Unknown"
 TEST_SHARE = 0.2
 
-# A preparation is saved with every model, so its labels must be few. `label_encode` takes any number.
-MAX_LABEL_COMBINATIONS = 10_000
+# Further digits of a mean depend on the order of adding, and would make models differ from cluster to cluster.
+_MEAN_DIGITS = 12
 
 
 def select_model_columns(df: DataFrame, target: str = TARGET, exclude: Sequence[str] = OBSERVATION_KEY) -> list[str]:
@@ -58,28 +58,24 @@ class Preparation:
         """Learn means and labels in one pass over `df`."""
         features = list(features or select_model_columns(df))
         numbers, texts = select_by_type(df, features), select_by_type(df, features, numeric=False)
-        groups = (
-            df.groupBy(*(impute_unknown(name).alias(name) for name in texts))
-            .agg(
-                F.count("*").alias("_rows"),
-                F.expr(f"array({', '.join(f'count(`{name}`)' for name in numbers)}) AS _counts"),
-                F.expr(f"array({', '.join(f'sum(double(`{name}`))' for name in numbers)}) AS _sums"),
-            )
-            .take(MAX_LABEL_COMBINATIONS + 1)
+        tallies = ["count(*)", *(f"{how}(double(`{name}`))" for name in numbers for how in ("count", "sum"))]
+        labelled = F.array(F.lit(None).cast("string"), *map(impute_unknown, texts))
+        combinations = df.groupBy(labelled.alias("labels")).agg(
+            *(F.expr(tally).alias(f"tally_{index}") for index, tally in enumerate(tallies))
         )
-        if len(groups) > MAX_LABEL_COMBINATIONS:
-            raise InvalidDataError(f"The columns {texts} have too many labels. Apply label_encode to them first.")
-
-        means, gaps, labels = {}, {}, {}
-        groups.sort(key=lambda group: group[: len(texts)])
-        for index, name in enumerate(numbers):
-            present = sum(group["_counts"][index] for group in groups)
-            means[name] = sum(group["_sums"][index] or 0.0 for group in groups) / present if present else None
-            gaps[name] = sum(group["_rows"] for group in groups) - present
-        for name in texts:
-            labels[name] = dict.fromkeys(sorted({group[name] for group in groups}), 0)
-            for group in groups:
-                labels[name][group[name]] += group["_rows"]
+        # Position 0 holds the totals of the whole table, and each other position the labels of one column.
+        totals = F.expr(f"array({', '.join(f'double(sum(tally_{index}))' for index in range(len(tallies)))})")
+        by_label = combinations.select("*", F.posexplode_outer("labels").alias("position", "label"))
+        groups = by_label.groupBy("position", "label").agg(totals.alias("totals")).collect()
+        whole, *others = sorted(groups, key=lambda group: group[:2]) or [(0, None, [0] * len(tallies))]
+
+        rows, counts, sums = whole[2][0], whole[2][1::2], whole[2][2::2]
+        means, gaps, labels = {}, {}, {name: {} for name in texts}
+        for name, present, total in zip(numbers, counts, sums):
+            means[name] = float(f"{total / present:.{_MEAN_DIGITS}g}") if present else None
+            gaps[name] = int(rows - present)
+        for position, label, (count, *_) in others:
+            labels[texts[position - 1]][label] = int(count)
         return cls(features, means, gaps, labels)
 
     @property

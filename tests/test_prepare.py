@@ -37,13 +37,19 @@ def test_new_rows_take_the_training_means_and_unseen_labels_the_next_code(spark,
         preparation.input_array(new.drop("gappy"))
 
 
-def test_many_labels_are_encoded_on_the_cluster_and_refused_by_a_preparation(spark):
+def test_many_labels_are_encoded_alike_on_the_cluster_and_by_a_preparation(spark):
     labels = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, hex(xxhash64(id % 20000))) AS city")
     encoded = by_key(prepare.label_encode(labels, ["city"]), ["city"])
     assert len(encoded) == 30_000
     np.testing.assert_array_equal(encoded.city_code, np.unique(encoded.city, return_inverse=True)[1])
-    with pytest.raises(InvalidDataError, match="too many labels"):
-        Preparation.fit(labels)
+    assert list(Preparation.fit(labels).labels["city"].items()) == sorted(encoded.city.value_counts().items())
+
+
+def test_labels_are_counted_per_column_however_many_combinations_there_are(spark):
+    grid = spark.range(40_000).selectExpr("string(id % 200) AS a", "string(id DIV 200) AS b", "double(id) AS x")
+    preparation = Preparation.fit(grid)
+    assert preparation.labels["a"] == preparation.labels["b"] == dict.fromkeys(map(str, range(200)), 200)
+    assert preparation.means == {"x": 19_999.5}
 
 
 def test_a_fifth_of_every_station_and_month_is_held_out(spark, small):
