@@ -1,8 +1,9 @@
-"""What all learners share: the shape of an example, and two small interfaces."""
+"""What all learners share: the shape of an example, and a few small interfaces."""
 
 import io
 import math
-from typing import Protocol
+from collections.abc import Callable
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,25 @@ INPUTS = "_inputs"
 LABEL = "_label"
 ROW_KEY = "_row_key"
 
-MIN_SHARD_ROWS = 4_000
+FIRST_SHARD_ROWS = 2_000
 MAX_SHARD_ROWS = 1_000_000
 
 
+class Examples(NamedTuple):
+    """The inputs, labels and row keys of one shard of a station."""
+
+    x: np.ndarray
+    y: np.ndarray
+    keys: np.ndarray
+
+
+class Pool(Protocol):
+    """How one shard of a station learns from all of them."""
+
+    def __call__(self, measure: Callable[[], np.ndarray], decide: Callable = ..., merge: str = "sum") -> np.ndarray:
+        """Merge what every shard measures, by 'sum', 'max' or as a QR 'factor', and return `decide` of that."""
+
+
 class Regressor(Protocol):
     """A fitted function from inputs to a number."""
 
@@ -34,6 +50,12 @@ class Learner(Protocol):
     def fit(self, examples: DataFrame) -> Regressor:
         """Learn from all examples, on the cluster."""
 
+    def fit_station(self, pool: Pool, rows: Examples):
+        """Learn from all shards of one station. The result is a dataclass of arrays with `predict_array`."""
+
+    def from_bytes(self, content: bytes):
+        """Read the packed result of `fit_station`."""
+
     def load(self, spark: SparkSession, folder: str) -> Regressor:
         """Read a saved regressor of this kind."""
 
@@ -41,11 +63,11 @@ class Learner(Protocol):
 def shard(examples: DataFrame, rows: int) -> tuple[DataFrame, int]:
     """Spread `rows` examples evenly for an iterative learner, and tell over how many partitions.
 
-    Every pass costs a fixed amount per partition, so there are no more of them than cores unless memory demands it.
-    Placement and order follow the row key, so a partition that is lost comes back exactly as it was.
+    Every pass costs a fixed amount per shard, so their number and their size both grow with the root of the rows, until
+    memory limits the size. Number, placement and order follow from the row keys alone. So a model is the same on any
+    cluster, and a partition that is lost comes back exactly as it was.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, min(cores, rows // MIN_SHARD_ROWS), math.ceil(rows / MAX_SHARD_ROWS))
+    shards = math.ceil(max(1, math.sqrt(rows / FIRST_SHARD_ROWS), rows / MAX_SHARD_ROWS))
     return examples.repartition(shards, ROW_KEY).sortWithinPartitions(ROW_KEY), shards
 
 

@@ -1,6 +1,6 @@
 """A model as the jobs see it: a learner's settings, the preparation of its features, and the fitted regressor."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ class Model:
         return self.regressor.predict(df.withColumn(INPUTS, self.preparation.input_array(df))).drop(INPUTS)
 
 
+def candidates_with(forest_depth: int, forest_bins: int) -> dict[str, Learner]:
+    """The five candidates, with a forest of the given size."""
+    return CANDIDATES | {"random_forest": replace(CANDIDATES["random_forest"], depth=forest_depth, bins=forest_bins)}
+
+
 def fit_model(learner: Learner, rows: DataFrame, preparation: Preparation | None = None) -> Model:
     """Fit on the labelled `rows`, which should be a stored table. By default they also give the means and codes."""
     preparation = preparation or Preparation.fit(rows)

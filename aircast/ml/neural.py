@@ -4,8 +4,9 @@ An epoch is one Spark job. Every shard starts from the shared parameters and tak
 results are averaged by row count (McMahan et al., AISTATS 2017). Only parameters travel, about 5,600 of them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from aircast.columns import PREDICTION
 from aircast.errors import InvalidDataError
 from aircast.functions.randomness import SEED, uniform_draw
 from aircast.ml import dense
-from aircast.ml.base import INPUTS, LABEL, ROW_KEY, as_matrix, pack, shard, unpack
+from aircast.ml.base import INPUTS, LABEL, ROW_KEY, Examples, Pool, as_matrix, pack, shard, unpack
 from aircast.session import cached
 from aircast.sources import files
 from aircast.sources.versions import Versions
@@ -109,14 +110,25 @@ class Network:
         history = [_history_row(epoch, errors[epoch], spread[-1]) for epoch in range(1, len(errors))]
         return NetworkRegressor(np.array(sizes), progress.state[0], centre, spread), history
 
-    def fit_arrays(self, x: np.ndarray, y: np.ndarray) -> NetworkRegressor:
-        rows = np.column_stack([x, y])
-        centre, spread = rows.mean(axis=0), _usable_spread(rows.std(axis=0))
-        rows = ((rows - centre) / spread).astype(np.float32)
-        sizes, random = (x.shape[1], *self.hidden, 1), np.random.default_rng(self.seed)
+    def fit_station(self, pool: Pool, rows: Examples) -> NetworkRegressor:
+        table = np.column_stack([rows.x, rows.y])
+
+        def weighted_mean(measure: Callable[[], np.ndarray]) -> np.ndarray:
+            return pool(lambda: np.append(measure(), len(table)), lambda totals: totals[:-1] / totals[-1])
+
+        centre = weighted_mean(lambda: table.sum(axis=0))
+        spread = _usable_spread(np.sqrt(weighted_mean(lambda: np.square(table - centre).sum(axis=0))))
+        standard, sizes = ((table - centre) / spread).astype(np.float32), (rows.x.shape[1], *self.hidden, 1)
+
+        def run_epoch(epoch: int, state: np.ndarray, steps: int) -> np.ndarray:
+            shuffled = np.random.default_rng([self.seed, epoch]).permutation(standard)
+            steps = dense.train(state, steps, sizes, shuffled, self.batch_size)
+            return len(table) * np.append(state, steps)
+
         state, steps = dense.initial_state(sizes, self.seed), 0
-        for _ in range(self.epochs):
-            steps = dense.train(state, steps, sizes, random.permutation(rows), self.batch_size)
+        for epoch in range(self.epochs):
+            averaged = weighted_mean(partial(run_epoch, epoch, state, steps))
+            state, steps = averaged[:-1].reshape(state.shape).astype(np.float32), round(averaged[-1])
         return NetworkRegressor(np.array(sizes), state[0], centre, spread)
 
     def load(self, spark: SparkSession, folder: str) -> NetworkRegressor:
@@ -177,7 +189,9 @@ def _measure(rows: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     if not count:
         raise InvalidDataError("There are no labelled rows to learn from.")
     summary = rows.select(Summarizer.metrics("mean", "std").summary(array_to_vector("row"))).first()[0]
-    return count, summary.mean.toArray(), _usable_spread(summary.std.toArray())
+    # The last digits depend on the order of adding, and training would magnify them.
+    centre, spread = (vector.toArray().astype(np.float32).astype(float) for vector in (summary.mean, summary.std))
+    return count, centre, _usable_spread(spread)
 
 
 def _usable_spread(deviations: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from aircast.columns import PREDICTION
 from aircast.errors import InvalidDataError
-from aircast.ml.base import INPUTS, LABEL, as_matrix, pack, unpack
+from aircast.ml.base import INPUTS, LABEL, Examples, Pool, as_matrix, pack, unpack
 from aircast.sources import files
 
 # The factors of one group are merged in this many tasks before they meet.
@@ -67,8 +67,8 @@ class Ridge:
 
         return _per_group(examples, group, model, "intercept DOUBLE, weights ARRAY<DOUBLE>")
 
-    def fit_arrays(self, x: np.ndarray, y: np.ndarray) -> LinearRegressor:
-        return self.solve(merge_factors([_design(x, y)]))
+    def fit_station(self, pool: Pool, rows: Examples) -> LinearRegressor:
+        return self.solve(pool(lambda: merge_factors([_design(rows.x, rows.y)]), merge="factor"))
 
     def solve(self, factor: np.ndarray) -> LinearRegressor:
         """The model for the rows that `factor` stands for. Its first row holds their means, the rest their spread."""

@@ -1,84 +1,142 @@
-"""Tree ensembles for one station's rows, grown inside a task.
+"""Tree ensembles grown from split histograms that are pooled over a station's shards.
 
-MLlib trains one model per job, and boosting needs hundreds of jobs. With a model for each of many thousand stations,
-Spark has to spread the stations instead, and each task needs a small tree learner of its own.
+MLlib trains one model per chain of jobs, so it cannot give each of many thousand stations its own. Here every sum is
+exact and every draw follows the row's key, so the trees are the same however a station's rows are divided.
 """
 
+import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
+from aircast.ml.base import Examples, Pool
+
+# Targets are rounded to multiples of this, which makes their sums independent of the order of adding.
+_RESOLUTION = 2.0**-20
+_GRID_CELLS = 8192
+_NODES_AT_ONCE = 256
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
+
 
 @dataclass(frozen=True)
 class ArrayTrees:
-    """Complete binary trees, one per row, in heap order. A node that does not split sends every row left."""
+    """The nodes of all trees. A right child follows the left one, and a leaf is its own left child."""
 
+    roots: np.ndarray
     features: np.ndarray
     thresholds: np.ndarray
-    leaves: np.ndarray
+    lefts: np.ndarray
+    values: np.ndarray
 
     def predict_array(self, x: np.ndarray) -> np.ndarray:
-        total, rows, inner = np.zeros(len(x)), np.arange(len(x)), self.features.shape[1]
-        for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
-            node = np.zeros(len(x), dtype=np.intp)
-            for _ in range(inner.bit_length()):
-                node = 2 * node + 1 + (x[rows, features[node]] > thresholds[node])
-            total += leaves[node - inner]
+        total, rows = np.zeros(len(x)), np.arange(len(x))
+        for root in self.roots:
+            node = np.full(len(x), root)
+            while (self.lefts[node] != node).any():
+                node = self.lefts[node] + (x[rows, self.features[node]] > self.thresholds[node])
+            total += self.values[node]
         return total
 
 
-def bag(x: np.ndarray, y: np.ndarray, trees: int, depth: int, bins: int, seed: int) -> ArrayTrees:
-    """The mean of trees grown on bootstrap samples."""
-    edges, cells = _bin(x, bins)
-    samples = np.random.default_rng(seed).integers(len(y), size=(trees, len(y)), dtype=np.int32)
-    grown = (_grow(edges, cells[rows], y[rows], depth, 1)[:3] for rows in samples)
-    features, thresholds, leaves = map(np.array, zip(*grown))
-    return ArrayTrees(features, thresholds, leaves / trees)
+def bag(pool: Pool, shard: Examples, trees: int, depth: int, bins: int, seed: int) -> ArrayTrees:
+    """The mean of trees grown on bootstrap samples, in which a row counts a Poisson number of times."""
+    edges, cells = _bin(pool, shard.x, bins)
+    mean, grown = _mean_label(pool, shard), []
+    for odd in np.random.default_rng(seed).integers(2**64, size=trees, dtype=np.uint64) | 1:
+        counts = np.searchsorted(_POISSON_STEPS, (shard.keys.view(np.uint64) * odd >> 11) / 2**53)
+        drawn = np.repeat(np.arange(len(counts)), counts)
+        splits, lefts, values, _ = _grow(pool, edges.shape, cells[drawn], shard.y[drawn] - mean, depth, 1)
+        grown.append((splits, lefts, (mean + values) / trees))
+    return _ensemble(edges, grown)
 
 
-def boost(x: np.ndarray, y: np.ndarray, rounds: int, depth: int, bins: int, rate: float, min_rows: int) -> ArrayTrees:
+def boost(pool: Pool, shard: Examples, rounds: int, depth: int, bins: int, rate: float, min_rows: int) -> ArrayTrees:
     """The mean label, plus trees that each correct `rate` of the residual left by those before."""
-    edges, cells = _bin(x, bins)
-    residual, grown = y - y.mean(), []
+    edges, cells = _bin(pool, shard.x, bins)
+    mean, grown = _mean_label(pool, shard), []
+    residual = shard.y - mean
     for _ in range(rounds):
-        features, thresholds, leaves, leaf_of_row = _grow(edges, cells, residual, depth, min_rows)
-        residual = residual - rate * leaves[leaf_of_row]
-        grown.append((features, thresholds, rate * leaves))
-    features, thresholds, leaves = map(np.array, zip(*grown))
-    leaves[0] += y.mean()
-    return ArrayTrees(features, thresholds, leaves)
+        splits, lefts, values, leaf_of_row = _grow(pool, edges.shape, cells, residual, depth, min_rows)
+        residual = residual - rate * values[leaf_of_row]
+        grown.append((splits, lefts, rate * values + (0 if grown else mean)))
+    return _ensemble(edges, grown)
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _RESOLUTION) * _RESOLUTION
 
 
-def _bin(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+def _mean_label(pool: Pool, shard: Examples) -> float:
+    rows, total = pool(lambda: np.array([len(shard.y), _rounded(shard.y).sum()]))
+    return _rounded(total / rows)
+
+
+def _bin(pool: Pool, x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
     """Each input's quantile bins as upper edges, and each value's cell in the flattened table of those edges."""
-    edges = np.quantile(x, np.arange(1, bins + 1) / bins, axis=0).T.copy()
-    edges[:, -1] = np.inf
+    negated_low, high = pool(lambda: np.array([side.max(axis=0, initial=-np.inf) for side in (-x, x)]), merge="max")
+    step = np.where(high > -negated_low, (high + negated_low) / (_GRID_CELLS - 1), 1.0)
+
+    def count_on_grid() -> np.ndarray:
+        places = np.rint((x + negated_low) / step).astype(np.intp)
+        return np.array([np.bincount(column, minlength=_GRID_CELLS) for column in places.T])
+
+    def quantile_edges(counts: np.ndarray) -> np.ndarray:
+        edges = np.full((len(counts), bins), np.inf)
+        for own, below in zip(edges, counts.cumsum(axis=1)):
+            last = np.searchsorted(below, below[-1] * np.arange(1, bins) / bins)
+            own[:-1] = (last + np.searchsorted(below, below[last], side="right")) / 2
+        return edges * step[:, None] - negated_low[:, None]
+
+    edges = pool(count_on_grid, quantile_edges)
     cells = [index * bins + np.searchsorted(edges[index], column) for index, column in enumerate(x.T)]
     return edges, np.column_stack(cells)
 
 
-def _grow(edges: np.ndarray, cells: np.ndarray, y: np.ndarray, depth: int, min_rows: int) -> tuple[np.ndarray, ...]:
-    """Grow one tree level by level. Returns its features, thresholds and leaf means, and each row's leaf."""
-    bins = edges.shape[1]
-    splits = np.full(2**depth - 1, bins - 1)
-    node, rows = np.zeros(len(y), dtype=np.intp), np.arange(len(y))
-    for level in range(depth):
-        width = 2**level
-        level_splits = splits[width - 1 : 2 * width - 1]
-        sizes = np.bincount(node, minlength=width)
-        deviation = y - (np.bincount(node, y, width) / np.maximum(sizes, 1))[node]
-        divisible = (sizes >= 2 * min_rows) & (np.bincount(node, deviation**2, width) > 1e-12)
-        if divisible.any():
-            active = divisible[node]
-            slots = (cells[active] + ((divisible.cumsum() - 1) * edges.size)[node[active], None]).ravel()
-            shape, length = (-1, *edges.shape), divisible.sum() * edges.size
-            left_rows = np.bincount(slots, minlength=length).reshape(shape).cumsum(axis=2)
-            left_sums = np.bincount(slots, deviation[active].repeat(len(edges)), length).reshape(shape).cumsum(axis=2)
-            right_rows = sizes[divisible, None, None] - left_rows
-            allowed = np.minimum(left_rows, right_rows) >= min_rows
-            gains = (left_sums**2 * allowed / np.maximum(left_rows * right_rows, 1)).reshape(-1, edges.size)
-            level_splits[divisible] = np.where(gains.any(axis=1), gains.argmax(axis=1), bins - 1)
-        chosen = level_splits[node]
-        node = 2 * node + (cells[rows, chosen // bins] > chosen)
-    leaves = np.bincount(node, y, 2**depth) / np.maximum(np.bincount(node, minlength=2**depth), 1)
-    return (splits // bins).astype(np.int16), edges.ravel()[splits], leaves, node
+def _grow(pool: Pool, shape: tuple, cells: np.ndarray, y: np.ndarray, depth: int, min_rows: int) -> tuple:
+    """Grow one tree level by level. Returns each node's split cell, left child and mean, and each row's leaf."""
+    lefts = np.arange(2 ** (depth + 1))
+    splits, values = np.full(len(lefts), shape[1] - 1), np.zeros(len(lefts))
+    y, rows, node = _rounded(y), np.arange(len(y)), np.zeros(len(y), dtype=np.intp)
+    size, growing = 1, np.zeros(1, dtype=np.intp)
+    for _ in range(depth):
+        batches = (growing[start : start + _NODES_AT_ONCE] for start in range(0, len(growing), _NODES_AT_ONCE))
+        decide = partial(_best_splits, min_rows=min_rows)
+        best = np.concatenate([pool(partial(_histograms, shape, cells, y, node, some), decide) for some in batches])
+        parents, best = growing[best[:, 0] >= 0], best[best[:, 0] >= 0]
+        children, counts = size + np.arange(2 * len(parents)), best[:, 1:3].ravel()
+        splits[parents], lefts[parents], values[children] = best[:, 0], children[::2], best[:, 3:].ravel() / counts
+        node = lefts[node] + (cells[rows, splits[node] // shape[1]] > splits[node])
+        size, growing = size + len(children), children[counts >= 2 * min_rows]
+        if not len(growing):
+            break
+    return splits[:size], lefts[:size], values[:size], node
+
+
+def _histograms(shape: tuple, cells: np.ndarray, y: np.ndarray, node: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The number of rows and the sum of their targets, for each of the sorted `nodes`, each input and each bin."""
+    place = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+    inside, table = nodes[place] == node, math.prod(shape)
+    slots = (cells[inside] + table * place[inside, None]).ravel()
+    tallies = [np.bincount(slots, weights, len(nodes) * table) for weights in (None, y[inside].repeat(shape[0]))]
+    return np.array(tallies, dtype=float).reshape(2, len(nodes), *shape)
+
+
+def _best_splits(histograms: np.ndarray, min_rows: int) -> np.ndarray:
+    """For each node: the split cell, or -1 if no split helps, then the rows and the sums of its two sides."""
+    left_rows, left_sums = histograms.cumsum(axis=3).reshape(2, histograms.shape[1], -1)
+    rows, sums = left_rows[:, -1:], left_sums[:, -1:]
+    balance = left_rows * (rows - left_rows)
+    allowed = (left_rows >= min_rows) & (left_rows <= rows - min_rows)
+    gains = np.square(left_sums - left_rows * (sums / np.maximum(rows, 1))) * allowed / np.maximum(balance, 1)
+    best = np.arange(len(gains)), gains.argmax(axis=1)
+    sides = left_rows[best], rows[:, 0] - left_rows[best], left_sums[best], sums[:, 0] - left_sums[best]
+    return np.column_stack([np.where(gains[best] > 0, best[1], -1), *sides])
+
+
+def _ensemble(edges: np.ndarray, trees: list[tuple]) -> ArrayTrees:
+    sizes = np.array([len(splits) for splits, _, _ in trees])
+    roots = sizes.cumsum() - sizes
+    splits, lefts, values = map(np.concatenate, zip(*trees))
+    features, lefts = (splits // edges.shape[1]).astype(np.int16), (lefts + roots.repeat(sizes)).astype(np.int32)
+    return ArrayTrees(roots, features, edges.ravel()[splits], lefts, values)

@@ -11,10 +11,13 @@ from aircast.columns import PREDICTION
 from aircast.errors import InvalidDataError
 from aircast.functions.randomness import SEED
 from aircast.ml import station_trees
-from aircast.ml.base import INPUTS, LABEL, shard, unpack
+from aircast.ml.base import INPUTS, LABEL, Examples, Pool, shard, unpack
 from aircast.ml.station_trees import ArrayTrees
 from aircast.sources.scratch import checkpoint
 
+FOREST_DEPTH = 12
+FOREST_BINS = 128
+
 _VECTOR = "_vector"
 _COLUMNS = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION}
 
@@ -45,8 +48,8 @@ class Forest:
     """Trees on bootstrap samples, with every input eligible at each split."""
 
     trees: int = 100
-    depth: int = 6
-    bins: int = 32
+    depth: int = FOREST_DEPTH
+    bins: int = FOREST_BINS
     seed: int = SEED
 
     def fit(self, examples: DataFrame) -> TreeRegressor:
@@ -56,13 +59,14 @@ class Forest:
             maxBins=self.bins,
             featureSubsetStrategy="all",
             bootstrap=True,
+            cacheNodeIds=True,
             seed=self.seed,
             **_COLUMNS,
         )
         return TreeRegressor(estimator.fit(_training_vectors(examples)))
 
-    def fit_arrays(self, x: np.ndarray, y: np.ndarray) -> ArrayTrees:
-        return station_trees.bag(x, y, self.trees, self.depth, self.bins, self.seed)
+    def fit_station(self, pool: Pool, rows: Examples) -> ArrayTrees:
+        return station_trees.bag(pool, rows, self.trees, self.depth, self.bins, self.seed)
 
     def load(self, spark: SparkSession, folder: str) -> TreeRegressor:
         return TreeRegressor(RandomForestRegressionModel.read().session(spark).load(f"{folder}/trees"))
@@ -95,8 +99,8 @@ class Boosting:
         )
         return TreeRegressor(estimator.fit(_training_vectors(examples)))
 
-    def fit_arrays(self, x: np.ndarray, y: np.ndarray) -> ArrayTrees:
-        return station_trees.boost(x, y, self.rounds, self.depth, self.bins, self.rate, self.min_leaf_rows)
+    def fit_station(self, pool: Pool, rows: Examples) -> ArrayTrees:
+        return station_trees.boost(pool, rows, self.rounds, self.depth, self.bins, self.rate, self.min_leaf_rows)
 
     def load(self, spark: SparkSession, folder: str) -> TreeRegressor:
         return TreeRegressor(GBTRegressionModel.read().session(spark).load(f"{folder}/trees"))

@@ -1,62 +1,117 @@
 """Every station's own contest between the candidates."""
 
+from dataclasses import replace
+from functools import partial, reduce
+
 import numpy as np
 import pytest
 
-from aircast.ml import station_trees
+from aircast.ml import pooling, station_trees
+from aircast.ml.base import Examples, pack
 from aircast.ml.models import CANDIDATES
+from aircast.ml.per_station import StationLayout, compete_per_station, score_station_winners
+from aircast.ml.pooling import advance, merge_statistics, whole_station
+from aircast.ml.ridge import Ridge
+from aircast.ml.trees import Boosting
 from aircast.plans import features, station_models
-from aircast.sources.tables import read_table
+from aircast.sources.scratch import materialize, staged
 from tests import awkward_data
 from tests.support import KEY, by_key, r2, specified
 
 
+def examples(x: np.ndarray, y: np.ndarray) -> Examples:
+    return Examples(x, y, np.random.default_rng(0).integers(-(2**63), 2**63, len(y)))
+
+
+def noisy_steps() -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(3)
+    x = np.column_stack([random.normal(size=(1000, 4)), np.full(1000, 2024.0)])
+    return x, 3 + x[:, 0] + 0.5 * (x[:, 1] > 0) + random.normal(0, 0.1, 1000)
+
+
 def test_a_tree_takes_the_best_split_that_leaves_enough_rows():
     x = np.column_stack([np.arange(8.0) % 2, np.arange(8.0)])
     y = np.array([0, 0, 0, 0, 0, 0, 0, 8.0])
     for min_rows, expected in [(1, y), (2, [0] * 6 + [4] * 2), (5, [1] * 8)]:
-        stump = station_trees.boost(x, y, rounds=1, depth=1, bins=32, rate=1.0, min_rows=min_rows)
+        stump = station_trees.boost(whole_station, examples(x, y), 1, depth=1, bins=32, rate=1.0, min_rows=min_rows)
         np.testing.assert_allclose(stump.predict_array(x), expected, atol=1e-12)
 
 
 @pytest.mark.parametrize("name", CANDIDATES)
-def test_each_candidate_learns_within_a_task(name):
-    random = np.random.default_rng(3)
-    x = np.column_stack([random.normal(size=(1000, 4)), np.full(1000, 2024.0)])
-    y = 3 + x[:, 0] + 0.5 * (x[:, 1] > 0) + random.normal(0, 0.1, 1000)
-    assert r2(y[800:], CANDIDATES[name].fit_arrays(x[:800], y[:800]).predict_array(x[800:])) > 0.9
-    assert CANDIDATES[name].fit_arrays(x[:1], y[:1]).predict_array(x[:1]) == pytest.approx(y[:1])
+def test_each_candidate_learns_as_much_from_shards_as_from_the_whole_station(name):
+    (x, y), learner = noisy_steps(), CANDIDATES[name]
+    train = examples(x[:800], y[:800])
+    assert r2(y[800:], learner.fit_station(whole_station, train).predict_array(x[800:])) > 0.9
+    assert learner.fit_station(whole_station, examples(x[:1], y[:1])).predict_array(x[:1]) == pytest.approx(y[:1])
+
+    def fit(rows, pool):
+        return pack(**vars(learner.fit_station(pool, Examples(*(column[rows] for column in train)))))
+
+    shorter = {"random_forest": {"trees": 5}, "boosted_deep": {"rounds": 12}, "boosted_light": {"rounds": 25}}
+    learner = replace(learner, **shorter.get(name, {}))
+    whole = learner.fit_station(whole_station, train).predict_array(x[800:])
+    step, shards = {"decisions": [], "statistic": None}, [slice(0, 300), slice(0, 0), slice(300, 800)]
+    while "result" not in step:
+        steps = [advance(partial(fit, rows), step["decisions"], step["statistic"]) for rows in shards]
+        step = steps[0] if "result" in steps[0] else reduce(merge_statistics, steps)
+    sharded = learner.from_bytes(step["result"]).predict_array(x[800:])
+    assert r2(y[800:], sharded) > 0.9
+    if name != "neural_network":
+        np.testing.assert_allclose(sharded, whole, rtol=1e-9)
+
+
+def test_dominant_stations_are_split_and_share_their_jobs(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr(
+        "CASE WHEN id < 1500 THEN 0L WHEN id < 2900 THEN 1 + id % 3 ELSE 4 END AS station_id",
+        "id AS timestamp",
+        "sin(id) AS x",
+        "int(if(sin(id) > 0.3, 4, 1) + id % 2) AS aqi",
+    )
+    table, candidates = materialize(rows), {"ridge": Ridge(), "stump": Boosting(depth=1, rate=1.0, rounds=1)}
+    layout, passes = StationLayout.of(table), []
+    monkeypatch.setattr(pooling, "staged", lambda progress: passes.append(1) or staged(progress))
+
+    def compete(shard_rows: int):
+        passes.clear()
+        comparison, winners = compete_per_station(table, layout, candidates, shard_rows)
+        scored = by_key(score_station_winners(table, layout, winners, candidates))
+        return by_key(comparison, ["station_id", "position"]), scored, len(passes)
+
+    one_split, four_split = compete(1000), compete(200)
+    assert one_split[2] == four_split[2] > 2
+    assert list(one_split[0].query("is_best").model) == ["stump"] * 5
+    np.testing.assert_allclose(four_split[0].rmse, one_split[0].rmse, rtol=1e-9)
+    np.testing.assert_array_equal(four_split[1], one_split[1])
 
 
 @pytest.mark.usefixtures("brief_training")
-def test_small_and_large_stations_each_publish_a_winner_that_scores_their_rows(spark, awkward, tmp_path):
+def test_each_station_is_scored_by_its_winner_or_not_at_all(spark, awkward, tmp_path):
     out = str(tmp_path)
-    result = by_key(station_models.best_model_per_station(spark, awkward, out, max_task_rows=500), ["position"])
+    result = by_key(station_models.best_model_per_station(spark, awkward, out), ["position"])
     observations = by_key(specified(awkward, "history_observations"))
     labelled = observations.groupby("station_id").aqi.count()
-    assert set(result.station_id) == set(labelled.index[labelled > 0])
+    assert set(result.station_id) == set(labelled.index[labelled > 0]) != set(labelled.index)
     for station, contest in result.groupby("station_id"):
         assert list(contest.model) == list(CANDIDATES) and set(contest.labelled_rows) == {labelled[station]}
         assert list(contest.index[contest.is_best]) == [contest.rmse.fillna(np.inf).idxmin()]
 
-    in_registry = read_table(spark, f"{out}/station_winners").where("parameters IS NULL").collect()
-    assert [row.station_id for row in in_registry] == [awkward_data.HOURLY]
-
     features.feature_table(spark, awkward, out, file_format="parquet")
     scored = by_key(station_models.score_with_station_winners(spark, f"{out}/features", out, f"{out}/scores"))
-    np.testing.assert_array_equal(scored[KEY], observations[observations.station_id.isin(result.station_id)][KEY])
-    assert np.isfinite(scored.predicted_aqi).all()
+    np.testing.assert_array_equal(scored[KEY], observations[KEY])
+    np.testing.assert_array_equal(np.isfinite(scored.predicted_aqi), scored.station_id.isin(result.station_id))
     lone = f"station_id == {awkward_data.SINGLE}"
     np.testing.assert_allclose(scored.query(lone).predicted_aqi, observations.query(lone).aqi)
 
     shown = ["station_id", "issued", "horizon", "temperature", "humidity", "wind_speed"]
     report = by_key(station_models.station_forecast_report(spark, awkward, out), shown)
-    slots = by_key(specified(awkward, "forecast_slots"), shown)
-    np.testing.assert_array_equal(report[shown], slots[slots.station_id.isin(result.station_id)][shown])
-    assert np.isfinite(report.predicted_aqi).all()
+    np.testing.assert_array_equal(report[shown], by_key(specified(awkward, "forecast_slots"), shown)[shown])
+    np.testing.assert_array_equal(np.isfinite(report.predicted_aqi), report.station_id.isin(result.station_id))
 
 
 @pytest.mark.slow
-def test_full_size_winners_explain_their_stations_held_out_rows(spark, small):
-    winners = by_key(station_models.best_model_per_station(spark, small), ["station_id"]).query("is_best")
-    assert winners.query("test_rows >= 100").r2.min() > 0.65
+def test_full_size_winners_explain_their_stations_held_out_rows_and_forecasts(spark, small, tmp_path):
+    winners = by_key(station_models.best_model_per_station(spark, small, str(tmp_path)), ["station_id"])
+    assert winners.query("is_best and test_rows >= 100").r2.min() > 0.65
+    key = ["station_id", "issued", "horizon"]
+    report = by_key(station_models.station_forecast_report(spark, small, str(tmp_path)), key)
+    assert (report.predicted_aqi - by_key(specified(small, "forecast_slots"), key).aqi).abs().mean() <= 0.35
