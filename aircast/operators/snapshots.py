@@ -12,13 +12,16 @@ from aircast.columns import (
     OBSERVATION_COLUMNS,
     OBSERVATION_KEY,
     POLLUTANTS,
+    REQUEST_KEY,
     STATION,
     WEATHER,
 )
 from aircast.functions.missing import nan_to_null
-from aircast.functions.time import calendar_parts
+from aircast.functions.time import DAY, HOUR, calendar_parts, round_down
 from aircast.operators.revisions import keep_latest
 
+FORECAST_HOURS = 72
+
 FIRST_READING = "get(aqi.list, 0)"
 FIRST_DAY = "get(weather.forecast.forecastday, 0).day"
 
@@ -112,3 +115,23 @@ def explode_hourly_forecast(forecasts: DataFrame) -> DataFrame:
             *(f"{nan_to_null(f'element.{field}')} AS {name}" for field, name in zip(HOUR_FIELDS, WEATHER)),
         )
     )
+
+
+def forecast_hours(air_forecasts: DataFrame, weather_forecasts: DataFrame) -> DataFrame:
+    """A flat reading for each of the 72 hours of the requests that both providers answered, with its day's weather.
+
+    `hour_index` counts from the UTC midnight before the request. The forecast with the highest id counts, and within
+    it the first element of an hour.
+    """
+    days = weather_forecasts.selectExpr(*REQUEST_KEY, "forecast_id", "weather.forecast.forecastday.day AS days")
+    air = keep_latest(air_forecasts, REQUEST_KEY, ["air_forecast_id"])
+    requests = air.join(keep_latest(days, REQUEST_KEY, ["forecast_id"]), list(REQUEST_KEY))
+    elements = requests.select(*REQUEST_KEY, "days", F.posexplode("aqi.list").alias("position", "element"))
+    elapsed = F.col("element.dt") - round_down("issued", DAY)
+    hours = elements.where(elapsed.between(0, FORECAST_HOURS * HOUR - 1)).withColumns(
+        {"hour_index": F.floor(elapsed / HOUR).cast("int"), "aqi": F.struct(F.array("element").alias("list"))}
+    )
+    day = F.struct(F.get("days", F.floor(elapsed / DAY).cast("int")).alias("day"))
+    snapshots = hours.withColumn("weather", F.struct(F.struct(F.array(day).alias("forecastday")).alias("forecast")))
+    flat = snapshots.select(*REQUEST_KEY, "hour_index", "position", *flatten_air(), *flatten_daily_weather())
+    return keep_latest(flat, [*REQUEST_KEY, "hour_index"], ["-position"]).drop("position")

@@ -1,16 +1,20 @@
 """Jobs that put models into the registry, refit them and score with them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircast.catalog import job
 from aircast.columns import CALENDAR, OBSERVATION_KEY, PREDICTION, TARGET
-from aircast.ml.models import CANDIDATES, fit_model
+from aircast.ml.base import Learner
+from aircast.ml.models import CANDIDATES, candidates_with, fit_model
 from aircast.ml.registry import Registry, published_name
-from aircast.ml.selection import compare_candidates, refit_best
+from aircast.ml.selection import Trial, compare_candidates, refit_best
+from aircast.ml.trees import FOREST_BINS, FOREST_DEPTH
 from aircast.operators.features import history_features
 from aircast.operators.metrics import regression_metrics
-from aircast.operators.prepare import Preparation
+from aircast.operators.prepare import Preparation, holdout_split
 from aircast.operators.revisions import ACTION, keep_latest, union_rows
 from aircast.plans import features as feature_jobs
 from aircast.plans.history import read_observations
@@ -18,17 +22,26 @@ from aircast.plans.hourly import upsert_feature_store
 from aircast.sources.scratch import materialize, output_folder
 from aircast.sources.tables import read_flat_table, write_table
 
+FOREST = "random_forest"
 RIDGE = "ridge_regression"
 
 
 @job
-def publish_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    forest_depth: int = FOREST_DEPTH,
+    forest_bins: int = FOREST_BINS,
+) -> DataFrame:
     """Compare the five candidates, refit the winner on all labelled rows and publish it.
 
     Writes `comparison` and `registry`. Returns the labelled rows as scored by the model loaded from the registry.
     """
     out, features = output_folder(spark, out_dir), feature_jobs.stored_features(spark, data_dir)
-    winner, model = refit_best(write_table(compare_candidates(features), f"{out}/comparison"), features)
+    candidates = candidates_with(forest_depth, forest_bins)
+    comparison = write_table(compare_candidates(features, candidates), f"{out}/comparison")
+    winner, model = refit_best(comparison, features, candidates=candidates)
     registry, name = Registry(spark, f"{out}/registry"), published_name(winner)
     registry.publish_model(name, model, features)
     scored = registry.load_model(name).score(features.where(F.isnotnull(TARGET)))
@@ -36,11 +49,15 @@ def publish_best_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def publish_candidate(
-    registry: Registry, candidate: str, rows: DataFrame, preparation: Preparation | None = None
+    registry: Registry,
+    candidate: str,
+    rows: DataFrame,
+    preparation: Preparation | None = None,
+    candidates: Mapping[str, Learner] = CANDIDATES,
 ) -> None:
     """Fit one candidate on all labelled rows of a stored table and publish it, keeping any registered settings."""
     name = published_name(candidate)
-    learner = registry.learner(name) if registry.has(name) else CANDIDATES[candidate]
+    learner = registry.learner(name) if registry.has(name) else candidates[candidate]
     registry.publish_model(name, fit_model(learner, rows, preparation), rows)
 
 
@@ -73,6 +90,31 @@ def retrain_registered_model(spark: SparkSession, data_dir: str, out_dir: str |
     return scored.select(*OBSERVATION_KEY, "model_name", PREDICTION)
 
 
+@job
+def retrain_served_forest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    forest_depth: int = FOREST_DEPTH,
+    forest_bins: int = FOREST_BINS,
+) -> DataFrame:
+    """Retrain the forest that serves the forecasts on the whole training table, and show its output before and after.
+
+    Writes `features`, `training` and `registry`. A registry without that model first gets a forest of the given size,
+    fitted on the training rows alone.
+    """
+    out, name = output_folder(spark, out_dir), published_name(FOREST)
+    feature_jobs.training_table(spark, data_dir, out, "parquet")
+    registry, features = Registry(spark, f"{out}/registry"), read_flat_table(spark, f"{out}/features")
+    if not registry.has(name):
+        trial = Trial(features)
+        registry.publish_model(name, trial.fit(candidates_with(forest_depth, forest_bins)[FOREST]), trial.train)
+    before = registry.load_model(name).score(holdout_split(features)).withColumnRenamed(PREDICTION, "previous_aqi")
+    retrain_model(spark, f"{out}/training", registry.path, name)
+    after = registry.load_model(name).score(before)
+    return after.select(*OBSERVATION_KEY, TARGET, "split", F.lit(name).alias("model_name"), "previous_aqi", PREDICTION)
+
+
 @job
 def retrain_with_hourly_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Close the hourly loop: add stored and landed rows to the history, rebuild the features and refit the ridge.

@@ -53,5 +53,6 @@ INPUT_TABLES = {
     "hourly_snapshots": "snapshot_id BIGINT, station_id BIGINT, landed_at TIMESTAMP, body STRING",
     "store_lines": "line_id BIGINT, station_id BIGINT, line STRING",
     "forecast_snapshots": f"snapshot_id BIGINT, station_id BIGINT, issued BIGINT, horizon INT, {PAYLOADS}",
+    "air_forecasts": f"air_forecast_id BIGINT, station_id BIGINT, issued BIGINT, aqi {AIR}",
     "weather_forecasts": f"forecast_id BIGINT, station_id BIGINT, issued BIGINT, weather {WEATHER}",
 }

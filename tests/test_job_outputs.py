@@ -1,6 +1,7 @@
 """What the batch jobs store besides their result, and how they behave when they are run again."""
 
 import logging
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,16 @@ from aircast.plans import backfill, exploration, features, forecasts, history, h
 from aircast.sources.inputs import read_input
 from aircast.sources.stores import KeyedStore
 from aircast.sources.tables import read_snapshots, read_table
-from aircast.sources.versions import Versions
-from tests.support import assert_matches_specification, assert_same_rows, specified, tuples
+from tests import awkward_data
+from tests.support import (
+    assert_matches_specification,
+    assert_same_rows,
+    land,
+    last_written,
+    specified,
+    tuples,
+    write_inputs,
+)
 
 
 def test_every_planned_slot_is_saved_or_reported_as_dropped(spark, awkward, tmp_path):
@@ -88,7 +97,7 @@ def test_applying_the_same_changes_again_alters_no_value(spark, tiny, tmp_path,
     assert_same_rows(second, first)
 
 
-def test_one_late_reading_rewrites_only_the_weeks_that_its_window_reaches(spark, tmp_path):
+def test_one_late_reading_writes_only_the_rows_that_its_window_reaches(spark, tmp_path):
     values = [f"double(id % 7) AS {name}" for name in ("co", "no2", "pm2_5", "pm10")]
     readings = spark.range(10 * WEEK // HOUR).selectExpr(
         "1L AS station_id", f"id * {HOUR} AS dt", "timestamp(0) AS received_at", "id AS reading_id", "1 AS aqi", *values
@@ -96,11 +105,27 @@ def test_one_late_reading_rewrites_only_the_weeks_that_its_window_reaches(spark,
     late = F.col("dt") == 5 * WEEK - HOUR
     store = KeyedStore(spark, str(tmp_path), "dt", READING_KEY)
     store.replace(incremental.air_features(readings.where(~late)))
-    features.apply_late_readings(store, readings.where(late))
-
-    manifest = Versions(spark, store.path).manifest()
-    rewritten = {part for part, folder in manifest["parts"].items() if folder == manifest["folder"]}
-    assert rewritten == {"period=4", "period=5"}
-    assert store.read().where("refreshed").count() == 24
-    rebuilt = incremental.air_features(readings)
-    assert_same_rows(store.read().drop("refreshed").toArrow(), rebuilt.drop("refreshed").toArrow())
+    delayed = readings.where(late).withColumn("received_at", F.timestamp_seconds(F.lit(11 * WEEK)))
+    features.apply_readings(store, readings.where(~late).union(delayed))
+
+    assert last_written(spark, store.path).count() == store.read().where("refreshed").count() == 24
+    rebuilt = incremental.air_features(readings.where(~late).union(delayed))
+    assert_same_rows(store.read().toArrow(), rebuilt.toArrow())
+
+
+def test_a_refresh_after_the_feed_has_grown_equals_a_fresh_build(spark, tmp_path):
+    feed = sorted(awkward_data.tables(seed=5)["air_readings"], key=lambda row: row["received_at"])
+    data_dir = write_inputs(tmp_path / "in", air_readings=feed[: len(feed) // 2 : 2])
+    features.refresh_features_incrementally(spark, data_dir, f"{tmp_path}/out")
+    land(data_dir, "air_readings", feed)
+    refreshed = features.refresh_features_incrementally(spark, data_dir, f"{tmp_path}/out")
+    assert_matches_specification(refreshed, data_dir, "refresh_features_incrementally")
+
+
+def test_a_single_citys_table_gets_one_trend(spark, tmp_path):
+    rows = ["year,month,day,aqi", "2024,1,1,5", "2024,1,2,", "2024,2,1,1", "2024,2,1,1", "2024,2,1,4"]
+    for name, lines in {"full": rows, "empty": rows[:1]}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    full, empty = (forecasts.report_trend(spark, f"{tmp_path}/{n}.csv", f"{tmp_path}/{n}") for n in ("full", "empty"))
+    assert tuples(full) == [(date(2024, 1, 2), 1, None), (date(2024, 2, 1), 3, 2.0)]
+    assert empty.isEmpty() and empty.columns == ["trend_date", "row_count", "aqi"]

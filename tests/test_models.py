@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from aircast.errors import InvalidDataError, MissingModelError, MissingTableError
 from aircast.ml import dense, neural
@@ -16,11 +17,12 @@ from aircast.ml.selection import Trial, refit_best
 from aircast.ml.trees import Boosting
 from aircast.plans import evaluation, first_build, forecasts, publishing, training
 from aircast.plans.features import stored_features, write_training_table
+from aircast.session import run_together
 from aircast.sources.inputs import input_path, small_table
 from aircast.sources.tables import read_table
 from aircast.sources.versions import Versions
 from tests.awkward_data import instant
-from tests.support import KEY, by_key, r2, specified
+from tests.support import KEY, assert_matches_specification, by_key, r2, specified
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +45,57 @@ def test_all_five_full_size_candidates_are_accurate_on_held_out_rows(spark, smal
     assert list(zip(result.position, result.model)) == list(enumerate(CANDIDATES, 1))
     assert set(result.labelled_rows) == {specified(small, "history_observations").aqi.count()}
     assert result.test_rows.nunique() == 1 and (result.mae <= result.rmse).all()
-    assert (result.r2 >= [0.85, 0.65, 0.85, 0.85, 0.65]).all()
+    assert (result.r2 >= [0.85, 0.65, 0.85, 0.85, 0.65]).all() and result.rmse[0] <= 0.19
     assert list(result.index[result.is_best]) == [result.r2.idxmax()] == [result.rmse.idxmin()]
 
 
+@pytest.mark.slow
+def test_full_size_training_curves_and_the_retrained_forest_reach_their_errors(spark, small):
+    jobs = (training.boosting_round_curve, training.neural_training_history, publishing.retrain_served_forest)
+    curves, history, forest = run_together(spark, [lambda job=job: job(spark, small).toPandas() for job in jobs])
+    assert len(curves) == 200 and curves.query("round == 100").test_rmse.max() <= 0.33
+    assert sorted(history.epoch) == list(range(1, 51)) and history.query("epoch == 50").val_loss.item() <= 0.25
+
+    def rmse(rows, column):
+        return ((rows[column] - rows.aqi) ** 2).mean() ** 0.5
+
+    test = forest.query("split == 'test'")
+    assert rmse(test, "predicted_aqi") < rmse(test, "previous_aqi") <= 0.19 and rmse(forest, "predicted_aqi") <= 0.17
+
+
+@pytest.mark.usefixtures("brief_training")
+def test_models_do_not_depend_on_the_clusters_size(spark, small, monkeypatch):
+    def train(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        session.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+        predictions = by_key(training.fit_neural(session, small)).predicted_aqi
+        return predictions, training.rank_features(session, small).collect()
+
+    (few_predictions, few_ranks), (many_predictions, many_ranks) = train(1), train(13)
+    np.testing.assert_allclose(few_predictions, many_predictions, rtol=1e-9)
+    assert few_ranks == many_ranks
+
+
+@pytest.mark.usefixtures("brief_training")
+def test_a_retrained_forest_keeps_its_settings_and_serves_the_forecast(spark, tiny, tmp_path):
+    first = by_key(publishing.retrain_served_forest(spark, tiny, str(tmp_path), forest_depth=4, forest_bins=16))
+    again = publishing.retrain_model(spark, f"{tmp_path}/training", f"{tmp_path}/registry")
+    np.testing.assert_array_equal(by_key(again.where("aqi IS NOT NULL")).predicted_aqi, first.predicted_aqi)
+    assert not forecasts.forecast_report(spark, tiny, str(tmp_path)).isEmpty()
+    registry = Registry(spark, f"{tmp_path}/registry")
+    assert registry.list_versions(forecasts.REPORT_MODEL).count() == 3
+    assert registry.learner(forecasts.REPORT_MODEL) == replace(CANDIDATES["random_forest"], depth=4, bins=16)
+
+
+@pytest.mark.usefixtures("brief_training")
+def test_the_hourly_forecast_has_true_windows_and_follows_the_providers_index(spark, small):
+    report = forecasts.hourly_aqi_forecast(spark, small)
+    assert_matches_specification(report.drop("predicted_aqi"), small, "hourly_forecast_features")
+    assert report.selectExpr("avg(abs(predicted_aqi - provider_aqi))").first()[0] <= 0.15
+
+
 @pytest.mark.usefixtures("brief_training")
 @pytest.mark.parametrize(
     "job", [training.fit_random_forest, training.fit_boosted_deep, training.fit_boosted_light, training.fit_neural]
