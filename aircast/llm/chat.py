@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircast.llm.chat_template import BEGIN, parse_turns, render_turn, unescape
+from aircast.sources.scratch import materialize
 
 SECTION_TURNS = 1024
 
@@ -78,7 +79,8 @@ def _gather(sectioned: DataFrame) -> DataFrame:
 def _with_context(sectioned: DataFrame, history_turns: int) -> DataFrame:
     """A row per section: the `system` turn, and `turns`, of which the first `carried` come from earlier sections."""
     extents = sectioned.groupBy("conversation").agg((F.min("section") < F.max("section")).alias("is_long"))
-    long_ones = _gather(sectioned.join(extents.where("is_long"), "conversation", "left_semi"))
+    # Once this list is stored Spark knows how short it is, and need not shuffle all texts to look them up in it.
+    long_ones = _gather(sectioned.join(materialize(extents.where("is_long")), "conversation", "left_semi"))
     opening_system = F.filter(F.slice("turns", 1, 1), lambda turn: turn.role == "system")
     rims = long_ones.select(
         "conversation", "section", opening_system.alias("system"), _last(F.col("turns"), history_turns).alias("tail")
