@@ -60,6 +60,8 @@ class Forest:
             featureSubsetStrategy="all",
             bootstrap=True,
             cacheNodeIds=True,
+            # Every running task holds this much in split histograms, and more does not make it faster.
+            maxMemoryInMB=64,
             seed=self.seed,
             **_COLUMNS,
         )
