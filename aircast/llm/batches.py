@@ -1,4 +1,4 @@
-"""Helpers for the Arrow batches that tasks receive."""
+"""Helpers for tasks that work on Arrow batches."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2**22
 
@@ -53,7 +54,7 @@ class Chunks:
 
 
 class ChunkMemo:
-    """Remembers a result for the first chunks that a task meets, which include the frequent ones.
+    """Remembers a result for the first chunks that it meets, which include the frequent ones.
 
     `compute` gets unknown chunks in sorted lists of bounded length, and returns one result of type `kind` for each.
     """
@@ -72,3 +73,20 @@ class ChunkMemo:
         if len(self._chunks) < _REMEMBERED_CHUNKS:
             self._chunks, self._results = pa.concat_arrays([self._chunks, new]), results
         return results.take(places)
+
+
+class PerWorker:
+    """An object that each Python worker builds once from broadcast data, so that its caches outlast a task.
+
+    A worker runs one task at a time, and forgets the object along with the broadcast. Caches change no result.
+    """
+
+    def __init__(self, spark: SparkSession, build: Callable, data: object):
+        self._build, self._slot = build, spark.sparkContext.broadcast({"data": data})
+
+    def get(self):
+        """This process's own copy."""
+        slot = self._slot.value
+        if "built" not in slot:
+            slot["built"] = self._build(slot["data"])
+        return slot["built"]

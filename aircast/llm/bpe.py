@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aircast.errors import InvalidDataError
-from aircast.llm.batches import ChunkMemo, Chunks, raw_bytes, slices, text_slices
+from aircast.llm.batches import ChunkMemo, Chunks, PerWorker, raw_bytes, slices, text_slices
 from aircast.llm.bpe_trie import TrieEncoder
 from aircast.llm.documents import valid_text
 from aircast.sources.files import read_bytes
@@ -62,7 +62,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class Codec:
-    """A tokenizer file, ready for the batches of one task."""
+    """A tokenizer file, ready to convert batches."""
 
     def __init__(self, spec: dict):
         model = spec["model"]
@@ -148,15 +148,12 @@ def _encoded(codec: Codec, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _with_codec(rows: DataFrame, tokenizer_path: str, convert: Callable, columns: str) -> DataFrame:
     """Run `convert` on every batch. The file is read once and broadcast, so executors need no copy of it."""
-    content = read_bytes(rows.sparkSession, tokenizer_path)
-    _require_supported(json.loads(content))
-    shared = rows.sparkSession.sparkContext.broadcast(content)
+    spec = json.loads(read_bytes(rows.sparkSession, tokenizer_path))
+    _require_supported(spec)
+    codec = PerWorker(rows.sparkSession, Codec, spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
-        for batch in batches:
-            codec = codec or Codec(json.loads(shared.value))
-            yield from convert(codec, batch)
+        return (part for batch in batches for part in convert(codec.get(), batch))
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {columns}")
 
