@@ -36,9 +36,9 @@ def format_chats(
     A conversation is gathered in sections of `section_turns` turn numbers, so a very long one is spread over tasks.
     A section starts a new window, and the system turn and history carry over.
 
-    Returns `conv_id`; `section` and `window`, which order the windows; `text`; `n_tokens`; `over_budget`;
-    `repeated_turns`, the number of leading turns seen before; and `loss_spans`, each a `start` from 0 and a `length`
-    in code points.
+    Returns `conv_id`; `section` and `window`, which order the windows; the conversation's `n_sections`; `text`;
+    `n_tokens`; `over_budget`; `repeated_turns`, the number of leading turns seen before; and `loss_spans`, each a
+    `start` from 0 and a `length` in code points. Grouping the result by `conv_id` and `section` needs no shuffle.
 
     No turn is cut: one that cannot fit gets a window without history, marked `over_budget`. A null text or role is
     empty. Every row is a turn, repeated ones too. Ties are ordered by role and text, null turn numbers come last, and
@@ -66,47 +66,67 @@ def _sectioned(turns: DataFrame, tokens: Column | None, section_turns: int) -> D
     counted = F.regexp_count(text, F.lit(r"[\p{L}\p{M}\p{N}]+|\S")) if tokens is None else tokens
     cost = F.greatest(counted.cast("long"), F.lit(0)) + _MARKER_TOKENS
     return turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.coalesce(F.expr(f"turn div {section_turns}"), F.lit(_UNNUMBERED_SECTION)).alias("section"),
         F.struct("turn", role.alias("role"), text.alias("text"), cost.alias("tokens")).alias("turn"),
     )
 
 
-def _gather(sectioned: DataFrame) -> DataFrame:
-    return sectioned.groupBy("conversation", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_list("turn")).alias("turns")
+
+
+def _opening_system() -> Column:
+    return F.filter(F.slice("turns", 1, 1), lambda turn: turn.role == "system")
 
 
 def _with_context(sectioned: DataFrame, history_turns: int) -> DataFrame:
-    """A row per section: the `system` turn, and `turns`, of which the first `carried` come from earlier sections."""
-    extents = sectioned.groupBy("conversation").agg((F.min("section") < F.max("section")).alias("is_long"))
+    """A row per section: the `system` turn, and `turns`, of which the first `carried` come from earlier sections.
+
+    A section's context travels in the same shuffle as its turns.
+    """
+    rows = sectioned.unionByName(_contexts(sectioned, history_turns), allowMissingColumns=True)
+    sections = rows.groupBy("conv_id", "section").agg(
+        _turns_in_order(),
+        F.first("context", ignorenulls=True).alias("context"),
+        F.coalesce(F.max("n_sections"), F.lit(1)).alias("n_sections"),
+    )
+    without_system = F.filter("turns", lambda turn, index: (index > 0) | (turn.role != "system"))
+    return sections.select(
+        "conv_id",
+        "section",
+        "n_sections",
+        F.col("context").isNotNull().alias("continues"),
+        F.coalesce("context.system", _opening_system()).alias("system"),
+        F.coalesce(F.concat("context.history", "turns"), without_system).alias("turns"),
+        F.coalesce(F.array_size("context.history"), F.lit(0)).alias("carried"),
+    )
+
+
+def _contexts(sectioned: DataFrame, history_turns: int) -> DataFrame:
+    """For conversations of several sections, their number, and the `context` that each later one inherits."""
+    keyed = sectioned.withColumn("conversation", F.struct("conv_id"))
+    extents = keyed.groupBy("conversation").agg((F.min("section") < F.max("section")).alias("is_long"))
     # Once this list is stored Spark knows how short it is, and need not shuffle all texts to look them up in it.
-    long_ones = _gather(sectioned.join(materialize(extents.where("is_long")), "conversation", "left_semi"))
-    opening_system = F.filter(F.slice("turns", 1, 1), lambda turn: turn.role == "system")
-    rims = long_ones.select(
-        "conversation", "section", opening_system.alias("system"), _last(F.col("turns"), history_turns).alias("tail")
+    long_ones = keyed.join(materialize(extents.where("is_long")), "conversation", "left_semi")
+    sections = long_ones.groupBy("conv_id", "section").agg(_turns_in_order())
+    rims = sections.select(
+        "conv_id", "section", _opening_system().alias("system"), _last(F.col("turns"), history_turns).alias("tail")
     )
-    in_order = Window.partitionBy("conversation").orderBy("section")
+    conversation = Window.partitionBy("conv_id")
+    in_order = conversation.orderBy("section")
     earlier_tails = F.flatten(F.collect_list("tail").over(in_order.rowsBetween(-max(history_turns, 1), -1)))
     inherited = rims.select(
-        "conversation",
+        "conv_id",
         "section",
+        F.count("*").over(conversation).alias("n_sections"),
         F.first("system").over(in_order).alias("system"),
         _last(earlier_tails, history_turns).alias("history"),
         (F.row_number().over(in_order) > 1).alias("continues"),
     )
     history = F.filter("history", lambda turn: ~F.array_contains("system", turn))
-    context = inherited.where("continues").withColumn("history", history)
-
-    joined = _gather(sectioned).join(context, ["conversation", "section"], "left")
-    without_system = F.filter("turns", lambda turn, index: (index > 0) | (turn.role != "system"))
-    return joined.select(
-        "conversation.conv_id",
-        "section",
-        F.col("continues").isNotNull().alias("continues"),
-        F.coalesce("system", opening_system).alias("system"),
-        F.coalesce(F.concat("history", "turns"), without_system).alias("turns"),
-        F.coalesce(F.array_size("history"), F.lit(0)).alias("carried"),
-    )
+    context = F.when(F.col("continues"), F.struct("system", history.alias("history")))
+    return materialize(inherited.select("conv_id", "section", "n_sections", context.alias("context")))
 
 
 def _choose_spans(sections: DataFrame, budget: Budget) -> DataFrame:
@@ -144,7 +164,7 @@ def _choose_spans(sections: DataFrame, budget: Budget) -> DataFrame:
             (budget.tokens - room + tokens_between(span["first"], stop)).alias("n_tokens"),
         )
 
-    return planned.select("conv_id", "section", F.inline(F.transform("spans", contents)))
+    return planned.select("conv_id", "section", "n_sections", F.inline(F.transform("spans", contents)))
 
 
 def _render(windows: DataFrame, budget: Budget) -> DataFrame:
@@ -163,6 +183,7 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
         "conv_id",
         "section",
         "window",
+        "n_sections",
         F.concat(F.lit(BEGIN), F.array_join("strings", "")).alias("text"),
         "n_tokens",
         (F.col("n_tokens") > budget.tokens).alias("over_budget"),

@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from aircast.llm import bpe, chat, warc
@@ -66,11 +66,20 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read each back from its windows as counts and digests of its turns and targets."""
+    """Format conversations, then read each back from its windows as counts and digests of its turns and targets.
+
+    A conversation of one section is digested in the task that formatted it. Only longer ones are shuffled again.
+    """
+    windows = chat.format_chats(turns).withColumn("turns", chat.new_turns())
+    undivided = windows.where(F.col("n_sections") == 1).groupBy("conv_id", "section")
+    divided = windows.where(F.col("n_sections") > 1).groupBy("conv_id")
+    return _read_back(undivided).union(_read_back(divided))
+
+
+def _read_back(windows: GroupedData) -> DataFrame:
     turn_text = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     part = F.struct("section", "window", F.array_join(turn_text, "").alias("turns"), chat.loss_text().alias("loss"))
-    windows = chat.format_chats(turns).withColumn("turns", chat.new_turns())
-    conversations = windows.groupBy("conv_id").agg(
+    conversations = windows.agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(part)).alias("parts"),
         F.sum(F.length("text")).alias("formatted_chars"),

@@ -101,3 +101,8 @@ def test_escaping_hides_all_control_strings_and_can_be_undone(spark):
 
 def test_an_empty_table_has_no_windows(spark):
     assert chat_digests(table(spark, [], SCHEMA)).isEmpty()
+
+
+def test_texts_are_shuffled_once_even_if_the_windows_are_grouped_by_section(spark):
+    sections = format_chats(table(spark, ODD_TURNS, SCHEMA)).groupBy("conv_id", "section").agg(F.max("text"))
+    assert sections._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
