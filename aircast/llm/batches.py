@@ -33,6 +33,11 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def code_points(texts: pa.Array) -> np.ndarray:
+    """The characters of all texts back to back, as numbers."""
+    return np.frombuffer(raw_bytes(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+
+
 class Chunks:
     """Texts cut into chunks, so that work is done once per `distinct` chunk.
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aircast.llm.batches import raw_bytes, text_slices
+from aircast.llm.batches import code_points, text_slices
 from aircast.llm.documents import valid_text
 
 ORDER = 5
@@ -22,6 +22,7 @@ CELLS = 4_194_301
 _HASH_BASE = 1_000_003
 _PRIOR_WEIGHT = 4.0
 _ALPHABET_SIZE = 1000
+_HASHED_BYTES = 2**16
 
 
 def count_ngrams(docs: DataFrame, cells: int = CELLS) -> np.ndarray:
@@ -44,14 +45,13 @@ def count_ngrams(docs: DataFrame, cells: int = CELLS) -> np.ndarray:
 
 def surprise(counts: np.ndarray, context: str, character: str) -> float:
     """The negative log probability of a character after a context. Each shorter context is the prior of the next."""
-    probability = 1 / _ALPHABET_SIZE
-    for start in range(len(context), -1, -1):
-        cell = 0
-        for earlier in context[start:]:
-            cell = (cell * _HASH_BASE + ord(earlier)) % len(counts)
+    probability, cells, code = 1 / _ALPHABET_SIZE, len(counts), ord(character)
+    cell, place_value = 0, 1
+    for earlier in reversed(f" {context}"):
         seen = counts.item(cell)
-        followed = min(counts.item((cell * _HASH_BASE + ord(character)) % len(counts)), seen)
+        followed = min(counts.item((cell * _HASH_BASE + code) % cells), seen)
         probability = (followed + _PRIOR_WEIGHT * probability) / (seen + _PRIOR_WEIGHT)
+        cell, place_value = (cell + ord(earlier) * place_value) % cells, place_value * _HASH_BASE % cells
     return -math.log(probability)
 
 
@@ -64,15 +64,23 @@ def only_words(lower_case: pa.Array) -> pa.Array:
 def _add_ngrams(texts: pa.Array, counts: np.ndarray) -> None:
     """Each distinct token is read once, and weighted by how often it occurs. Cell 0 is the empty n-gram."""
     tokens, frequencies = pc.ascii_split_whitespace(texts).flatten().value_counts().flatten()
-    words = only_words(pc.utf8_lower(tokens))
-    characters = np.frombuffer(raw_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
-    weights = np.repeat(frequencies.to_numpy(), pc.utf8_length(words).to_numpy())
-    is_letter = characters != ord(" ")
+    words = pc.binary_join_element_wise("", pc.utf8_lower(tokens).cast(pa.string()), "", " ")
+    for rows in text_slices(words, _HASHED_BYTES):
+        _add_words(words[rows], frequencies[rows], counts)
+
+
+def _add_words(words: pa.Array, frequencies: pa.Array, counts: np.ndarray) -> None:
+    written = code_points(words)
+    is_letter = np.char.isalpha(written.view("<U1"))
+    characters = np.where(is_letter, written, ord(" "))
     ends = np.flatnonzero(is_letter | np.roll(is_letter, -1))
+    weights = np.repeat(frequencies.to_numpy(), pc.utf8_length(words).to_numpy())[ends]
     cells = np.zeros(len(ends), np.int64)
-    counts[0] += weights[ends].sum()
+    counts[0] += weights.sum()
     for length in range(ORDER):
         cells = (cells * _HASH_BASE + characters[ends]) % len(counts)
-        np.add.at(counts, cells, weights[ends])
-        goes_on = is_letter[ends] | (length == 0)
-        cells, ends = cells[goes_on], ends[goes_on] + 1
+        np.add.at(counts, cells, weights)
+        if length:
+            goes_on = is_letter[ends]
+            cells, ends, weights = cells[goes_on], ends[goes_on], weights[goes_on]
+        ends += 1

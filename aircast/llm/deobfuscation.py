@@ -3,9 +3,11 @@
 A text is a lattice in which each character has several readings: itself, a letter that it resembles, nothing if it
 only spaces a word out, or fewer copies if it is repeated. Each reading has a channel cost, and Viterbi decoding finds
 the path whose costs and language-model surprise add up to the least. The model forgets its context at the end of a
-word, so a text is decoded in independent chunks, each distinct one once.
+word, so a text is decoded in independent chunks, each distinct one once. Most chunks have only one reading, and are
+told from the others a whole array at a time.
 """
 
+import math
 import re
 import string
 from functools import lru_cache, partial
@@ -14,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aircast.llm.batches import ChunkMemo, Chunks, raw_bytes
+from aircast.llm.batches import ChunkMemo, Chunks, code_points, raw_bytes
 from aircast.llm.char_model import ORDER, surprise
 
 # The letters that a digit or symbol may stand for.
@@ -51,22 +53,20 @@ REPEAT_COST = 1.0
 DISGUISE_COST = 4.0
 
 _COLUMNS = re.compile(r"(?s)(?P<plain>(?:([^\W\d_])(?!\2))+)|(.)\3*")
-_SUSPICIOUS = re.compile(
-    "|".join(
-        [
-            r"([^\W\d_])\1\1",
-            f"[{re.escape(''.join(symbol for symbol in LEETSPEAK if symbol not in TRAILING_MARKS))}]",
-            rf"[{re.escape(TRAILING_MARKS)}]\w",
-            rf"\w[{re.escape(SPACERS + TRAILING_MARKS)}]+\w",
-        ]
-    )
+_WORD_CHARACTER = r"[\pL\pN_]"
+_STANDS_IN_OR_SPACES = "|".join(
+    [
+        f"[{re.escape(''.join(symbol for symbol in LEETSPEAK if symbol not in TRAILING_MARKS))}]",
+        f"[{re.escape(TRAILING_MARKS)}]{_WORD_CHARACTER}",
+        f"{_WORD_CHARACTER}[{re.escape(SPACERS + TRAILING_MARKS)}]+{_WORD_CHARACTER}",
+    ]
 )
-_DOUBLE = re.compile(r"([^\W\d_])\1")
 _LAST_WORD_CHARACTER = re.compile(r"(?s).*[^\W_]")
 _FRAGMENT_BYTES = 2
 _REMEMBERED = 2**17
 
-Lattice = list[list[tuple[str, float]]]
+Readings = tuple[tuple[str, float], ...]
+Lattice = list[Readings]
 
 
 class Restorer:
@@ -74,6 +74,7 @@ class Restorer:
 
     def __init__(self, counts: np.ndarray):
         self._surprise = lru_cache(_REMEMBERED)(partial(surprise, counts))
+        self._stutters = lru_cache(_REMEMBERED)(self._is_stutter)
         self._decoded = ChunkMemo(self._decode_chunks, pa.string())
 
     def restore(self, texts: pa.Array) -> pa.Array:
@@ -81,40 +82,55 @@ class Restorer:
         framed = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", "\n")
         data, bounds = raw_bytes(framed)
         chunks = Chunks(data, bounds, _firm_breaks(data))
-        joined = pc.binary_join(chunks.per_text(self._decoded.results(chunks.distinct), slice(0, len(texts))), "")
+        in_doubt = pa.array(self._in_doubt(chunks.distinct))
+        decoded = self._decoded.results(chunks.distinct.filter(in_doubt))
+        readings = pc.replace_with_mask(chunks.distinct.cast(pa.string()), in_doubt, decoded)
+        joined = pc.binary_join(chunks.per_text(readings, slice(0, len(texts))), "")
         return pc.utf8_slice_codeunits(joined, 1, -1)
 
+    def _in_doubt(self, chunks: pa.Array) -> np.ndarray:
+        """Which chunks have other readings. Each starts with white space, so no repetition spans two of them."""
+        in_doubt = np.array(pc.match_substring_regex(chunks, _STANDS_IN_OR_SPACES))
+        characters = np.pad(code_points(chunks), (0, 1), constant_values=ord(" "))
+        doubles = np.flatnonzero(characters[:-2] == characters[1:-1])
+        surroundings = characters[doubles[:, None] + np.arange(-1, 3)].clip(min=ord(" ")).view("<U4").ravel()
+        stutters = doubles[np.fromiter(map(self._stutters, surroundings.tolist()), bool)]
+        in_doubt[np.searchsorted(np.cumsum(pc.utf8_length(chunks)), stutters, side="right")] = True
+        return in_doubt
+
+    def _is_stutter(self, four: str) -> bool:
+        """A doubled letter between two other characters is just spelling, unless it surprises the model."""
+        if not four[1].isalpha():
+            return False
+        return four[3] == four[1] or self.read(four[:2], four[2:])[0] > DISGUISE_COST + REPEAT_COST
+
     def _decode_chunks(self, chunks: list[str]) -> list[str]:
-        return [self._decode(chunk) if self._in_doubt(chunk) else chunk for chunk in chunks]
-
-    def _in_doubt(self, chunk: str) -> bool:
-        """Whether a chunk has other readings. A doubled letter is just spelling, unless it surprises the model."""
-        if _SUSPICIOUS.search(chunk):
-            return True
-        for double in _DOUBLE.finditer(chunk):
-            second = double.start() + 1
-            context = chunk[max(second - 2, 0) : second]
-            if self.read(context, f"{chunk} "[second : second + 2])[0] > DISGUISE_COST + REPEAT_COST:
-                return True
-        return False
+        return list(map(self._decode, chunks))
 
     def _decode(self, chunk: str) -> str:
         columns = lattice(chunk)
         as_written = self.read(" ", f"{chunk} ")[0] + sum(readings[0][1] for readings in columns)
-        cost, text = self.viterbi(columns)
-        return text if cost + DISGUISE_COST < as_written else chunk
+        return self.viterbi(columns, below=as_written - DISGUISE_COST)[1] or chunk
+
+    def viterbi(self, columns: Lattice, below: float = math.inf) -> tuple[float, str | None]:
+        """The cheapest path's cost and text, or no text if none costs less than `below`.
 
-    def viterbi(self, columns: Lattice) -> tuple[float, str]:
-        """The cheapest path's cost and text. One path is kept into each context of the model, as a linked list."""
+        One path is kept into each context of the model, as a linked list. Costs only grow, so a path is given up as
+        soon as it reaches the bound.
+        """
         paths = {" ": (0.0, None)}
-        for readings in [*columns, [(" ", 0.0)]]:
+        for readings in [*columns, ((" ", 0.0),)]:
             extended = {}
             for context, (cost, path) in paths.items():
                 for reading, channel_cost in readings:
+                    if cost + channel_cost >= below:
+                        continue
                     model_cost, after = self.read(context, reading)
                     total = cost + channel_cost + model_cost
-                    if after not in extended or total < extended[after][0]:
+                    if total < (extended[after][0] if after in extended else below):
                         extended[after] = total, (path, reading)
+            if not extended:
+                return math.inf, None
             paths = extended
         (cost, (path, _)), backwards = paths[" "], []
         while path:
@@ -138,28 +154,29 @@ class Restorer:
 def lattice(chunk: str) -> Lattice:
     """The readings of each part of a chunk, with their channel costs. A chunk without letters stays as it is."""
     if not any(map(str.isalpha, chunk)):
-        return [[(chunk, 0.0)]]
+        return [((chunk, 0.0),)]
     last = _LAST_WORD_CHARACTER.match(chunk).end()
     return [
-        [(part[0], 0.0)] if part["plain"] else _readings(part[0], leading=not part.start(), trailing=part.end() > last)
+        ((part[0], 0.0),) if part["plain"] else _readings(part[0], leading=not part.start(), trailing=part.end() > last)
         for part in _COLUMNS.finditer(chunk)
     ]
 
 
-def _readings(run: str, leading: bool, trailing: bool) -> list[tuple[str, float]]:
+@lru_cache(1024)
+def _readings(run: str, leading: bool, trailing: bool) -> Readings:
     """The ways to read a run of one character, starting with the literal one."""
     character, is_letter = run[0], run[0].isalpha()
     readings = [(run, 0.0 if is_letter or character.isspace() else SYMBOL_COST)]
     if character in SPACERS and not (leading or trailing):
         readings.append(("", SPACER_COST))
     if trailing and character in TRAILING_MARKS:
-        return readings
+        return tuple(readings)
     for letter in character if is_letter else LEETSPEAK.get(character, ""):
         for copies in range(1, min(len(run), 2) + 1):
             if letter * copies != run:
                 cost = (0.0 if is_letter else LEET_COST) + (REPEAT_COST if copies < len(run) else 0.0)
                 readings.append((letter * copies, cost))
-    return readings
+    return tuple(readings)
 
 
 def _firm_breaks(data: np.ndarray) -> np.ndarray:

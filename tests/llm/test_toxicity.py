@@ -93,3 +93,12 @@ def test_without_a_toxic_example_nothing_is_dropped(spark, labels):
 def test_held_out_accuracy(spark, small):
     rates = held_out_rates(spark, toxicity_scores(spark, small), small, "toxic")
     assert rates[1] > 0.8 and rates[0] < 0.03
+
+
+def test_a_bound_gives_up_only_paths_that_cannot_meet_it(model):
+    restorer, draw = Restorer(model.counts.value), random.Random(2)
+    for _ in range(100):
+        columns = lattice("".join(draw.choices("idiotss10$!.* ", k=9)))
+        cost, _ = restorer.viterbi(columns)
+        assert restorer.viterbi(columns, below=cost + 1e-9)[0] == cost
+        assert restorer.viterbi(columns, below=cost) == (math.inf, None)
