@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from aircast.catalog import job
 from aircast.columns import OBSERVATION_KEY, STATION
-from aircast.functions.time import utc_date
+from aircast.functions.time import HOUR, bucket, utc_date
 from aircast.operators import hourly
 from aircast.operators.fetches import fetch_current_hour
 from aircast.operators.revisions import ACTION
 from aircast.operators.snapshots import nest_payloads
 from aircast.plans.stations import read_locations
+from aircast.sources.compaction import FILE, FILE_ROWS, compact, replaced_files, with_files
 from aircast.sources.inputs import read_input
 from aircast.sources.landing import land_snapshots
 from aircast.sources.schemas import HOURLY_ROW
@@ -95,6 +96,34 @@ def append_features(spark: SparkSession, rows_path: str, store_path: str) -> Dat
     return store.read().drop("snapshot_id")
 
 
+@job
+def compact_features(spark: SparkSession, store_path: str, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Merge the small files that hourly appends leave in the feature store into files of about `file_rows` rows.
+
+    No row changes, dates that are already compact stay untouched, and a stop leaves the store as it was. Returns each
+    date's counts and means as read back, with its number of files before and after.
+    """
+    store = _feature_store(spark, store_path)
+    before = materialize(with_files(store).groupBy("store_date").agg(F.count_distinct(FILE).alias("files_before")))
+    compact(store, file_rows)
+    after = with_files(store).groupBy("store_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(STATION).alias("stations"),
+        F.count_distinct(bucket("timestamp", HOUR)).cast("int").alias("hours"),
+        F.avg("aqi").alias("mean_aqi"),
+        F.avg("pm2_5").alias("mean_pm2_5"),
+        F.count_distinct(FILE).alias("files_after"),
+    )
+    compared = after.join(before.withColumnRenamed("store_date", "date"), F.col("store_date").eqNullSafe(F.col("date")))
+    return compared.select(*after.columns[:-1], "files_before", "files_after")
+
+
+@job
+def replaced_feature_files(spark: SparkSession, store_path: str) -> DataFrame:
+    """List the feature store's files that compaction has replaced. A retention job can delete them, after a while."""
+    return replaced_files(_feature_store(spark, store_path))
+
+
 @job
 def upsert_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one hourly row per station and timestamp, with landed snapshots replacing stored rows.

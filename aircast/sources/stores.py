@@ -65,22 +65,33 @@ class _Store:
 
 @dataclass(frozen=True)
 class AppendStore(_Store):
-    """A plain partitioned Parquet folder whose stored rows never change. It is created by the first append."""
+    """Parquet files whose stored rows never change. The store is created by the first append.
+
+    It starts as a plain partitioned folder. Each compaction publishes a version, which lists the files then in use by
+    period, and whose folder takes the later appends.
+    """
 
     schema: str
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """All stored rows, or those of some periods. An absent store is empty."""
-        stored = self._parts_in(self.path)
-        parts = sorted(stored if periods is None else stored & _part_names(periods))
-        if not parts:
+        paths = self.locations(periods)
+        if not paths:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part}" for part in parts))
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def locations(self, periods: Collection[int] | None = None) -> list[str]:
+        """The files and folders that hold all stored rows, or those of some periods."""
+        inbox, listed = self._layout()
+        places = [(part, f"{inbox}/{part}") for part in self._parts_in(inbox)]
+        places += [(part, f"{self.path}/{name}") for part, names in listed.items() for name in names]
+        wanted = None if periods is None else _part_names(periods)
+        return sorted(path for part, path in places if wanted is None or part in wanted)
 
     def append(self, rows: DataFrame) -> None:
         """Add all `rows`, matching columns by name."""
-        fields = as_struct(self.schema)
-        self._write(rows.select(*fields.names).to(fields), self.path)
+        fields, (inbox, _) = as_struct(self.schema), self._layout()
+        self._write(rows.select(*fields.names).to(fields), inbox)
 
     def append_new(self, rows: DataFrame, key: str) -> set[int]:
         """Add the rows whose `key` is not stored yet, and return the periods of all `rows`.
@@ -93,6 +104,10 @@ class AppendStore(_Store):
             self.append(rows.join(self.read(periods).select(key), key, "left_anti"))
         return periods
 
+    def _layout(self) -> tuple[str, dict[str, list[str]]]:
+        manifest = Versions(self.spark, self.path).manifest()
+        return (f"{self.path}/{manifest['folder']}", manifest["files"]) if manifest else (self.path, {})
+
 
 @dataclass(frozen=True)
 class KeyedStore(_Store):
