@@ -1,18 +1,18 @@
 """The numbers behind the charts: histograms, density curves, weighted scatter points and samples.
 
-These operators first measure their input and then read it again, so it should be a stored table. What they
-broadcast is one row per requested column.
+These operators first measure their input and then read it again, so it should be a stored table. A caller that has
+measured the columns passes their `summaries` and saves that pass. What is broadcast is one row per requested column.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aircast.columns import OBSERVATION_KEY
 from aircast.functions.randomness import SEED, uniform_draw
-from aircast.operators.summaries import column_values, summarize
+from aircast.operators.summaries import Summary, column_values, summarize
 from aircast.operators.windows import top_rows
 from aircast.sources.inputs import small_table
 from aircast.sources.scratch import materialize
@@ -24,13 +24,16 @@ CURVE_POINTS = 200
 POOLS_PER_BANDWIDTH = 32
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histogram(
+    df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS, summaries: Mapping[str, Summary] | None = None
+) -> DataFrame:
     """Counts in equal-width bins from each column's minimum to its maximum, empty bins included.
 
     The last bin is closed. A constant column is widened by 0.5 each way, and one without values has no rows.
     """
-    limits = []
-    for position, (name, summary) in enumerate(summarize(df, columns).items()):
+    limits, summaries = [], summaries or summarize(df, columns)
+    for position, name in enumerate(columns):
+        summary = summaries.get(name, Summary())
         if summary.non_null:
             margin = 0.5 if summary.min == summary.max else 0.0
             limits.append((position, name, summary.min - margin, summary.max + margin))
@@ -55,7 +58,12 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS)
 
 
 def density_curve(
-    df: DataFrame, columns: Sequence[str], points: int = CURVE_POINTS, exact: bool = True, bins: int = HISTOGRAM_BINS
+    df: DataFrame,
+    columns: Sequence[str],
+    points: int = CURVE_POINTS,
+    exact: bool = True,
+    bins: int = HISTOGRAM_BINS,
+    summaries: Mapping[str, Summary] | None = None,
 ) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth, at evenly spaced points from each column's minimum to maximum.
 
@@ -63,12 +71,13 @@ def density_curve(
     close values are pooled at their mean first, so the work no longer grows with the number of distinct values.
     A column with fewer than two distinct values has no rows.
     """
+    summaries = summaries or summarize(df, columns)
     shapes = small_table(
         df.sparkSession,
         [
             (position, name, s.non_null, s.min, s.max, s.std * s.non_null**-0.2)
-            for position, (name, s) in enumerate(summarize(df, columns).items())
-            if s.std
+            for position, name in enumerate(columns)
+            if (s := summaries.get(name, Summary())).std
         ],
         "position INT, column_name STRING, n BIGINT, low DOUBLE, high DOUBLE, bandwidth DOUBLE",
     )

@@ -78,7 +78,11 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     `df` is read several times and should be a stored table.
     """
-    profiles, summaries = profile_columns(df, columns)
+    return describe_profiled(df, *profile_columns(df, columns))
+
+
+def describe_profiled(df: DataFrame, profiles: list[tuple], summaries: dict[str, Summary]) -> DataFrame:
+    """`describe_numeric` for a caller that already has the result of `profile_columns`."""
     quartiles = exact_quantiles(df, summaries, QUARTILES)
     rows = []
     for name, *profile in profiles:

@@ -34,13 +34,14 @@ def explore_feature_table(spark: SparkSession, features_path: str, out_dir: str)
     """Describe every column of a stored feature table, and compute the numbers behind its charts.
 
     Writes `overview`, `aqi_histogram`, `aqi_density`, `temperature_aqi_pairs` and `correlations`, and returns the
-    overview. The table is parsed once into a columnar copy that all five share.
+    overview. The table is parsed once into a columnar copy that all five share, and measured once.
     """
     with staged(read_flat_table(spark, features_path).drop(STATION)) as features:
+        profiles, measured = summaries.profile_columns(features, features.columns)
         reports = {
-            "overview": partial(summaries.describe_numeric, features, features.columns),
-            "aqi_histogram": partial(distributions.histogram, features, [TARGET]),
-            "aqi_density": partial(distributions.density_curve, features, [TARGET]),
+            "overview": partial(summaries.describe_profiled, features, profiles, measured),
+            "aqi_histogram": partial(distributions.histogram, features, [TARGET], summaries=measured),
+            "aqi_density": partial(distributions.density_curve, features, [TARGET], summaries=measured),
             "temperature_aqi_pairs": partial(distributions.pair_counts, features, "temperature", TARGET),
             "correlations": partial(correlation.correlation_matrix, features, _numeric_columns(features)),
         }
