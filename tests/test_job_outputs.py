@@ -129,3 +129,9 @@ def test_a_single_citys_table_gets_one_trend(spark, tmp_path):
     full, empty = (forecasts.report_trend(spark, f"{tmp_path}/{n}.csv", f"{tmp_path}/{n}") for n in ("full", "empty"))
     assert tuples(full) == [(date(2024, 1, 2), 1, None), (date(2024, 2, 1), 3, 2.0)]
     assert empty.isEmpty() and empty.columns == ["trend_date", "row_count", "aqi"]
+
+
+def test_the_trend_is_the_same_from_a_whole_training_table(spark, awkward, tmp_path):
+    features.training_table(spark, awkward, str(tmp_path), "parquet")
+    from_whole = forecasts.report_trend(spark, f"{tmp_path}/training", f"{tmp_path}/trend")
+    assert_same_rows(forecasts.daily_trend(spark, awkward).toArrow(), from_whole.toArrow())
