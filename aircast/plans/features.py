@@ -1,5 +1,6 @@
 """Jobs that build the feature table and the training table, and keep stored features right."""
 
+from contextlib import AbstractContextManager
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(history_features(read_observations(spark, data_dir)))
 
 
+def staged_features(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
+    """Like `stored_features`, for jobs whose result does not read the copy. Its space is given back after the block."""
+    return staged(history_features(read_observations(spark, data_dir)))
+
+
 @job
 def feature_table(
     spark: SparkSession,
