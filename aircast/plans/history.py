@@ -9,7 +9,7 @@ from aircast.operators import hourly, quality, snapshots
 from aircast.operators.features import HISTORY_WINDOW
 from aircast.operators.revisions import ACTION, union_rows
 from aircast.plans.feeds import join_daily_weather
-from aircast.sources.inputs import read_input
+from aircast.sources.inputs import read_input, watch_first_inputs
 from aircast.sources.scratch import output_folder
 from aircast.sources.stores import KeyedStore
 from aircast.sources.tables import read_snapshots, write_snapshots, write_table
@@ -62,6 +62,7 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, out_dir: str | N
     target = KeyedStore(spark, f"{output_folder(spark, out_dir)}/merged_history", "timestamp", OBSERVATION_KEY)
     if not target.periods():
         target.replace(read_observations(spark, data_dir).drop(*CALENDAR).withColumn(ACTION, F.lit("kept")))
+    watch_first_inputs(spark, data_dir, ["history_snapshots"], target.path)
     target.merge(join_daily_weather(spark, data_dir))
     return target.read()
 

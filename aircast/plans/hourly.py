@@ -12,7 +12,7 @@ from aircast.operators.revisions import ACTION
 from aircast.operators.snapshots import nest_payloads
 from aircast.plans.stations import read_locations
 from aircast.sources.compaction import FILE, FILE_ROWS, compact, replaced_files, with_files
-from aircast.sources.inputs import read_input
+from aircast.sources.inputs import read_input, watch_first_inputs
 from aircast.sources.landing import land_snapshots
 from aircast.sources.schemas import HOURLY_ROW
 from aircast.sources.scratch import materialize, output_folder
@@ -77,6 +77,7 @@ def append_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None
     if _feature_store(spark, f"{out}/feature_store").read().isEmpty():
         import_store_csv(spark, data_dir, out)
         append_features(spark, f"{out}/imported_rows", f"{out}/feature_store")
+    watch_first_inputs(spark, data_dir, ["store_lines"], f"{out}/feature_store")
     hourly_features(spark, data_dir, out)
     return append_features(spark, f"{out}/hourly_features", f"{out}/feature_store")
 
@@ -136,6 +137,7 @@ def upsert_feature_store(spark: SparkSession, data_dir: str, out_dir: str | None
     if not store.periods():
         imported = hourly.latest_lines(hourly.ok_lines(import_store_csv(spark, data_dir, out)))
         store.replace(imported.withColumn(ACTION, F.lit("kept")))
+    watch_first_inputs(spark, data_dir, ["store_lines"], store.path)
     store.merge(hourly.latest_snapshots(_screen_snapshots(spark, data_dir, out)))
     return store.read()
 

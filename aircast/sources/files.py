@@ -38,6 +38,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def extent(spark: SparkSession, path: str) -> dict[str, int]:
+    """The number of `files` at or under `path`, and their `bytes`."""
+    system, location = _locate(spark, path)
+    summary = system.getContentSummary(location)
+    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _locate(spark, path)

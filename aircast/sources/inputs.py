@@ -1,5 +1,7 @@
 """The raw input tables, as batches or as streams. `<data_dir>/<name>.parquet` may be a file or a folder."""
 
+import json
+import logging
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -11,6 +13,8 @@ from aircast.errors import MissingTableError
 from aircast.sources import files
 from aircast.sources.schemas import INPUT_TABLES, as_struct
 
+log = logging.getLogger(__name__)
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the input table `name` lies."""
@@ -38,6 +42,21 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(input_path(data_dir, "{" + name + "}"))
 
 
+def watch_first_inputs(spark: SparkSession, data_dir: str, names: Sequence[str], folder: str) -> None:
+    """Guard a `folder` that is built only once from these input tables.
+
+    The first call records each table's number of files and bytes there. Later calls warn of the tables that differ,
+    since their new rows are not taken in. A table that has been retired is no change.
+    """
+    paths, record = {name: input_path(data_dir, name) for name in names}, f"{folder}/_first_inputs.json"
+    extents = {name: files.extent(spark, path) for name, path in paths.items() if files.exists(spark, path)}
+    if not files.exists(spark, record):
+        files.create_file(spark, record, json.dumps(extents).encode())
+    first = json.loads(files.read_bytes(spark, record))
+    for name in (name for name in extents if extents[name] != first.get(name)):
+        log.warning("%s has changed since %s was filled from it. Use a new folder to take the change in.", name, folder)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a few computed rows, such as model weights, into a table of known size that keeps their order."""
     struct = as_struct(schema)
