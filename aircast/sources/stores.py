@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aircast.columns import STATION
 from aircast.functions.time import END_OF_TIME, WEEK, bucket
 from aircast.operators.revisions import ACTION, keep_latest
 from aircast.session import cached
@@ -26,6 +27,9 @@ PERIOD_SECONDS = WEEK
 # A period is rewritten in one piece once this many changes lie on top of it: daily, under an hourly trigger.
 CHANGES_PER_COMPACTION = 24
 
+# The `time` of a table that does not grow with the calendar, such as one row per station. It has a single period.
+TIMELESS = "0L"
+
 _ABSENT = {"version": 0, "parts": {}}
 
 
@@ -34,6 +38,11 @@ def period_of(epoch: Column | str) -> Column:
     return F.least(F.greatest(bucket(epoch, PERIOD_SECONDS), F.lit(0)), F.lit(END_OF_TIME // PERIOD_SECONDS))
 
 
+def of_stations(stations: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` of the given stations, so that a change is worked out for those alone."""
+    return rows.join(stations, STATION, "left_semi")
+
+
 def _part_names(periods: Collection[int]) -> set[str]:
     return {f"{PERIOD}={period}" for period in periods}
 

@@ -10,8 +10,7 @@ from aircast.operators.fetches import triage_responses
 from aircast.operators.spells import spell_pieces, stitch_spells
 from aircast.sources.inputs import stream_input
 from aircast.sources.scratch import output_folder, staged
-from aircast.sources.stores import PERIOD_SECONDS, AppendStore, KeyedStore, period_of
-from aircast.sources.tables import create_table, read_table, write_table
+from aircast.sources.stores import PERIOD_SECONDS, AppendStore, KeyedStore, of_stations, period_of
 from aircast.streaming.runner import run_stream
 
 INCIDENT_GAP = 3 * HOUR
@@ -49,8 +48,8 @@ def stream_alert_sessions(
         periods = alerts.append_new(batch.distinct(), "reading_id")
         if periods:
             with staged(batch.select(STATION).distinct()) as stations:
-                recut = _incident_pieces(_of(stations, alerts.read(periods)), max_gap)
-                pieces.revise(_of(stations, pieces.read(periods)), recut)
+                recut = _incident_pieces(of_stations(stations, alerts.read(periods)), max_gap)
+                pieces.revise(of_stations(stations, pieces.read(periods)), recut)
                 since = (min(periods) * PERIOD_SECONDS - max_gap) // PERIOD_SECONDS
                 _restitch(stations, pieces, incidents, since, max_gap)
 
@@ -65,15 +64,11 @@ def _incident_pieces(alerts: DataFrame, max_gap: int) -> DataFrame:
     return spell_pieces(seconds, F.lit(True), max_gap, _INCIDENT_TOTALS, PERIOD_SECONDS)
 
 
-def _of(stations: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(stations, STATION, "left_semi")
-
-
 def _restitch(stations: DataFrame, pieces: KeyedStore, incidents: KeyedStore, since: int, max_gap: int) -> None:
     """Rebuild the stations' incidents that end in the period `since` or later, from their first pieces on."""
-    reopened = _of(stations, incidents.read({period for period in incidents.periods() if period >= since}))
+    reopened = of_stations(stations, incidents.read({period for period in incidents.periods() if period >= since}))
     start = reopened.agg(F.least(F.min(period_of("first_dt")), F.lit(since))).first()[0]
-    recent = _of(stations, pieces.read({period for period in pieces.periods() if period >= start}))
+    recent = of_stations(stations, pieces.read({period for period in pieces.periods() if period >= start}))
     incidents.revise(reopened, stitch_spells(recent, max_gap, _INCIDENT_TOTALS).where(period_of("last_dt") >= since))
 
 
@@ -87,23 +82,28 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Count attempts, throttling, failures and waiting in one-hour windows that start every quarter of an hour.
 
-    Attempts are counted once into quarters, and `live_health/windows` adds up four of those, so its size and cost
-    depend only on the calendar.
+    Attempts are counted once into quarters, and `live_health/windows` adds up four of those. A batch reads only the
+    weeks around its attempts, and writes only the quarters and windows that it alters.
     """
     folder = f"{output_folder(spark, out_dir)}/live_health"
     attempts = AppendStore(spark, f"{folder}/attempts", "quarter", _ATTEMPTS)
     quarters = KeyedStore(spark, f"{folder}/quarters", "quarter", ["quarter"])
-    create_table(spark, f"{folder}/windows", ", ".join(f"{name} BIGINT" for name in ("window_start", *_HEALTH_COUNTS)))
+    windows = KeyedStore(spark, f"{folder}/windows", "window_start", ["window_start"])
+    for store in (quarters, windows):
+        store.create(", ".join(f"{name} BIGINT" for name in (*store.keys, *_HEALTH_COUNTS)))
 
     def apply_batch(batch: DataFrame) -> None:
         periods = attempts.append_new(batch.distinct(), "attempt_id")
-        quarters.replace(_count_quarters(attempts.read(periods)), periods)
-        write_table(_sliding_hours(quarters.read()), f"{folder}/windows")
+        quarters.merge(_count_quarters(attempts.read(periods)))
+        # A week's last windows reach into the next week.
+        reached = periods | {period - 1 for period in periods}
+        summed = _sliding_hours(quarters.read(reached | {period + 1 for period in periods}))
+        windows.merge(summed.where(period_of("window_start").isin(reached)))
 
     log = triage_responses(stream_input(spark, data_dir, "fetch_log", files_per_batch))
     quarter = round_down(F.unix_seconds("requested_at"), HEALTH_SLIDE).alias("quarter")
     run_stream(log.select("attempt_id", quarter, "outcome", "delay_seconds"), apply_batch, folder, every)
-    return read_table(spark, f"{folder}/windows")
+    return windows.read()
 
 
 def _count_quarters(attempts: DataFrame) -> DataFrame:

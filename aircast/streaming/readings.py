@@ -15,8 +15,7 @@ from aircast.operators.trends import TREND_DAYS
 from aircast.session import cached
 from aircast.sources.inputs import small_table, stream_input
 from aircast.sources.scratch import output_folder, staged
-from aircast.sources.stores import KeyedStore, period_of
-from aircast.sources.tables import create_table, read_table, write_table
+from aircast.sources.stores import TIMELESS, KeyedStore, of_stations, period_of
 from aircast.streaming.runner import run_stream
 
 
@@ -31,24 +30,28 @@ def stream_daily_trend(
 ) -> DataFrame:
     """Keep each station's recent daily mean AQI current in `live_trend/trend`, through late and revised readings.
 
-    A revision must replace a value, so the current readings are kept too, and the weeks that a batch touches are
-    averaged again. A station's latest date only moves forward, so a day that left its trend is never needed again.
+    A revision must replace a value, so the current readings are kept too. The stations and weeks that a batch touches
+    are averaged again, and only the days that differ are written. A station's latest date only moves forward, so a day
+    that left its trend is never needed again.
     """
     folder = f"{output_folder(spark, out_dir)}/live_trend"
     feed = stream_input(spark, data_dir, "air_readings", files_per_batch).select(*READING_KEY, *READING_ORDER, TARGET)
     readings = KeyedStore(spark, f"{folder}/readings", "dt", READING_KEY)
+    trend = KeyedStore(spark, f"{folder}/trend", TIMELESS, [STATION, "trend_date"])
     readings.create(feed.schema)
-    create_table(spark, f"{folder}/trend", "station_id BIGINT, trend_date DATE, readings BIGINT, aqi DOUBLE")
+    trend.create("station_id BIGINT, trend_date DATE, readings BIGINT, aqi DOUBLE")
 
     def apply_batch(batch: DataFrame) -> None:
         periods = readings.upsert(batch, READING_ORDER)
-        renewed = trends.daily_mean(readings.read(periods), utc_date("dt")).withColumnRenamed("date", "trend_date")
         week = period_of(F.unix_date("trend_date").cast("bigint") * DAY)
-        untouched = read_table(spark, f"{folder}/trend").where(~week.isin(periods))
-        write_table(trends.trailing_days(untouched.unionByName(renewed), days, "trend_date"), f"{folder}/trend")
+        with staged(batch.select(STATION).distinct()) as stations:
+            stored = of_stations(stations, trend.read())
+            renewed = trends.daily_mean(of_stations(stations, readings.read(periods)), utc_date("dt"))
+            known = stored.where(~week.isin(periods)).unionByName(renewed.withColumnRenamed("date", "trend_date"))
+            trend.revise(stored, trends.trailing_days(known, days, "trend_date"))
 
     run_stream(feed, apply_batch, folder, every)
-    return read_table(spark, f"{folder}/trend")
+    return trend.read()
 
 
 @job
@@ -61,20 +64,25 @@ def stream_rolling_features(
 ) -> DataFrame:
     """Keep every station's newest lag and rolling features ready for scoring in `live_features/features`.
 
-    The only state is each station's last 24 readings, however long the stream has run.
+    The only state is each station's last 24 readings, however long the stream has run. Only the stations in a batch
+    are computed again, and only the rows that differ are written.
     """
     folder = f"{output_folder(spark, out_dir)}/live_features"
     feed = incremental.window_inputs(stream_input(spark, data_dir, "air_readings", files_per_batch))
-    create_table(spark, f"{folder}/tails", feed.schema)
-    create_table(spark, f"{folder}/features", incremental.newest_features(small_table(spark, [], feed.schema)).schema)
+    tails = KeyedStore(spark, f"{folder}/tails", TIMELESS, READING_KEY)
+    features = KeyedStore(spark, f"{folder}/features", TIMELESS, [STATION])
+    tails.create(feed.schema)
+    features.create(incremental.newest_features(small_table(spark, [], feed.schema)).schema)
 
     def apply_batch(batch: DataFrame) -> None:
-        known = read_table(spark, f"{folder}/tails").unionByName(batch)
-        tails = write_table(incremental.series_tails(known), f"{folder}/tails")
-        write_table(incremental.newest_features(tails), f"{folder}/features")
+        with staged(batch.select(STATION).distinct()) as stations:
+            stored = of_stations(stations, tails.read())
+            with staged(incremental.series_tails(stored.unionByName(batch))) as renewed:
+                tails.revise(stored, renewed)
+                features.merge(incremental.newest_features(renewed))
 
     run_stream(feed, apply_batch, folder, every)
-    return read_table(spark, f"{folder}/features")
+    return features.read()
 
 
 @job

@@ -2,12 +2,13 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from functools import partial
 
 import pytest
 
 from aircast.catalog import all_jobs
-from aircast.functions.time import HOUR, WEEK
+from aircast.functions.time import DAY, HOUR, WEEK
 from aircast.session import run_together
 from aircast.sources.versions import Versions
 from aircast.streaming import monitoring, readings, runner, snapshots
@@ -85,6 +86,37 @@ def test_a_late_alert_leaves_other_stations_alone_and_a_repeat_writes_nothing(sp
         assert tuples(last_written(spark, f"{out}/{table}").select("station_id", "period")) == [(1, 0)] * rows
 
 
+def test_a_reading_writes_only_its_stations_trend_and_features_and_a_repeat_nothing(spark, tmp_path):
+    def reading(station: int, dt: int) -> dict:
+        return {"reading_id": dt + station, "station_id": station, "dt": dt, "aqi": 2}
+
+    earlier = [reading(station, day * DAY) for station in (1, 2) for day in range(31)]
+    data_dir, out = write_inputs(tmp_path / "in"), str(tmp_path / "out")
+    jobs = (readings.stream_daily_trend, readings.stream_rolling_features)
+    for delivery in (earlier, [reading(1, 31 * DAY)], [reading(2, 30 * DAY), reading(1, 0)]):
+        land(data_dir, "air_readings", [row | {"received_at": awkward_data.instant(0)} for row in delivery])
+        results = run_together(spark, [partial(job, spark, data_dir, out) for job in jobs])
+    for job, result in zip(jobs, results, strict=True):
+        assert_matches_specification(result, data_dir, job.__name__)
+    # The new day pushes the oldest one out of both the trend and the last 24 readings.
+    for table, rows in {"live_trend/trend": 2, "live_features/tails": 2, "live_features/features": 1}.items():
+        assert tuples(last_written(spark, f"{out}/{table}").select("station_id")) == [(1,)] * rows
+
+
+def test_an_attempt_writes_only_its_four_windows_even_across_weeks(spark, tmp_path):
+    def attempt(second: int) -> dict:
+        requested_at = datetime.fromtimestamp(second, timezone.utc)
+        return {"attempt_id": second, "run_id": 1, "station_id": 1, "slot": 0, "requested_at": requested_at}
+
+    data_dir, out = write_inputs(tmp_path / "in"), str(tmp_path / "out")
+    for delivery in ([HOUR, WEEK - 1, WEEK + DAY, 2 * WEEK - 1, 2 * WEEK], [WEEK], [HOUR]):
+        land(data_dir, "fetch_log", list(map(attempt, delivery)))
+        result = monitoring.stream_fetch_health(spark, data_dir, out)
+    assert_matches_specification(result, data_dir, "stream_fetch_health")
+    written = last_written(spark, f"{out}/live_health/windows").select("window_start")
+    assert tuples(written) == [(WEEK - quarters * monitoring.HEALTH_SLIDE,) for quarters in (3, 2, 1, 0)]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     data_dir, out = write_inputs(tmp_path / "in"), str(tmp_path / "out")
     versions = Versions(spark, f"{out}/live_forecast/hours")
