@@ -12,12 +12,12 @@ from aircast.operators.prepare import select_by_type, select_model_columns
 from aircast.operators.rolling import lag_features
 from aircast.operators.snapshots import forecast_slots
 from aircast.operators.windows import over_series
-from aircast.plans.features import stored_features
+from aircast.plans.features import staged_features
 from aircast.plans.forecasts import forecast_features, forecast_report
 from aircast.plans.history import read_observations
 from aircast.plans.publishing import RIDGE, publish_candidate
 from aircast.sources.inputs import read_input
-from aircast.sources.scratch import output_folder
+from aircast.sources.scratch import materialize, output_folder
 
 
 @job
@@ -26,11 +26,11 @@ def model_error_by_segment(spark: SparkSession, data_dir: str, out_dir: str | No
 
     A `registry` without that model gets one fitted on the history.
     """
-    features = stored_features(spark, data_dir)
     registry, name = Registry(spark, f"{output_folder(spark, out_dir)}/registry"), published_name(RIDGE)
-    if not registry.has(name):
-        publish_candidate(registry, RIDGE, features)
-    return metrics.regression_metrics(registry.load_model(name).score(features), [STATION, "season"])
+    with staged_features(spark, data_dir) as features:
+        if not registry.has(name):
+            publish_candidate(registry, RIDGE, features)
+        return materialize(metrics.regression_metrics(registry.load_model(name).score(features), [STATION, "season"]))
 
 
 @job

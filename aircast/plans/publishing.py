@@ -144,10 +144,14 @@ def model_registry_versions(
 
     Writes `registry`. Lists the new versions, each with its error on its own rows after being loaded back.
     """
-    features = feature_jobs.stored_features(spark, data_dir)
-    preparation = Preparation.fit(features)
+    registry = Registry(spark, f"{output_folder(spark, out_dir)}/registry")
+    with feature_jobs.staged_features(spark, data_dir) as features:
+        return materialize(_publish_growing_fits(registry, features, fits))
+
+
+def _publish_growing_fits(registry: Registry, features: DataFrame, fits: int) -> DataFrame:
+    name, preparation = published_name(RIDGE), Preparation.fit(features)
     first, last = features.where(F.isnotnull(TARGET)).agg(F.min("timestamp"), F.max("timestamp")).first()
-    registry, name = Registry(spark, f"{output_folder(spark, out_dir)}/registry"), published_name(RIDGE)
 
     known = {}
     for moment in range(1, fits + 1):
@@ -170,7 +174,8 @@ def score_feed_observations(spark: SparkSession, data_dir: str, out_dir: str | N
     out = output_folder(spark, out_dir)
     registry, name = Registry(spark, f"{out}/registry"), published_name(RIDGE)
     if not registry.has(name):
-        publish_candidate(registry, RIDGE, feature_jobs.stored_features(spark, data_dir))
+        with feature_jobs.staged_features(spark, data_dir) as features:
+            publish_candidate(registry, RIDGE, features)
     feature_jobs.feed_feature_table(spark, data_dir, out)
     return score_table(spark, f"{out}/feed_features", registry.path, f"{out}/feed_predictions", name)
 
