@@ -12,13 +12,16 @@ from aircast.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without that setting."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without that setting.
+
+    Such a session gets a new folder on its own machine, which goes with the application.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise AircastError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="aircast-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir()).path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
