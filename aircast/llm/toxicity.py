@@ -73,10 +73,13 @@ def restored_text(counts: Broadcast) -> Column:
 
 
 def _restore(batches: Iterator[pa.Array], counts: Broadcast) -> Iterator[pa.Array]:
+    """The restored texts in order, a slice at a time, so that a task never holds a second copy of its batch."""
     restorer = Restorer(counts.value)
     for texts in batches:
-        parts = [restorer.restore(texts[rows]) for rows in text_slices(texts)]
-        yield pa.chunked_array(parts, pa.string()).combine_chunks()
+        for rows in text_slices(texts):
+            yield restorer.restore(texts[rows])
+            # Arrow keeps freed memory for itself, where NumPy and the executor's JVM cannot use it.
+            pa.default_memory_pool().release_unused()
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:

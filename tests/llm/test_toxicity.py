@@ -9,6 +9,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
+from aircast.llm.batches import SLICE_BYTES
 from aircast.llm.char_model import count_ngrams, surprise
 from aircast.llm.deobfuscation import Restorer, lattice
 from aircast.llm.queries import toxicity_scores
@@ -83,6 +84,13 @@ def test_disguised_insults_are_caught_and_clean_and_odd_rows_stay(spark, model):
     assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_scores_stay_with_their_rows_when_a_batch_has_several_slices(spark, model):
+    passage = f"{prose(11, 1000)} "
+    long_text = passage * (SLICE_BYTES // len(passage) // 2)
+    rows = [(n, insulting(n, "1d10t") if n % 2 else long_text) for n in range(10)]
+    assert bag(drop_toxic(documents(spark, rows).coalesce(1), model), "doc_id") == {(n,): 1 for n in range(0, 10, 2)}
+
+
 @pytest.mark.parametrize("labels", [[], [(9004, 0)]])
 def test_without_a_toxic_example_nothing_is_dropped(spark, labels):
     harmless = fit_toxicity(documents(spark, odd_documents() if labels else []), table(spark, labels, LABELS))
