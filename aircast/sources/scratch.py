@@ -17,14 +17,12 @@ def shared_folder(spark: SparkSession) -> str:
     Such a session gets a new folder on its own machine, which goes with the application.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise AircastError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = TemporaryFolder(spark, tempfile.gettempdir()).path
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise AircastError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(named or TemporaryFolder(spark, tempfile.gettempdir()).path)
+    return named or context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
