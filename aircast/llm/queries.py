@@ -61,8 +61,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document, with the later copies of repeated line runs deleted."""
-    return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
+    """Every document, with the later copies of repeated line runs deleted, however short they are."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"), min_chars=1)
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

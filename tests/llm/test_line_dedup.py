@@ -7,6 +7,7 @@ from os.path import commonprefix
 import pytest
 
 from aircast.llm.line_dedup import deduplicate_lines
+from aircast.llm.queries import documents_without_repeated_lines
 from aircast.llm.suffix_array import suffix_array
 from aircast.session import run_together
 from aircast.sources.inputs import small_table
@@ -86,6 +87,15 @@ def test_a_shared_passage_is_reported_as_one_maximal_run_and_short_lines_stay(sp
     assert {row.doc_id: list(map(tuple, row.removed_runs)) for row in result} == {1: [], 2: [(1, 5)], 3: []}
 
 
+def test_production_settings_keep_only_the_first_copy_of_a_short_footer(spark, tmp_path):
+    # The footers are made up for the test.
+    footers = ["Subscribe to our newsletter for more stories like this.", "Back to top", "*"]
+    rows = [(number, f"{prose(number)}\n{footers[number % 3]}") for number in range(12)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = rows[:3] + [(number, prose(number)) for number in range(3, 12)]
+    assert bag(documents_without_repeated_lines(spark, str(tmp_path)), "doc_id", "text") == Counter(expected)
+
+
 def test_an_empty_table_and_bad_limits(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
