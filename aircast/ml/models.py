@@ -17,7 +17,7 @@ CANDIDATES: dict[str, Learner] = {
     "random_forest": Forest(trees=100),
     "ridge_regression": Ridge(alpha=1.0),
     "boosted_deep": Boosting(rounds=100, depth=6, rate=0.3),
-    "boosted_light": Boosting(rounds=100, depth=5, rate=0.1, min_leaf_rows=20),
+    "boosted_light": Boosting(rounds=100, depth=5, rate=0.1, min_leaf_rows=20, bins=255),
     "neural_network": Network(hidden=(64, 32), epochs=50, batch_size=32),
 }
 

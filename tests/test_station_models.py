@@ -37,6 +37,13 @@ def test_a_tree_takes_the_best_split_that_leaves_enough_rows():
         np.testing.assert_allclose(stump.predict_array(x), expected, atol=1e-12)
 
 
+def test_the_light_booster_isolates_a_peak_in_under_a_hundredth_of_the_rows():
+    x = np.arange(5100.0)[:, None]
+    y = np.where(x[:, 0] >= 5060, 5.0, 1.0)
+    fitted = CANDIDATES["boosted_light"].fit_station(whole_station, examples(x, y))
+    np.testing.assert_allclose(fitted.predict_array(x[[5000, 5090]]), [1, 5], atol=0.05)
+
+
 @pytest.mark.parametrize("name", CANDIDATES)
 def test_each_candidate_learns_as_much_from_shards_as_from_the_whole_station(name):
     (x, y), learner = noisy_steps(), CANDIDATES[name]
