@@ -55,6 +55,20 @@ def surprise(counts: np.ndarray, context: str, character: str) -> float:
     return -math.log(probability)
 
 
+def surprises(counts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """`surprise` at the last of each row of code points, after those before it. Zeros pad a short context's start."""
+    probability, cells = np.full(len(grams), 1 / _ALPHABET_SIZE), len(counts)
+    cell, place_value = np.zeros(len(grams), np.int64), 1
+    for length, earlier in enumerate(grams.T[::-1]):
+        if length:
+            cell = (cell + earlier.astype(np.int64) * place_value) % cells
+            place_value = place_value * _HASH_BASE % cells
+        seen = counts[cell].astype(float)
+        followed = np.minimum(counts[(cell * _HASH_BASE + grams[:, -1]) % cells], seen)
+        np.divide(followed + _PRIOR_WEIGHT * probability, seen + _PRIOR_WEIGHT, out=probability, where=earlier > 0)
+    return -np.log(probability)
+
+
 def only_words(lower_case: pa.Array) -> pa.Array:
     """The texts with spaces in place of everything but letters, and with a space at each end."""
     spaced = pc.replace_substring_regex(lower_case, r"[^\pL ]+", " ").cast(pa.string())

@@ -3,8 +3,9 @@
 A text is a lattice in which each character has several readings: itself, a letter that it resembles, nothing if it
 only spaces a word out, or fewer copies if it is repeated. Each reading has a channel cost, and Viterbi decoding finds
 the path whose costs and language-model surprise add up to the least. The model forgets its context at the end of a
-word, so a text is decoded in independent chunks, each distinct one once. Most chunks have only one reading, and are
-told from the others a whole array at a time.
+word, so a text is decoded in independent chunks, each distinct one once. White space ends a chunk unless it lies
+between very short fragments, or the model prefers its two sides as one word. Most chunks have only one reading, and
+are told from the others a whole array at a time.
 """
 
 import math
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from aircast.llm.batches import ChunkMemo, Chunks, code_points, raw_bytes
-from aircast.llm.char_model import ORDER, surprise
+from aircast.llm.char_model import ORDER, surprise, surprises
 
 # The letters that a digit or symbol may stand for.
 LEETSPEAK = {
@@ -40,7 +41,7 @@ LEETSPEAK = {
     "|": "il",
     "€": "e",
 }
-SPACERS = " *-./_~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+SPACERS = " \t\n\v\f\r*-./_~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 # Symbols that are plain punctuation when no letter or digit follows.
 TRAILING_MARKS = "!(*|"
 
@@ -62,7 +63,10 @@ _STANDS_IN_OR_SPACES = "|".join(
     ]
 )
 _LAST_WORD_CHARACTER = re.compile(r"(?s).*[^\W_]")
+_AMBIGUOUS = [ord(symbol) for symbol, letters in LEETSPEAK.items() if len(letters) > 1]
 _FRAGMENT_BYTES = 2
+_CONTEXT = ORDER - 1
+_PAIRS_AT_ONCE = 2**15
 _REMEMBERED = 2**17
 
 Readings = tuple[tuple[str, float], ...]
@@ -73,6 +77,7 @@ class Restorer:
     """Decodes the batches of one task under the n-gram `counts` of a character model."""
 
     def __init__(self, counts: np.ndarray):
+        self._counts = counts
         self._surprise = lru_cache(_REMEMBERED)(partial(surprise, counts))
         self._stutters = lru_cache(_REMEMBERED)(self._is_stutter)
         self._decoded = ChunkMemo(self._decode_chunks, pa.string())
@@ -81,13 +86,63 @@ class Restorer:
         """The likeliest reading of each text, in lower case."""
         framed = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", "\n")
         data, bounds = raw_bytes(framed)
-        chunks = Chunks(data, bounds, _firm_breaks(data))
+        chunks = Chunks(data, bounds, self._firm_breaks(data, bounds))
         in_doubt = pa.array(self._in_doubt(chunks.distinct))
         decoded = self._decoded.results(chunks.distinct.filter(in_doubt))
         readings = pc.replace_with_mask(chunks.distinct.cast(pa.string()), in_doubt, decoded)
         joined = pc.binary_join(chunks.per_text(readings, slice(0, len(texts))), "")
         return pc.utf8_slice_codeunits(joined, 1, -1)
 
+    def _firm_breaks(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """White space that no word reaches across. The lattice decides about the rest."""
+        breaks = _likely_breaks(data)
+        breaks[bounds[:-1]] = True
+        pieces, starts = Chunks(data, bounds, breaks), np.flatnonzero(breaks)
+        fragments = pc.utf8_trim(pieces.distinct, SPACERS)
+        numbers = pa.array(np.arange(len(fragments), dtype=np.int32))
+        codes = pieces.per_text(numbers, slice(0, len(bounds) - 1)).values.to_numpy()
+        filled = np.flatnonzero((pc.binary_length(fragments).to_numpy() > 0)[codes])
+        seams = np.flatnonzero(self._better_joined(fragments, codes[filled]))
+        lefts, rights = starts[filled[seams]], starts[filled[seams + 1]]
+        same_text = np.searchsorted(bounds, lefts, side="right") == np.searchsorted(bounds, rights, side="right")
+        for left, right in zip(lefts[same_text].tolist(), rights[same_text].tolist()):
+            breaks[left + 1 : right + 1] = False
+        return breaks
+
+    def _better_joined(self, fragments: pa.Array, codes: np.ndarray) -> np.ndarray:
+        """For each two neighbours in `codes`, whether the model prefers their fragments as one word.
+
+        Only the characters within the model's context of the seam matter, so the fragments may have any length.
+        Symbols are read as their first letters, then as their second ones, and so on.
+        """
+        lefts, rights = codes[:-1], codes[1:]
+        backwards, forwards = _openings(pc.utf8_reverse(fragments)), _openings(pc.utf8_rtrim(fragments, TRAILING_MARKS))
+        joined = self._joining_pays(_as_letters(backwards, 0)[:, ::-1], _as_letters(forwards, 0), lefts, rights)
+        is_ambiguous = np.isin(np.hstack([backwards, forwards]), _AMBIGUOUS).any(axis=1)
+        pairs = np.flatnonzero(is_ambiguous[lefts] | is_ambiguous[rights])
+        used, sides = np.unique([lefts[pairs], rights[pairs]], return_inverse=True)
+        for choice in range(1, max(map(len, LEETSPEAK.values()))):
+            tails, heads = _as_letters(backwards[used], choice)[:, ::-1], _as_letters(forwards[used], choice)
+            joined[pairs] |= self._joining_pays(tails, heads, *sides.reshape(2, -1))
+        return joined
+
+    def _joining_pays(self, tails: np.ndarray, heads: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """Whether reading on from `tails[lefts]` into `heads[rights]` saves more than that disguise would cost."""
+        cost, pays = partial(surprises, self._counts), np.zeros(len(lefts), bool)
+        closing = cost(np.pad(tails, ((0, 0), (0, 1)), constant_values=ord(" ")))
+        alone = np.pad(heads, ((0, 0), (1, 0)), constant_values=ord(" "))
+        opening = sum(cost(alone[:, : at + 1]) * (alone[:, at] > 0) for at in range(1, ORDER))
+        for start in range(0, len(lefts), _PAIRS_AT_ONCE):
+            left, right = lefts[start : start + _PAIRS_AT_ONCE], rights[start : start + _PAIRS_AT_ONCE]
+            saving = closing[left] + opening[right] - SPACER_COST - DISGUISE_COST
+            pairs = np.flatnonzero(saving > 0)
+            seams, saving = np.hstack([tails[left[pairs]], heads[right[pairs]]]), saving[pairs]
+            for at in range(_CONTEXT):
+                hopeful = np.flatnonzero((saving > 0) & (seams[:, at + _CONTEXT] > 0))
+                saving[hopeful] -= cost(seams[hopeful, at : at + ORDER])
+            pays[start + pairs] = saving > 0
+        return pays
+
     def _in_doubt(self, chunks: pa.Array) -> np.ndarray:
         """Which chunks have other readings. Each starts with white space, so no repetition spans two of them."""
         in_doubt = np.array(pc.match_substring_regex(chunks, _STANDS_IN_OR_SPACES))
@@ -179,8 +234,24 @@ def _readings(run: str, leading: bool, trailing: bool) -> Readings:
     return tuple(readings)
 
 
-def _firm_breaks(data: np.ndarray) -> np.ndarray:
-    """White space that no word reaches across: all but the spaces between fragments of one or two bytes."""
+def _openings(fragments: pa.Array) -> np.ndarray:
+    """A row of each fragment's first code points, filled up with spaces."""
+    return code_points(pc.utf8_rpad(pc.utf8_slice_codeunits(fragments, 0, _CONTEXT), _CONTEXT)).reshape(-1, _CONTEXT)
+
+
+def _as_letters(openings: np.ndarray, choice: int) -> np.ndarray:
+    """Each row with its symbols read as letters, up to a space where its word ends, and zeros from there on."""
+    read = openings.copy()
+    for symbol, letters in LEETSPEAK.items():
+        read[openings == ord(symbol)] = ord(letters[choice % len(letters)])
+    is_gap = ~np.char.isalpha(read.view("<U1"))
+    read[is_gap] = ord(" ")
+    read[is_gap.cumsum(axis=1) > is_gap] = 0
+    return read
+
+
+def _likely_breaks(data: np.ndarray) -> np.ndarray:
+    """All white space but that between fragments of one or two bytes, which say too little to be judged in pairs."""
     in_words = np.arange(256) >= 128
     in_words[list((string.ascii_lowercase + string.digits + "$@").encode())] = True
     reach = _FRAGMENT_BYTES + 1
@@ -190,4 +261,4 @@ def _firm_breaks(data: np.ndarray) -> np.ndarray:
         return is_gap[reach + offset :][: len(data)]
 
     between_fragments = (gap_at(-reach) | gap_at(1 - reach)) & (gap_at(reach - 1) | gap_at(reach))
-    return (data < ord(" ")) | ((data == ord(" ")) & ~between_fragments)
+    return (data <= ord(" ")) & ~between_fragments

@@ -6,11 +6,12 @@ import re
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from aircast.llm.batches import SLICE_BYTES
-from aircast.llm.char_model import count_ngrams, surprise
+from aircast.llm.char_model import ORDER, count_ngrams, surprise, surprises
 from aircast.llm.deobfuscation import Restorer, lattice
 from aircast.llm.queries import toxicity_scores
 from aircast.llm.toxicity import drop_toxic, fit_toxicity
@@ -63,6 +64,27 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert Restorer(model.counts.value).restore(pa.array(texts)).to_pylist() == expected
 
 
+def test_words_split_into_fragments_of_any_length_are_joined_and_caught(spark, model):
+    splits = {f"{word[:at]} {word[at:]}": word for word in INSULTS for at in range(1, len(word))}
+    splits |= {f"stu{gap}pid": "stupid" for gap in ["\t", "\n", "\r\n", "  ", "-\n"]}
+    splits |= {"wor thl ess": "worthless", "worth 1ess": "worthless", "5tu p1d": "stupid", "i\td\ti\to\tt": "idiot"}
+    restored = Restorer(model.counts.value).restore(pa.array([f"the {split} with" for split in splits]))
+    assert restored.to_pylist() == [f"the {word} with" for word in splits.values()]
+    assert drop_toxic(documents(spark, [(n, insulting(n, split)) for n, split in enumerate(splits)]), model).isEmpty()
+
+
+def test_whole_words_and_fragments_of_different_texts_stay_apart(model):
+    for texts in [["the stu", "pid", "stupid idiot", "the\tidiot\nwith", "to\nin"], [""], ["stu"]]:
+        assert Restorer(model.counts.value).restore(pa.array(texts)).to_pylist() == texts
+
+
+def test_surprises_of_an_array_match_single_ones(model):
+    grams = [" s", " st", " stu ", "stupi", "upid ", "xyzé文"]
+    rows = np.array([list(map(ord, gram.rjust(ORDER, "\0"))) for gram in grams], np.uint32)
+    expected = [surprise(model.counts.value, gram[:-1], gram[-1]) for gram in grams]
+    assert surprises(model.counts.value, rows) == pytest.approx(expected)
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     restorer, draw = Restorer(model.counts.value), random.Random(1)
     for _ in range(100):
