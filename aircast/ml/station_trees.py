@@ -5,6 +5,7 @@ exact and every draw follows the row's key, so the trees are the same however a
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,25 +31,28 @@ class ArrayTrees:
     values: np.ndarray
 
     def predict_array(self, x: np.ndarray) -> np.ndarray:
-        total, rows = np.zeros(len(x)), np.arange(len(x))
+        return sum(self.outputs(x), np.zeros(len(x)))
+
+    def outputs(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """What each tree in turn gives for the rows."""
+        cells, starts, lefts = x.ravel(), np.arange(len(x)) * x.shape[1], self.lefts.astype(np.intp)
         for root in self.roots:
             node = np.full(len(x), root)
-            while (self.lefts[node] != node).any():
-                node = self.lefts[node] + (x[rows, self.features[node]] > self.thresholds[node])
-            total += self.values[node]
-        return total
+            while ((left := lefts.take(node)) != node).any():
+                node = left + (cells.take(starts + self.features.take(node)) > self.thresholds.take(node))
+            yield self.values.take(node)
 
 
 def bag(pool: Pool, shard: Examples, trees: int, depth: int, bins: int, seed: int) -> ArrayTrees:
     """The mean of trees grown on bootstrap samples, in which a row counts a Poisson number of times."""
     edges, cells = _bin(pool, shard.x, bins)
     mean, grown = _mean_label(pool, shard), []
-    for odd in np.random.default_rng(seed).integers(2**64, size=trees, dtype=np.uint64) | 1:
-        counts = np.searchsorted(_POISSON_STEPS, (shard.keys.view(np.uint64) * odd >> 11) / 2**53)
+    for odd in bootstrap_factors(trees, seed):
+        counts = bootstrap_counts(shard.keys, odd)
         drawn = np.repeat(np.arange(len(counts)), counts)
         splits, lefts, values, _ = _grow(pool, edges.shape, cells[drawn], shard.y[drawn] - mean, depth, 1)
         grown.append((splits, lefts, (mean + values) / trees))
-    return _ensemble(edges, grown)
+    return ensemble(edges, grown)
 
 
 def boost(pool: Pool, shard: Examples, rounds: int, depth: int, bins: int, rate: float, min_rows: int) -> ArrayTrees:
@@ -60,35 +64,64 @@ def boost(pool: Pool, shard: Examples, rounds: int, depth: int, bins: int, rate:
         splits, lefts, values, leaf_of_row = _grow(pool, edges.shape, cells, residual, depth, min_rows)
         residual = residual - rate * values[leaf_of_row]
         grown.append((splits, lefts, rate * values + (0 if grown else mean)))
-    return _ensemble(edges, grown)
+    return ensemble(edges, grown)
+
+
+def bootstrap_factors(trees: int, seed: int) -> np.ndarray:
+    """An odd number for each tree, which turns row keys into that tree's own draws."""
+    return np.random.default_rng(seed).integers(2**64, size=trees, dtype=np.uint64) | 1
+
+
+def bootstrap_counts(keys: np.ndarray, odd: np.uint64) -> np.ndarray:
+    """How often each row is in the sample of the tree with the factor `odd`."""
+    draws = (keys.view(np.uint64) * odd >> 11) / 2**53
+    return sum((draws > step).view(np.uint8) for step in _POISSON_STEPS)
 
 
-def _rounded(values: np.ndarray) -> np.ndarray:
+def rounded(values: np.ndarray) -> np.ndarray:
+    """Targets whose sums are exact."""
     return np.rint(values / _RESOLUTION) * _RESOLUTION
 
 
-def _mean_label(pool: Pool, shard: Examples) -> float:
-    rows, total = pool(lambda: np.array([len(shard.y), _rounded(shard.y).sum()]))
-    return _rounded(total / rows)
+def label_totals(shard: Examples) -> np.ndarray:
+    """The number of rows and the sum of their labels."""
+    return np.array([len(shard.y), rounded(shard.y).sum()])
 
 
-def _bin(pool: Pool, x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each input's quantile bins as upper edges, and each value's cell in the flattened table of those edges."""
-    negated_low, high = pool(lambda: np.array([side.max(axis=0, initial=-np.inf) for side in (-x, x)]), merge="max")
-    step = np.where(high > -negated_low, (high + negated_low) / (_GRID_CELLS - 1), 1.0)
+def extent_of(x: np.ndarray) -> np.ndarray:
+    """Each input's negated smallest and its greatest value, so that shards merge by their maximum."""
+    return np.array([side.max(axis=0, initial=-np.inf) for side in (-x, x)])
+
+
+def count_on_grid(extent: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Each input's rows at the points of an even grid over its extent."""
+    places = np.rint((x + extent[0]) / _grid_step(extent)).astype(np.intp)
+    return np.array([np.bincount(column, minlength=_GRID_CELLS) for column in places.T])
 
-    def count_on_grid() -> np.ndarray:
-        places = np.rint((x + negated_low) / step).astype(np.intp)
-        return np.array([np.bincount(column, minlength=_GRID_CELLS) for column in places.T])
 
-    def quantile_edges(counts: np.ndarray) -> np.ndarray:
-        edges = np.full((len(counts), bins), np.inf)
-        for own, below in zip(edges, counts.cumsum(axis=1)):
-            last = np.searchsorted(below, below[-1] * np.arange(1, bins) / bins)
-            own[:-1] = (last + np.searchsorted(below, below[last], side="right")) / 2
-        return edges * step[:, None] - negated_low[:, None]
+def quantile_edges(extent: np.ndarray, bins: int, counts: np.ndarray) -> np.ndarray:
+    """Each input's quantile bins as upper edges, from its counts on the grid."""
+    edges = np.full((len(counts), bins), np.inf)
+    for own, below in zip(edges, counts.cumsum(axis=1)):
+        last = np.searchsorted(below, below[-1] * np.arange(1, bins) / bins)
+        own[:-1] = (last + np.searchsorted(below, below[last], side="right")) / 2
+    return edges * _grid_step(extent)[:, None] - extent[0][:, None]
 
-    edges = pool(count_on_grid, quantile_edges)
+
+def _grid_step(extent: np.ndarray) -> np.ndarray:
+    negated_low, high = extent
+    return np.where(high > -negated_low, (high + negated_low) / (_GRID_CELLS - 1), 1.0)
+
+
+def _mean_label(pool: Pool, shard: Examples) -> float:
+    rows, total = pool(partial(label_totals, shard))
+    return rounded(total / rows)
+
+
+def _bin(pool: Pool, x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each input's quantile bins as upper edges, and each value's cell in the flattened table of those edges."""
+    extent = pool(partial(extent_of, x), merge="max")
+    edges = pool(partial(count_on_grid, extent, x), partial(quantile_edges, extent, bins))
     cells = [index * bins + np.searchsorted(edges[index], column) for index, column in enumerate(x.T)]
     return edges, np.column_stack(cells)
 
@@ -97,11 +130,11 @@ def _grow(pool: Pool, shape: tuple, cells: np.ndarray, y: np.ndarray, depth: int
     """Grow one tree level by level. Returns each node's split cell, left child and mean, and each row's leaf."""
     lefts = np.arange(2 ** (depth + 1))
     splits, values = np.full(len(lefts), shape[1] - 1), np.zeros(len(lefts))
-    y, rows, node = _rounded(y), np.arange(len(y)), np.zeros(len(y), dtype=np.intp)
+    y, rows, node = rounded(y), np.arange(len(y)), np.zeros(len(y), dtype=np.intp)
     size, growing = 1, np.zeros(1, dtype=np.intp)
     for _ in range(depth):
         batches = (growing[start : start + _NODES_AT_ONCE] for start in range(0, len(growing), _NODES_AT_ONCE))
-        decide = partial(_best_splits, min_rows=min_rows)
+        decide = partial(best_splits, min_rows=min_rows)
         best = np.concatenate([pool(partial(_histograms, shape, cells, y, node, some), decide) for some in batches])
         parents, best = growing[best[:, 0] >= 0], best[best[:, 0] >= 0]
         children, counts = size + np.arange(2 * len(parents)), best[:, 1:3].ravel()
@@ -122,19 +155,41 @@ def _histograms(shape: tuple, cells: np.ndarray, y: np.ndarray, node: np.ndarray
     return np.array(tallies, dtype=float).reshape(2, len(nodes), *shape)
 
 
-def _best_splits(histograms: np.ndarray, min_rows: int) -> np.ndarray:
-    """For each node: the split cell, or -1 if no split helps, then the rows and the sums of its two sides."""
-    left_rows, left_sums = histograms.cumsum(axis=3).reshape(2, histograms.shape[1], -1)
-    rows, sums = left_rows[:, -1:], left_sums[:, -1:]
-    balance = left_rows * (rows - left_rows)
-    allowed = (left_rows >= min_rows) & (left_rows <= rows - min_rows)
-    gains = np.square(left_sums - left_rows * (sums / np.maximum(rows, 1))) * allowed / np.maximum(balance, 1)
-    best = np.arange(len(gains)), gains.argmax(axis=1)
-    sides = left_rows[best], rows[:, 0] - left_rows[best], left_sums[best], sums[:, 0] - left_sums[best]
-    return np.column_stack([np.where(gains[best] > 0, best[1], -1), *sides])
-
-
-def _ensemble(edges: np.ndarray, trees: list[tuple]) -> ArrayTrees:
+def best_splits(histograms: Sequence[np.ndarray], min_rows: int) -> np.ndarray:
+    """For each node: the split cell, or -1 if no split helps, then the rows and the sums of its two sides.
+
+    An empty bin divides the rows as the bin before it does, so only those with rows are tried. The first wins a tie.
+    """
+    counts, targets = histograms
+    nodes, inputs, bins = counts.shape
+    best, used = np.full((nodes, 5), -1.0), np.flatnonzero(counts > 0)
+    if not len(used):
+        return best
+    line_starts = np.searchsorted(used, np.arange(nodes * inputs + 1) * bins)
+    starts, sizes = line_starts[:-1:inputs], np.diff(line_starts[::inputs])
+    filled = np.flatnonzero(sizes)
+    rows, sums = counts[:, 0].sum(axis=1), targets[:, 0].sum(axis=1)
+    restarts = line_starts[:-1].reshape(nodes, inputs)[filled].ravel()[1:]
+
+    def running(table: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        values = table.reshape(-1)[used]
+        values[restarts] -= totals[filled].repeat(inputs)[:-1]
+        return values.cumsum()
+
+    left_rows, left_sums = running(counts, rows), running(targets, sums)
+    right_rows, means = rows.repeat(sizes) - left_rows, (sums / np.maximum(rows, 1)).repeat(sizes)
+    allowed = (left_rows >= min_rows) & (right_rows >= min_rows)
+    gains = np.square(left_sums - left_rows * means) * allowed / np.maximum(left_rows * right_rows, 1)
+    greatest = np.maximum.reduceat(gains, starts[filled])
+    winners, helped = np.flatnonzero(gains == greatest.repeat(sizes[filled])), filled[greatest > 0]
+    first = winners[np.searchsorted(winners, starts[helped])]
+    sides = left_rows[first], right_rows[first], left_sums[first], sums[helped] - left_sums[first]
+    best[helped] = np.column_stack([used[first] % (inputs * bins), *sides])
+    return best
+
+
+def ensemble(edges: np.ndarray, trees: list[tuple]) -> ArrayTrees:
+    """Join trees that are given by their nodes' split cells, left children and values."""
     sizes = np.array([len(splits) for splits, _, _ in trees])
     roots = sizes.cumsum() - sizes
     splits, lefts, values = map(np.concatenate, zip(*trees))
