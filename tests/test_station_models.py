@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 
 from aircast.ml import pooling, station_trees
-from aircast.ml.base import Examples, pack
+from aircast.ml.base import Examples, pack, unpack
 from aircast.ml.models import CANDIDATES
 from aircast.ml.per_station import StationLayout, compete_per_station, score_station_winners
 from aircast.ml.pooling import advance, merge_statistics, whole_station
 from aircast.ml.ridge import Ridge
-from aircast.ml.trees import Boosting
+from aircast.ml.trees import Boosting, Forest
 from aircast.plans import features, station_models
 from aircast.sources.scratch import materialize, staged
 from tests import awkward_data
@@ -122,3 +122,17 @@ def test_full_size_winners_explain_their_stations_held_out_rows_and_forecasts(sp
     key = ["station_id", "issued", "horizon"]
     report = by_key(station_models.station_forecast_report(spark, small, str(tmp_path)), key)
     assert (report.predicted_aqi - by_key(specified(small, "forecast_slots"), key).aqi).abs().mean() <= 0.35
+
+
+def test_a_large_stations_trees_add_no_pass_over_the_other_stations(spark, monkeypatch):
+    columns = ["if(id < 300, 0L, 1L) AS station_id", "id AS timestamp", "sin(id) AS x", "int(3 + 2 * sin(id)) AS aqi"]
+    table, passes = materialize(spark.range(340).selectExpr(*columns)), []
+    candidates = {"forest": Forest(trees=3, depth=3), "boosted": Boosting(depth=2, rate=0.5, rounds=2)}
+    monkeypatch.setattr(pooling, "staged", lambda progress: passes.append(1) or staged(progress))
+    split, split_winners = compete_per_station(table, StationLayout.of(table), candidates, 200)
+    assert len(passes) == 6
+
+    whole, whole_winners = compete_per_station(table, StationLayout.of(table), candidates, 1000)
+    np.testing.assert_allclose(*(by_key(rows, ["station_id", "position"]).rmse for rows in (split, whole)), atol=1e-12)
+    models = (by_key(rows, ["station_id"]).parameters for rows in (split_winners, whole_winners))
+    np.testing.assert_equal(*(list(map(unpack, packed)) for packed in models))
