@@ -63,9 +63,12 @@ def feed_feature_table(
 
 @job
 def training_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "csv"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "csv.gz"
 ) -> DataFrame:
-    """Build the feature table and turn it into the all-numeric training table. Writes `features` and `training`."""
+    """Build the feature table and turn it into the all-numeric training table.
+
+    Writes `features` and `training`, by default as CSV with a header in gzip files.
+    """
     out = output_folder(spark, out_dir)
     feature_table(spark, data_dir, out, file_format=file_format)
     return prepare_training_table(spark, f"{out}/features", f"{out}/training", file_format)

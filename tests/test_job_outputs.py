@@ -1,5 +1,6 @@
 """What the batch jobs store besides their result, and how they behave when they are run again."""
 
+import gzip
 import logging
 from datetime import date
 
@@ -135,3 +136,10 @@ def test_the_trend_is_the_same_from_a_whole_training_table(spark, awkward, tmp_p
     features.training_table(spark, awkward, str(tmp_path), "parquet")
     from_whole = forecasts.report_trend(spark, f"{tmp_path}/training", f"{tmp_path}/trend")
     assert_same_rows(forecasts.daily_trend(spark, awkward).toArrow(), from_whole.toArrow())
+
+
+def test_the_training_table_and_its_features_are_compressed_csv_with_a_header(spark, awkward, tmp_path):
+    features.training_table(spark, awkward, str(tmp_path))
+    for name in ("features", "training"):
+        headers = {gzip.decompress(file.read_bytes()).split(b"\n")[0] for file in tmp_path.glob(f"{name}/v*/part-*")}
+        assert headers == {",".join(read_table(spark, f"{tmp_path}/{name}").columns).encode()}
