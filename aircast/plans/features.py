@@ -147,4 +147,4 @@ def apply_readings(store: KeyedStore, readings: DataFrame, late_after: int = LAT
         with staged(incremental.periods_in_reach(store.read().select(*place), arrived.select(*place))) as near:
             periods = set(near.agg(F.collect_set(PERIOD)).first()[0])
             context = store.read(periods).withColumn(PERIOD, period_of("dt")).join(near, [STATION, PERIOD], "left_semi")
-            store.merge(incremental.air_features(context.select(*arrived.columns), arrived, late_after))
+            store.put(incremental.air_features(context.select(*arrived.columns), arrived, late_after))

@@ -189,6 +189,10 @@ class KeyedStore(_Store):
             else:
                 self._apply(values.subtract(stored))
 
+    def put(self, rows: DataFrame) -> None:
+        """Like `merge`, for rows that are known to be due. The stored rows are not read to compare them."""
+        self._apply(rows)
+
     def revise(self, stored: DataFrame, rows: DataFrame) -> None:
         """Let `rows` take the place of `stored`, which are some of the current rows. Only the difference is written."""
         with cached(rows):

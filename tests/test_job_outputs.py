@@ -143,3 +143,17 @@ def test_the_training_table_and_its_features_are_compressed_csv_with_a_header(sp
     for name in ("features", "training"):
         headers = {gzip.decompress(file.read_bytes()).split(b"\n")[0] for file in tmp_path.glob(f"{name}/v*/part-*")}
         assert headers == {",".join(read_table(spark, f"{tmp_path}/{name}").columns).encode()}
+
+
+def test_a_refresh_needs_the_stored_readings_but_none_of_their_features(spark, tmp_path, monkeypatch):
+    values = [f"double(id % 7) AS {name}" for name in ("co", "no2", "pm2_5", "pm10")]
+    readings = spark.range(100).selectExpr(
+        "1L AS station_id", f"id * {HOUR} AS dt", "timestamp(0) AS received_at", "id AS reading_id", "1 AS aqi", *values
+    )
+    store, read = KeyedStore(spark, str(tmp_path), "dt", READING_KEY), KeyedStore.read
+    store.replace(incremental.air_features(readings.where("reading_id != 50")))
+    with monkeypatch.context() as patch:
+        unreadable = dict.fromkeys(incremental.AIR_WINDOW_COLUMNS, F.raise_error("a feature was read").cast("double"))
+        patch.setattr(KeyedStore, "read", lambda *arguments: read(*arguments).withColumns(unreadable))
+        features.apply_readings(store, readings)
+    assert_same_rows(store.read().toArrow(), incremental.air_features(readings).toArrow())
