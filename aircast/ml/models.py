@@ -11,6 +11,7 @@ from aircast.ml.neural import Network
 from aircast.ml.ridge import Ridge
 from aircast.ml.trees import Boosting, Forest
 from aircast.operators.prepare import Preparation
+from aircast.session import compiled_stages
 
 # The five candidates, in the order that breaks a tie between them.
 CANDIDATES: dict[str, Learner] = {
@@ -45,7 +46,8 @@ def candidates_with(forest_depth: int, forest_bins: int) -> dict[str, Learner]:
 def fit_model(learner: Learner, rows: DataFrame, preparation: Preparation | None = None) -> Model:
     """Fit on the labelled `rows`, which should be a stored table. By default they also give the means and codes."""
     preparation = preparation or Preparation.fit(rows)
-    return Model(learner, preparation, learner.fit(as_examples(rows, preparation)))
+    with compiled_stages(rows.sparkSession):
+        return Model(learner, preparation, learner.fit(as_examples(rows, preparation)))
 
 
 def as_examples(rows: DataFrame, preparation: Preparation) -> DataFrame:

@@ -34,6 +34,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def compiled_stages(spark: SparkSession) -> Iterator[None]:
+    """Let the actions in a block use small methods where a fused stage would be too long for the JVM to compile.
+
+    The session is as before afterwards, and a limit that its owner has set is left alone.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, DEFAULT_SETTINGS[name])
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached for the length of a block. A cache that the caller already holds is left in place."""

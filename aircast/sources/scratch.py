@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from aircast.errors import AircastError
+from aircast.session import compiled_stages
 from aircast.sources.files import TemporaryFolder
 
 
@@ -52,6 +53,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    # Measurements rarely repeat, so building dictionaries would cost a short-lived copy more than they save.
-    df.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/rows")
+    with compiled_stages(df.sparkSession):
+        # Measurements rarely repeat, so building dictionaries would cost a short-lived copy more than they save.
+        df.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from aircast.columns import STATION
 from aircast.functions.time import END_OF_TIME, WEEK, bucket
 from aircast.operators.revisions import ACTION, keep_latest
-from aircast.session import cached
+from aircast.session import cached, compiled_stages
 from aircast.sources import files
 from aircast.sources.inputs import small_table
 from aircast.sources.schemas import as_struct
@@ -66,7 +66,8 @@ class _Store:
     def _write(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing gives a quiet period one file and spreads a crowded one over many tasks.
         placed = rows.withColumn(PERIOD, period_of(F.expr(self.time))).hint("rebalance", PERIOD)
-        placed.write.parquet(folder, mode="append", partitionBy=PERIOD)
+        with compiled_stages(rows.sparkSession):
+            placed.write.parquet(folder, mode="append", partitionBy=PERIOD)
 
     def _parts_in(self, folder: str) -> set[str]:
         return {name for name in files.list_names(self.spark, folder) if name.startswith(f"{PERIOD}=")}

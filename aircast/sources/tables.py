@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from aircast.errors import MissingTableError
 from aircast.functions.missing import nans_to_nulls
 from aircast.operators.revisions import keep_latest
+from aircast.session import compiled_stages
 from aircast.sources import files
 from aircast.sources.inputs import small_table
 from aircast.sources.schemas import HISTORY_SNAPSHOT, as_struct
@@ -40,7 +41,8 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet", notes: d
     """
     packing, file_format = GZIP_OPTIONS if file_format.endswith(".gz") else {}, file_format.removesuffix(".gz")
     draft = Versions(df.sparkSession, path).draft()
-    df.write.save(draft.path, file_format, **WRITE_OPTIONS[file_format], **packing)
+    with compiled_stages(df.sparkSession):
+        df.write.save(draft.path, file_format, **WRITE_OPTIONS[file_format], **packing)
     manifest = draft.publish(format=file_format, schema=df.schema.jsonValue(), notes=notes or {})
     return read_version(df.sparkSession, path, manifest)
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aircast.functions.time import DAY
@@ -91,3 +92,14 @@ def test_clock_windows_stay_quick_when_a_day_holds_86400_rows(spark):
     wrong = f"readings != {rows} OR x_min != dt + 1 - {rows} OR abs(x_std - sqrt({rows} * ({rows} + 1) / 12)) > 1e-6"
     result = rolling_clock_statistics(series, ["x"], ["x"])
     assert result.selectExpr("count(*)", f"count_if({wrong})").first() == (3 * DAY, 0)
+
+
+def test_a_plain_session_writes_with_methods_that_the_jvm_compiles(spark, monkeypatch):
+    session, name, write, seen = spark.newSession(), "spark.sql.codegen.hugeMethodLimit", DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: seen.append(session.conf.get(name)) or write(*given))
+    session.conf.unset(name)
+    materialize(session.range(1))
+    assert session.conf.get(name, None) is None
+    session.conf.set(name, 20_000)
+    materialize(session.range(1))
+    assert [*seen, session.conf.get(name)] == ["8000", "20000", "20000"]
