@@ -7,11 +7,12 @@ import pytest
 
 from aircast.plans.evaluation import model_error_by_segment
 from aircast.plans.forecasts import forecast_report
+from aircast.plans.station_models import ridge_per_station
 from aircast.sources.scratch import shared_folder
 
 
 @pytest.mark.usefixtures("brief_training")
-@pytest.mark.parametrize("job", [forecast_report, model_error_by_segment])
+@pytest.mark.parametrize("job", [forecast_report, model_error_by_segment, ridge_per_station])
 def test_a_first_fit_leaves_no_copy_of_the_history_features(spark, tiny, tmp_path, job):
     scratch = Path(shared_folder(spark).removeprefix("file:"))
     earlier = set(scratch.rglob("*.parquet"))
