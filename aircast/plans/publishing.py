@@ -19,7 +19,7 @@ from aircast.operators.revisions import ACTION, keep_latest, union_rows
 from aircast.plans import features as feature_jobs
 from aircast.plans.history import read_observations
 from aircast.plans.hourly import upsert_feature_store
-from aircast.sources.scratch import materialize, output_folder
+from aircast.sources.scratch import materialize, output_folder, staged
 from aircast.sources.tables import read_flat_table, write_table
 
 FOREST = "random_forest"
@@ -126,14 +126,13 @@ def retrain_with_hourly_rows(spark: SparkSession, data_dir: str, out_dir: str |
     history = read_observations(spark, data_dir).drop(*CALENDAR).withColumn("from_history", F.lit(1))
     hourly = upsert_feature_store(spark, data_dir, out).drop(ACTION).withColumn("from_history", F.lit(0))
     combined = keep_latest(union_rows(history, hourly), OBSERVATION_KEY, ["from_history"])
-    features = materialize(history_features(combined))
-
-    feature_jobs.write_training_table(features.drop("from_history"), f"{out}/training", "parquet")
-    registry = Registry(spark, f"{out}/registry")
-    publish_candidate(registry, RIDGE, *feature_jobs.read_training_table(spark, f"{out}/training"))
-    scored = registry.load_model(published_name(RIDGE)).score(features)
-    source = "if(from_history = 1, 'history', 'hourly') AS source"
-    return scored.selectExpr(*OBSERVATION_KEY, source, TARGET, PREDICTION)
+    with staged(history_features(combined)) as features:
+        feature_jobs.write_training_table(features.drop("from_history"), f"{out}/training", "parquet")
+        registry = Registry(spark, f"{out}/registry")
+        publish_candidate(registry, RIDGE, *feature_jobs.read_training_table(spark, f"{out}/training"))
+        scored = registry.load_model(published_name(RIDGE)).score(features)
+        source = "if(from_history = 1, 'history', 'hourly') AS source"
+        return materialize(scored.selectExpr(*OBSERVATION_KEY, source, TARGET, PREDICTION))
 
 
 @job
