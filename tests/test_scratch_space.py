@@ -9,11 +9,14 @@ from aircast.plans.evaluation import model_error_by_segment
 from aircast.plans.forecasts import forecast_report
 from aircast.plans.publishing import retrain_with_hourly_rows
 from aircast.plans.station_models import ridge_per_station
+from aircast.plans.training import fit_neural
 from aircast.sources.scratch import shared_folder
 
 
 @pytest.mark.usefixtures("brief_training")
-@pytest.mark.parametrize("job", [forecast_report, model_error_by_segment, ridge_per_station, retrain_with_hourly_rows])
+@pytest.mark.parametrize(
+    "job", [forecast_report, model_error_by_segment, ridge_per_station, retrain_with_hourly_rows, fit_neural]
+)
 def test_a_first_fit_leaves_no_copy_of_the_history_features(spark, tiny, tmp_path, job):
     scratch = Path(shared_folder(spark).removeprefix("file:"))
     earlier = set(scratch.rglob("*.parquet"))
