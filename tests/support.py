@@ -35,11 +35,10 @@ def land(folder: Path | str, name: str, rows: list[dict]) -> None:
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run DuckDB SQL with the input tables as views."""
+    """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
