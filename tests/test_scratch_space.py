@@ -1,10 +1,13 @@
 """A job whose result does not read the feature table gives its copy back before it returns."""
 
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 
+from aircast.plans import first_build
 from aircast.plans.evaluation import model_error_by_segment
 from aircast.plans.forecasts import forecast_report
 from aircast.plans.publishing import retrain_with_hourly_rows
@@ -23,3 +26,27 @@ def test_a_first_fit_leaves_no_copy_of_the_history_features(spark, tiny, tmp_pat
     assert not job(spark, tiny, str(tmp_path)).isEmpty()
     for file in set(scratch.rglob("*.parquet")) - earlier:
         assert not {"timestamp", "aqi_lag_1"} <= set(pq.read_schema(file).names)
+
+
+def shuffle_files() -> set[Path]:
+    """The shuffle files that lie beside the application's own folder."""
+    return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*.data"))
+
+
+def shuffle_files_since(earlier: set[Path]) -> set[Path]:
+    """Spark removes files in the background, so they get a moment to go."""
+    deadline = time.monotonic() + 3
+    while (left := shuffle_files() - earlier) and time.monotonic() < deadline:
+        time.sleep(0.05)
+    return left
+
+
+def test_the_first_build_holds_no_shuffle_when_training_starts(spark, tiny, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    earlier = shuffle_files()
+    monkeypatch.setattr(first_build, "prepare_training_table", stop)
+    with pytest.raises(InterruptedError):
+        first_build.backfill_to_model(spark, tiny, str(tmp_path))
+    assert not shuffle_files_since(earlier)
