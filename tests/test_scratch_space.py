@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkFiles
 
+from aircast.ml.neural import Network
+from aircast.ml.trees import Boosting, Forest
 from aircast.plans import first_build
 from aircast.plans.evaluation import model_error_by_segment
+from aircast.plans.features import staged_features
 from aircast.plans.forecasts import forecast_report
 from aircast.plans.publishing import retrain_with_hourly_rows
 from aircast.plans.station_models import ridge_per_station
@@ -50,3 +53,19 @@ def test_the_first_build_holds_no_shuffle_when_training_starts(spark, tiny, tmp_
     with pytest.raises(InterruptedError):
         first_build.backfill_to_model(spark, tiny, str(tmp_path))
     assert not shuffle_files_since(earlier)
+
+
+def test_staged_features_hold_no_shuffle_and_leave_the_session_as_it_was(spark, tiny):
+    earlier, settings = shuffle_files(), spark.conf.getAll
+    with staged_features(spark, tiny):
+        assert not shuffle_files_since(earlier)
+        assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("learner", [Forest(trees=5, depth=3), Boosting(2, 0.3, rounds=2), Network(epochs=1)])
+def test_a_fit_gives_back_its_shuffled_rows_and_histograms(spark, learner):
+    inputs = ", ".join(f"double(pmod(hash(id, {index}), 30))" for index in range(20))
+    columns = [f"array({inputs}) AS _inputs", "double(id % 5) AS _label", "xxhash64(id) AS _row_key"]
+    earlier = shuffle_files()
+    learner.fit(spark.range(20_000, numPartitions=2).selectExpr(*columns))
+    assert sum(file.stat().st_size for file in shuffle_files() - earlier) < 50_000
