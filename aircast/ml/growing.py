@@ -9,7 +9,7 @@ A shuffle's files go once its rows are cached. Should a cached part be lost, Spa
 """
 
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from operator import itemgetter
@@ -25,6 +25,11 @@ from aircast.ml.station_trees import ArrayTrees
 
 _MIN_TASK_ROWS = 25_000
 _NODES_AT_ONCE = 32
+# A node with over a sixteenth of a block's rows is followed as a mask, which costs less than a list of its rows.
+_MASK_SHARE = 16
+# From this many rows on, a node's inputs are counted several at once, in joint tables that fit the processor's cache.
+_LARGE_NODE_ROWS = 8192
+_MAX_JOINT_CELLS = 2**15
 _ROUNDS_PER_CHECKPOINT = 50
 # The histograms of more tasks than this are first added up on the cluster.
 _MAX_COLLECTED = 32
@@ -71,7 +76,8 @@ def bag(pieces: RDD, binnings: Mapping[int, Binning], trees: int, depth: int, se
     tasks, held = min(len(samples), max(context.defaultParallelism, blocks.getNumPartitions())), []
     try:
         for level in range(depth):
-            growing = {index: (*samples[index], tree) for index, tree in grown.items() if len(tree.measured)}
+            # A broadcast holds only plain values, as executors may lack this package and so its classes.
+            growing = {index: (*samples[index], tuple(tree)) for index, tree in grown.items() if len(tree.measured)}
             if not growing:
                 break
             shared = context.broadcast(growing)
@@ -160,29 +166,46 @@ def _as_blocks(pieces: RDD, binnings: Mapping[int, Binning]) -> RDD:
 
 
 def _measure_samples(growing: Broadcast, shape: tuple, block: _Block) -> Iterator[tuple]:
-    targets = station_trees.rounded(block.targets)
-    for index, (group, odd, tree) in growing.value.items():
-        if group == block.group:
-            draws = station_trees.bootstrap_counts(block.keys, odd)
-            members = _rows_by_leaf(tree, shape, block.bins, np.flatnonzero(draws > 0))
-            tables = (
-                _histograms(shape, block.bins, targets, [members[node] for node in nodes], draws)
-                for nodes in _in_batches(tree.measured)
-            )
-            yield index, ("children", list(map(_packed, tables)))
+    """Each tree's packed histograms. Large nodes are measured as they are found, and small ones together afterwards."""
+    samples = {index: (odd, _Tree(*tree)) for index, (own, odd, tree) in growing.value.items() if own == block.group}
+    routes = {index: _route(tree, tree.measured) for index, (_, tree) in samples.items()}
+    packed, small = defaultdict(list), defaultdict(list)
+    for rows, nodes in _rows_of_nodes(routes, shape, block.bins):
+        if len(rows) < _LARGE_NODE_ROWS:
+            rows = rows.astype(np.int32)
+            for index, place in nodes:
+                small[index].append((place, rows))
+            continue
+        tables = _sample_histograms(shape, block, rows, [samples[index][0] for index, _ in nodes])
+        for (index, place), table in zip(nodes, tables):
+            packed[index].append(_packed([place], table))
+    for index, (odd, _) in samples.items():
+        for some in _in_batches(small.pop(index, [])):
+            places, members = zip(*some)
+            packed[index].append(_packed(places, _histograms(shape, block, members, odd)))
+        yield index, ("children", packed.pop(index, []))
+
+
+def _sample_histograms(shape: tuple, block: _Block, rows: np.ndarray, factors: list) -> Iterator[np.ndarray]:
+    """A large node's histogram in the sample of each tree that has this node."""
+    if len(factors) == 1:
+        rows = rows.compress(station_trees.bootstrap_counts(block.keys.take(rows), factors[0]) > 0)
+    bundles, tallies, keys = _bundled(block.bins, rows), _tallies(block, rows), block.keys.take(rows)
+    return (_joint_histogram(shape, bundles, tallies * station_trees.bootstrap_counts(keys, odd)) for odd in factors)
 
 
 def _decide_samples(growing: Broadcast, shape: tuple, means: list, keep: bool, arrived: Iterable) -> Iterator[tuple]:
     for index, parts in arrived:
         if index not in growing.value:
             continue
-        tree = growing.value[index][-1]
+        tree = _Tree(*growing.value[index][-1])
         tables = defaultdict(partial(np.zeros, (len(tree.measured), *shape), complex))
         for kind, batches in parts:
-            for table, (mask, counts, sums) in zip(_in_batches(tables[kind]), batches):
-                table.reshape(-1)[np.flatnonzero(np.unpackbits(mask).view(bool))] += counts + 1j * sums
+            for batch in batches:
+                _add_packed(tables[kind], *batch)
         tree, parents = _deepen(tree, tables["children"], tables.get("parents"), 1, means[index])
-        yield index, (tree, ("parents", list(map(_packed, _in_batches(parents))) if keep else []))
+        places = _in_batches(np.arange(len(parents) if keep else 0))
+        yield index, (tree, ("parents", list(map(_packed, places, _in_batches(parents)))))
 
 
 def _fit_residuals(blocks: RDD, groups: list[int], shape: tuple, depth: int, min_rows: int) -> dict[int, _Tree]:
@@ -202,9 +225,9 @@ def _fit_residuals(blocks: RDD, groups: list[int], shape: tuple, depth: int, min
 def _measure_residuals(growing: dict[int, _Tree], shape: tuple, block: _Block) -> dict[int, np.ndarray]:
     if block.group not in growing:
         return {}
-    tree, targets = growing[block.group], station_trees.rounded(block.targets)
-    members = _rows_by_leaf(tree, shape, block.bins, np.arange(len(targets)))
-    return {block.group: _histograms(shape, block.bins, targets, [members[node] for node in tree.measured])}
+    tree = growing[block.group]
+    members = _rows_by_leaf(tree, shape, block.bins, np.arange(len(block.targets)))
+    return {block.group: _histograms(shape, block, [members[node] for node in tree.measured])}
 
 
 def _add_by_group(one: dict, other: dict) -> dict:
@@ -232,27 +255,113 @@ def _rows_by_leaf(tree: _Tree, shape: tuple, bins: np.ndarray, rows: np.ndarray)
     return members
 
 
-def _histograms(
-    shape: tuple, bins: np.ndarray, targets: np.ndarray, members: list[np.ndarray], draws: np.ndarray | None = None
-) -> np.ndarray:
-    """For each node, input and bin: the rows as real part and their targets as imaginary, so one pass adds both."""
-    rows, table = np.concatenate(members), np.zeros((len(members), *shape), complex)
-    starts = np.repeat(np.arange(len(members)) * math.prod(shape), list(map(len, members)))
-    tallies = (1 + 1j * targets.take(rows)) * (1 if draws is None else draws.take(rows))
-    for index, line in enumerate(bins):
+def _route(tree: _Tree, wanted: np.ndarray) -> tuple[list, list, dict[int, int | None]]:
+    """A tree's splits and left children, and the place of each node in `wanted`: none for those on the way to one."""
+    parents = np.flatnonzero(tree.lefts != np.arange(len(tree.lefts))).repeat(2).tolist()
+    places = {node: place for place, node in enumerate(wanted.tolist())}
+    for node in wanted.tolist():
+        while node and (node := parents[node - 1]) not in places:
+            places[node] = None
+    return tree.splits.tolist(), tree.lefts.tolist(), places
+
+
+def _rows_of_nodes(routes: Mapping[int, tuple], shape: tuple, bins: np.ndarray) -> Iterator[tuple[np.ndarray, list]]:
+    """The rows of the wanted nodes that have any, each with the trees and places of the nodes that hold just those.
+
+    Trees that begin with the same splits, as those on large samples do, share the work until they part.
+    """
+
+    def descend(rows: np.ndarray, nodes: list[tuple[int, int]]) -> Iterator[tuple[np.ndarray, list]]:
+        arrived, onward = [], defaultdict(lambda: ([], []))
+        for index, node in nodes:
+            splits, lefts, places = routes[index]
+            if places[node] is not None:
+                arrived.append((index, places[node]))
+                continue
+            for side in (0, 1):
+                if lefts[node] + side in places:
+                    onward[splits[node]][side].append((index, lefts[node] + side))
+        if rows.dtype == bool and np.count_nonzero(rows) * _MASK_SHARE < len(rows):
+            rows = np.flatnonzero(rows)
+        if not len(rows):
+            return
+        masked = rows.dtype == bool
+        if arrived:
+            yield np.flatnonzero(rows) if masked else rows, arrived
+        for split, sides in onward.items():
+            line = bins[split // shape[1]] if masked else bins[split // shape[1]].take(rows)
+            for compare, children in zip((np.less_equal, np.greater), sides):
+                if children:
+                    chosen = compare(line, split % shape[1])
+                    yield from descend(chosen & rows if masked else rows.compress(chosen), children)
+
+    return descend(np.ones(bins.shape[1], bool), [(index, 0) for index in routes])
+
+
+def _tallies(block: _Block, rows: np.ndarray) -> np.ndarray:
+    """What each row adds to a histogram: 1 as real part and its target as imaginary, so one pass adds both."""
+    return 1 + 1j * station_trees.rounded(block.targets.take(rows))
+
+
+def _histograms(shape: tuple, block: _Block, members: Sequence[np.ndarray], odd: np.uint64 | None = None) -> np.ndarray:
+    """The tallies of each node, input and bin; with `odd`, in the sample of the tree with that factor."""
+    rows, table = np.concatenate(members, dtype=np.intp), np.zeros((len(members), *shape), complex)
+    starts, draws = np.repeat(np.arange(len(members)) * math.prod(shape), list(map(len, members))), 1
+    if odd is not None:
+        draws = station_trees.bootstrap_counts(block.keys.take(rows), odd)
+        drawn = np.flatnonzero(draws > 0)
+        rows, starts, draws = rows.take(drawn), starts.take(drawn), draws.take(drawn)
+    tallies = _tallies(block, rows) * draws
+    for index, line in enumerate(block.bins):
         np.add.at(table.reshape(-1)[index * shape[1] :], starts + line.take(rows), tallies)
     return table
 
 
-def _in_batches(nodes: np.ndarray) -> Iterator[np.ndarray]:
+def _bundled(bins: np.ndarray, rows: np.ndarray) -> list[tuple[dict[int, int], np.ndarray]]:
+    """The inputs in bundles, each as its inputs' numbers of bins and every row's cell in their joint table."""
+    lines = bins if len(rows) == bins.shape[1] else bins.take(rows, axis=1)
+    widths = [int(top) + 1 for top in lines.max(axis=1, initial=0)]
+    waiting, limit = deque(np.argsort(widths).tolist()), min(len(rows) // 4, _MAX_JOINT_CELLS)
+    bundles = []
+    while waiting:
+        index = waiting.pop()
+        inputs, cells = {index: widths[index]}, lines[index]
+        while waiting and math.prod(inputs.values()) * widths[waiting[0]] <= limit:
+            index = waiting.popleft()
+            inputs[index], cells = widths[index], cells * np.uint16(widths[index]) + lines[index]
+        bundles.append((inputs, cells))
+    return bundles
+
+
+def _joint_histogram(shape: tuple, bundles: list[tuple], tallies: np.ndarray) -> np.ndarray:
+    """One node's tallies for each input and bin, as the margins of its bundles' joint tables."""
+    table = np.zeros(shape, complex)
+    for inputs, cells in bundles:
+        joint = np.zeros(math.prod(inputs.values()), complex)
+        np.add.at(joint, cells.astype(np.intp), tallies)
+        for index, width in inputs.items():
+            by_bin = joint.reshape(width, -1)
+            table[index, :width], joint = by_bin.sum(axis=1), by_bin.sum(axis=0)
+    return table
+
+
+def _in_batches(nodes: Sequence) -> Iterator[Sequence]:
     return (nodes[start : start + _NODES_AT_ONCE] for start in range(0, len(nodes), _NODES_AT_ONCE))
 
 
-def _packed(table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which cells hold rows, with their counts and sums. In deep nodes most are empty and the others small."""
+def _packed(places: Sequence[int], table: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which cells of the nodes at `places` hold rows, with their counts and sums. In deep nodes most are empty."""
     used = table.reshape(-1).real > 0
     cells = table.reshape(-1).compress(used)
-    return np.packbits(used), _narrowed(cells.real), _narrowed(cells.imag)
+    return np.array(places), np.packbits(used), _narrowed(cells.real), _narrowed(cells.imag)
+
+
+def _add_packed(tables: np.ndarray, places: np.ndarray, mask: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> None:
+    used, starts = np.flatnonzero(np.unpackbits(mask).view(bool)), np.arange(len(places) + 1) * tables[0].size
+    used += np.repeat(places * tables[0].size - starts[:-1], np.diff(np.searchsorted(used, starts)))
+    tallies = np.empty(len(used), complex)
+    tallies.real, tallies.imag = counts, sums
+    np.add.at(tables.reshape(-1), used, tallies)
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """A shared session, and the data sets that the tests run on."""
 
 import os
+import pickle
 from dataclasses import replace
 from pathlib import Path
 
@@ -70,3 +71,11 @@ def brief_training(monkeypatch):
     }
     for name, settings in shorter.items():
         monkeypatch.setitem(CANDIDATES, name, replace(CANDIDATES[name], **settings))
+
+
+@pytest.fixture
+def broadcasts(spark, monkeypatch) -> list[bytes]:
+    """Every value that is broadcast during a test, as executors receive it."""
+    sent, send = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(pickle.dumps(value)) or send(value))
+    return sent

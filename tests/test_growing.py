@@ -1,12 +1,14 @@
 """Trees grown by Spark jobs over rows that lie in many tasks."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 
 from aircast.errors import InvalidDataError
-from aircast.ml import growing
+from aircast.ml import growing, station_trees
 from aircast.ml.base import Examples
 from aircast.ml.binning import bin_table
 from aircast.ml.pooling import whole_station
@@ -66,3 +68,43 @@ def test_a_forest_in_the_format_of_mllib_still_loads(spark, tmp_path):
     saved.save(f"{tmp_path}/trees")
     loaded = Forest().load(spark, str(tmp_path))
     assert loaded.predict(rows).collect() == saved.transform(vectors).drop("_vector").collect()
+
+
+def binned(rows: int, inputs: int = 6, bins: int = 16) -> growing._Block:
+    random = np.random.default_rng(5)
+    lines = random.integers(bins, size=(inputs, rows), dtype=np.uint8)
+    labels = np.rint(lines[0] / 2 + 3 * (lines[1] == 0) + random.normal(size=rows))
+    return growing._Block(0, lines, labels, random.integers(-(2**63), 2**63, rows))
+
+
+def recount(block: growing._Block, weights: np.ndarray, bins: int = 16) -> list[np.ndarray]:
+    sums = weights * block.targets
+    return [np.bincount(line, weights, bins) + 1j * np.bincount(line, sums, bins) for line in block.bins]
+
+
+def two_splits(second: int) -> growing._Tree:
+    """A split after bin 7 of the first input, and on its right one after bin `second` of the next input."""
+    splits, lefts = np.array([7, 15, 16 + second, 15, 15]), np.array([1, 1, 3, 3, 4])
+    return growing._Tree(splits, lefts, np.arange(5.0), np.zeros(5), np.array([3]))
+
+
+def test_trees_that_begin_alike_share_their_rows_and_keep_their_own_samples():
+    block, seconds, factors = binned(50_000), [6, 6, 7, 0], station_trees.bootstrap_factors(4, 1)
+    trees = dict(enumerate(map(two_splits, seconds)))
+    routes = {index: growing._route(tree, tree.measured) for index, tree in trees.items()}
+    found = [nodes for _, nodes in growing._rows_of_nodes(routes, (6, 16), block.bins)]
+    assert found == [[(0, 0), (1, 0)], [(2, 0)], [(3, 0)]]
+
+    shared = SimpleNamespace(value={index: (0, factors[index], tree) for index, tree in trees.items()})
+    measured = dict(growing._measure_samples(shared, (6, 16), block))
+    for index, second in enumerate(seconds):
+        tables, (_, [batch]) = np.zeros((1, 6, 16), complex), measured[index]
+        growing._add_packed(tables, *batch)
+        draws = station_trees.bootstrap_counts(block.keys, factors[index])
+        inside = (block.bins[0] > 7) & (block.bins[1] <= second)
+        np.testing.assert_array_equal(tables[0], recount(block, draws * inside))
+
+
+def test_a_forest_needs_no_copy_of_the_package_on_executors(spark, broadcasts):
+    Forest(trees=2, depth=2).fit(noise(spark, 50, 2))
+    assert broadcasts and not any(b"aircast" in value for value in broadcasts)
