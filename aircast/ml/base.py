@@ -2,12 +2,13 @@
 
 import io
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # An example is an array of doubles without nulls, its label, and a hash that identifies its row.
@@ -27,6 +28,15 @@ class Examples(NamedTuple):
     keys: np.ndarray
 
 
+class Pieces(Protocol):
+    """Groups and pieces of their `Examples`, spread over tasks. An RDD of such pairs will do."""
+
+    context: SparkContext
+
+    def mapPartitions(self, condense: Callable[[Iterator[tuple[int, Examples]]], Iterable], /) -> RDD:
+        """What `condense` makes of each task's pieces."""
+
+
 class Pool(Protocol):
     """How one shard of a station learns from all of them."""
 

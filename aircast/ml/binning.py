@@ -1,4 +1,4 @@
-"""The split candidates of trees, from counts over all rows. Rows come as an RDD of groups and their `Examples`."""
+"""The split candidates of trees, from counts over all rows. Rows come as groups and pieces of their `Examples`."""
 
 from collections.abc import Iterator
 from itertools import islice
@@ -9,7 +9,7 @@ from pyspark import RDD
 
 from aircast.errors import InvalidDataError
 from aircast.ml import station_trees
-from aircast.ml.base import Examples
+from aircast.ml.base import Examples, Pieces
 
 # Values are counted by their first 14 bits. That bounds their number, and an outlier costs the others no precision.
 _DROPPED_BITS = 39
@@ -25,9 +25,9 @@ class Binning(NamedTuple):
     edges: np.ndarray
 
 
-def bin_table(pieces: RDD, bins: int) -> Binning:
+def bin_table(pieces: Pieces, bins: int) -> Binning:
     """Quantile bins of all rows together. An input with few values gets a bin for each."""
-    counted = pieces.values().mapPartitions(_count_values).reduceByKey(_add_counts, pieces.context.defaultParallelism)
+    counted = pieces.mapPartitions(_count_values).reduceByKey(_add_counts, pieces.context.defaultParallelism)
     found = counted.map(lambda item: (item[0], item[1][1] if item[0] == _LABELS else _edges(*item[1], bins)))
     edges = found.collectAsMap()
     if not edges:
@@ -51,8 +51,8 @@ def _binning(label_totals: np.ndarray, edges: np.ndarray) -> Binning:
     return Binning(int(rows), station_trees.rounded(total / rows), edges)
 
 
-def _count_values(pieces: Iterator[Examples]) -> Iterator[tuple]:
-    while some := list(islice(pieces, _PIECES_AT_ONCE)):
+def _count_values(pieces: Iterator[tuple[int, Examples]]) -> Iterator[tuple]:
+    while some := [rows for _, rows in islice(pieces, _PIECES_AT_ONCE)]:
         yield _LABELS, (np.arange(2), sum(map(station_trees.label_totals, some)))
         for index in range(some[0].x.shape[1]):
             bits = np.concatenate([rows.x[:, index] for rows in some]).view(np.int64)

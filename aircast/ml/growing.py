@@ -4,7 +4,7 @@ The rows are binned once, to a byte per input, and stay cached where they are. A
 the smaller child of every split; the larger child's is its parent's minus that (Ke et al., NeurIPS 2017). Sums are
 exact and bootstrap draws follow the row keys, so the trees do not depend on the order or the division of the rows.
 
-Rows come as an RDD of groups and pieces of their `Examples`. Each group gets its own model, and all share the jobs.
+Rows come as groups and pieces of their `Examples`. Each group gets its own model, and all share the jobs.
 A shuffle's files go once its rows are cached. Should a cached part be lost, Spark computes it again from the rows.
 """
 
@@ -12,6 +12,7 @@ import math
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import chain
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ import numpy as np
 from pyspark import RDD, Broadcast, StorageLevel
 
 from aircast.ml import station_trees
-from aircast.ml.base import MAX_SHARD_ROWS, Examples
+from aircast.ml.base import MAX_SHARD_ROWS, Examples, Pieces
 from aircast.ml.binning import Binning
 from aircast.ml.station_trees import ArrayTrees
 
@@ -62,7 +63,7 @@ class _Tree(NamedTuple):
     measured: np.ndarray
 
 
-def bag(pieces: RDD, binnings: Mapping[int, Binning], trees: int, depth: int, seed: int) -> dict[int, Grown]:
+def bag(pieces: Pieces, binnings: Mapping[int, Binning], trees: int, depth: int, seed: int) -> dict[int, Grown]:
     """Each group's trees on bootstrap samples, whose outputs are to be averaged. All trees grow a level per job.
 
     A tree's histograms meet in one task, which decides its splits and keeps them for the next level.
@@ -101,7 +102,7 @@ def bag(pieces: RDD, binnings: Mapping[int, Binning], trees: int, depth: int, se
 
 
 def boost(
-    pieces: RDD, binnings: Mapping[int, Binning], rates: Sequence[float], depth: int, min_rows: int
+    pieces: Pieces, binnings: Mapping[int, Binning], rates: Sequence[float], depth: int, min_rows: int
 ) -> dict[int, Grown]:
     """Each group's mean label, plus a tree for each of `rates` that corrects this share of the residual.
 
@@ -135,7 +136,7 @@ def _shape(binnings: Mapping[int, Binning]) -> tuple[int, int]:
     return next(iter(binnings.values())).edges.shape
 
 
-def _as_blocks(pieces: RDD, binnings: Mapping[int, Binning]) -> RDD:
+def _as_blocks(pieces: Pieces, binnings: Mapping[int, Binning]) -> RDD:
     """Bin the rows, and deal them by key over whole waves of tasks of bounded size."""
     rows, cores = sum(binning.rows for binning in binnings.values()), pieces.context.defaultParallelism
     tasks = min(math.ceil(rows / _MIN_TASK_ROWS), cores * math.ceil(rows / cores / MAX_SHARD_ROWS))
@@ -162,7 +163,7 @@ def _as_blocks(pieces: RDD, binnings: Mapping[int, Binning]) -> RDD:
         for group, parts in groups.items():
             yield _Block(group, *(np.concatenate(arrays, axis=-1) for arrays in zip(*parts)))
 
-    return pieces.flatMap(deal).partitionBy(tasks).mapPartitions(join)
+    return pieces.mapPartitions(lambda own: chain.from_iterable(map(deal, own))).partitionBy(tasks).mapPartitions(join)
 
 
 def _measure_samples(growing: Broadcast, shape: tuple, block: _Block) -> Iterator[tuple]:

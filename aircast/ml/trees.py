@@ -1,11 +1,11 @@
 """The forest and boosting candidates, grown on all rows from histograms that Spark adds up."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +95,7 @@ class Forest:
     seed: int = SEED
 
     def fit(self, examples: DataFrame) -> TreeRegressor:
-        pieces = _as_pieces(examples)
+        pieces = _TablePieces(examples)
         forests = growing.bag(pieces, {_WHOLE_TABLE: bin_table(pieces, self.bins)}, self.trees, self.depth, self.seed)
         return TreeRegressor(*forests[_WHOLE_TABLE], voters=self.trees)
 
@@ -127,7 +127,7 @@ class Boosting:
 
     def fit(self, examples: DataFrame) -> TreeRegressor:
         shared_folder(examples.sparkSession)
-        pieces, rates = _as_pieces(examples), [1.0] + [self.rate] * (self.rounds - 1)
+        pieces, rates = _TablePieces(examples), [1.0] + [self.rate] * (self.rounds - 1)
         binnings = {_WHOLE_TABLE: bin_table(pieces, self.bins)}
         return TreeRegressor(*growing.boost(pieces, binnings, rates, self.depth, self.min_leaf_rows)[_WHOLE_TABLE])
 
@@ -156,16 +156,18 @@ def _load(spark: SparkSession, folder: str, mllib_model: type) -> Regressor:
     return TreeRegressor(ArrayTrees(**arrays), gains, voters)
 
 
-def _as_pieces(examples: DataFrame) -> RDD:
-    """The examples as one group, an Arrow batch at a time, so that no row becomes a Python object."""
+class _TablePieces:
+    """A table's examples as one group. They are condensed straight from Arrow, so only counts and bins travel on."""
 
-    def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arrays = Examples(as_matrix(batch[INPUTS]), batch[LABEL].to_numpy(), batch[ROW_KEY].to_numpy())
-            yield pa.RecordBatch.from_pydict({name: [array.tobytes()] for name, array in arrays._asdict().items()})
+    def __init__(self, examples: DataFrame):
+        self.context, self._examples = examples.sparkSession.sparkContext, examples
 
-    def to_arrays(row: tuple[bytes, bytes, bytes]) -> tuple[int, Examples]:
-        x, y, keys = map(np.frombuffer, row, (float, float, np.int64))
-        return _WHOLE_TABLE, Examples(x.reshape(len(y), -1), y, keys)
+    def mapPartitions(self, condense: Callable[[Iterator[tuple[int, Examples]]], Iterable], /) -> RDD:
+        def to_piece(batch: pa.RecordBatch) -> tuple[int, Examples]:
+            return _WHOLE_TABLE, Examples(as_matrix(batch[INPUTS]), batch[LABEL].to_numpy(), batch[ROW_KEY].to_numpy())
 
-    return examples.mapInArrow(to_bytes, "x BINARY, y BINARY, keys BINARY").rdd.map(to_arrays)
+        def to_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for item in condense(map(to_piece, batches)):
+                yield pa.RecordBatch.from_pydict({"item": [cloudpickle.dumps(item)]})
+
+        return self._examples.mapInArrow(to_items, "item BINARY").rdd.map(lambda row: cloudpickle.loads(row.item))

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 
@@ -108,3 +109,17 @@ def test_trees_that_begin_alike_share_their_rows_and_keep_their_own_samples():
 def test_a_forest_needs_no_copy_of_the_package_on_executors(spark, broadcasts):
     Forest(trees=2, depth=2).fit(noise(spark, 50, 2))
     assert broadcasts and not any(b"aircast" in value for value in broadcasts)
+
+
+def test_only_counts_and_bins_of_a_table_leave_arrow(spark, monkeypatch):
+    columns = ["array_repeat(double(id % 9), 54) AS _inputs", "double(id % 5) AS _label", "xxhash64(id) AS _row_key"]
+    rows, sent = spark.range(5000, numPartitions=1).selectExpr(*columns), []
+    as_rdd = type(rows).rdd.func
+
+    def weighed(df) -> RDD:
+        sent.append(df.toArrow().nbytes)
+        return as_rdd(df)
+
+    monkeypatch.setattr(type(rows), "rdd", property(weighed))
+    Forest(trees=1, depth=1).fit(rows)
+    assert 0 < sum(sent) < 5000 * 54 * 2
