@@ -206,7 +206,7 @@ def _decide_samples(growing: Broadcast, shape: tuple, means: list, keep: bool, a
                 _add_packed(tables[kind], *batch)
         tree, parents = _deepen(tree, tables["children"], tables.get("parents"), 1, means[index])
         places = _in_batches(np.arange(len(parents) if keep else 0))
-        yield index, (tree, ("parents", list(map(_packed, places, _in_batches(parents)))))
+        yield index, (tree, ("parents", list(map(_packed, places, map(np.array, _in_batches(parents))))))
 
 
 def _fit_residuals(blocks: RDD, groups: list[int], shape: tuple, depth: int, min_rows: int) -> dict[int, _Tree]:
@@ -374,14 +374,17 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
 
 
 def _deepen(
-    tree: _Tree, measured: np.ndarray, parents: np.ndarray | None, min_rows: int, mean: float = 0.0
-) -> tuple[_Tree, np.ndarray]:
-    """Split the newest nodes, with `mean` taken off their targets. Also returns the histograms of those split."""
-    nodes, tables = tree.measured, measured
+    tree: _Tree, measured: np.ndarray, parents: Sequence[np.ndarray] | None, min_rows: int, mean: float = 0.0
+) -> tuple[_Tree, list[np.ndarray]]:
+    """Split the newest nodes, with `mean` taken off their targets. Also returns the histograms of those split.
+
+    The histograms in `parents` become those of their larger children, so a level is never copied whole.
+    """
+    nodes, tables = tree.measured, list(measured)
     if parents is not None:
-        siblings = np.where(nodes % 2, nodes + 1, nodes - 1)
-        nodes, tables = np.concatenate([nodes, siblings]), np.concatenate([measured, parents - measured])
-    centred = ((some.real, some.imag - mean * some.real) for some in _in_batches(tables))
+        nodes = np.concatenate([nodes, np.where(nodes % 2, nodes + 1, nodes - 1)])
+        tables += [np.subtract(parent, child, out=parent) for parent, child in zip(parents, measured)]
+    centred = ((some.real, some.imag - mean * some.real) for some in map(np.array, _in_batches(tables)))
     best = np.concatenate([station_trees.best_splits(some, min_rows) for some in centred])
     chosen = np.argsort(nodes)
     chosen = chosen[best[chosen, 0] >= 0]
@@ -389,12 +392,12 @@ def _deepen(
     cells, counts, means = best[:, 0], best[:, 1:3], best[:, 3:] / best[:, 1:3]
 
     children = len(tree.lefts) + np.arange(2 * len(nodes))
-    splits = np.append(tree.splits, np.full(len(children), tables.shape[2] - 1))
+    splits = np.append(tree.splits, np.full(len(children), measured.shape[2] - 1))
     lefts, gains = np.append(tree.lefts, children), np.append(tree.gains, np.zeros(len(children)))
     splits[nodes], lefts[nodes] = cells, children[::2]
     gains[nodes] = np.square(means[:, 0] - means[:, 1]) * counts.prod(axis=1) / counts.sum(axis=1)
     smaller = children[::2] + counts.argmin(axis=1)
-    return _Tree(splits, lefts, np.append(tree.values, means), gains, smaller), tables[chosen]
+    return _Tree(splits, lefts, np.append(tree.values, means), gains, smaller), [tables[place] for place in chosen]
 
 
 def _finish(binning: Binning, trees: list[_Tree]) -> Grown:

@@ -1,5 +1,6 @@
 """Trees grown by Spark jobs over rows that lie in many tasks."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -123,3 +124,21 @@ def test_only_counts_and_bins_of_a_table_leave_arrow(spark, monkeypatch):
     monkeypatch.setattr(type(rows), "rdd", property(weighed))
     Forest(trees=1, depth=1).fit(rows)
     assert 0 < sum(sent) < 5000 * 54 * 2
+
+
+def peak_bytes(action) -> int:
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_wide_level_is_split_without_copying_its_histograms():
+    measured, size = np.zeros((512, 4, 128), complex), 2047
+    measured[:, :, :2] = [1 + 1j, 1 + 5j]
+    parents, zeros, grown = 2 * measured, np.zeros(size), []
+    tree = growing._Tree(np.full(size, 127), np.arange(size), zeros, zeros, np.arange(1023, size, 2))
+    assert peak_bytes(lambda: grown.extend(growing._deepen(tree, measured, parents, 1))) < measured.nbytes
+    np.testing.assert_array_equal(grown[0].values[size:], [1, 5] * 1024)
