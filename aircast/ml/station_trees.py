@@ -34,14 +34,27 @@ class ArrayTrees:
         return sum(self.outputs(x), np.zeros(len(x)))
 
     def outputs(self, x: np.ndarray) -> Iterator[np.ndarray]:
-        """What each tree in turn gives for the rows."""
-        cells, starts, lefts = x.ravel(), np.arange(len(x)) * x.shape[1], self.lefts.astype(np.intp)
-        for root in self.roots:
-            node = np.full(len(x), root)
-            while ((left := lefts.take(node)) != node).any():
-                node = left + (cells.take(starts + self.features.take(node)) > self.thresholds.take(node))
+        """What each tree in turn gives for the rows. They are read by input, as most rows ask for the same one."""
+        cells, rows = x.T.ravel(), np.arange(len(x))
+        lefts, starts = self.lefts.astype(np.intp), self.features.astype(np.intp) * len(x)
+        for root, depth in zip(self.roots, self.depths()):
+            node = lefts[root] + (cells[starts[root] :][: len(x)] > self.thresholds[root])
+            for _ in range(1, depth):
+                places = starts.take(node)
+                places += rows
+                right = cells.take(places) > self.thresholds.take(node)
+                node = lefts.take(node)
+                node += right
             yield self.values.take(node)
 
+    def depths(self) -> np.ndarray:
+        """The number of splits on each tree's longest path."""
+        depths, nodes, trees = np.zeros(len(self.roots), int), self.roots, np.arange(len(self.roots))
+        while (split := self.lefts[nodes] != nodes).any():
+            nodes, trees = (self.lefts[nodes[split], None] + [0, 1]).ravel(), trees[split].repeat(2)
+            depths[trees] += 1
+        return depths
+
 
 def bag(pool: Pool, shard: Examples, trees: int, depth: int, bins: int, seed: int) -> ArrayTrees:
     """The mean of trees grown on bootstrap samples, in which a row counts a Poisson number of times."""

@@ -142,3 +142,12 @@ def test_a_wide_level_is_split_without_copying_its_histograms():
     tree = growing._Tree(np.full(size, 127), np.arange(size), zeros, zeros, np.arange(1023, size, 2))
     assert peak_bytes(lambda: grown.extend(growing._deepen(tree, measured, parents, 1))) < measured.nbytes
     np.testing.assert_array_equal(grown[0].values[size:], [1, 5] * 1024)
+
+
+def test_each_tree_is_followed_to_its_own_depth():
+    uneven, leaf = two_splits(3)[:3], (np.array([15]), np.array([0]), np.array([10.0]))
+    trees = station_trees.ensemble(np.tile(np.append(np.arange(15.0), np.inf), (2, 1)), [uneven, leaf, uneven])
+    x = np.array([[7, 9], [8, 3], [8, 4], [np.inf, np.inf], [np.nan, 9]])
+    assert trees.depths().tolist() == [2, 0, 2]
+    assert trees.predict_array(x).tolist() == [12, 16, 18, 18, 12]
+    assert trees.predict_array(x[:0]).tolist() == []
