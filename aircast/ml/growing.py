@@ -11,7 +11,7 @@ A shuffle's files go once its rows are cached. Should a cached part be lost, Spa
 import math
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from operator import itemgetter
 from typing import NamedTuple
@@ -212,17 +212,37 @@ def _decide_samples(growing: Broadcast, shape: tuple, means: list, keep: bool, a
 def _fit_residuals(blocks: RDD, groups: list[int], shape: tuple, depth: int, min_rows: int) -> dict[int, _Tree]:
     """One tree per group. Its few histograms are decided on the driver, which saves a shuffle per level."""
     trees, parents = dict.fromkeys(groups, _root(shape)), {}
-    steps = 1 if blocks.getNumPartitions() <= _MAX_COLLECTED else 2
+    tasks = blocks.getNumPartitions()
     for _ in range(depth):
         growing = {group: tree for group, tree in trees.items() if len(tree.measured)}
         if not growing:
             break
-        tables = blocks.map(partial(_measure_residuals, growing, shape)).treeReduce(_add_by_group, steps)
-        for group, table in tables.items():
+        measured = blocks.mapPartitions(partial(_measure_task, growing, shape))
+        if tasks > _MAX_COLLECTED:
+            gathered = measured.repartition(math.isqrt(tasks))
+            measured = gathered.mapPartitions(lambda parts: _packed_by_group(_added_up(shape, parts)))
+        for group, table in _added_up(shape, measured.collect()).items():
             trees[group], parents[group] = _deepen(trees[group], table, parents.get(group), min_rows)
     return trees
 
 
+def _measure_task(growing: dict[int, _Tree], shape: tuple, blocks: Iterable[_Block]) -> list[tuple]:
+    return _packed_by_group(reduce(_add_by_group, map(partial(_measure_residuals, growing, shape), blocks), {}))
+
+
+def _packed_by_group(tables: dict[int, np.ndarray]) -> list[tuple]:
+    return [(group, _packed(range(len(table)), table)) for group, table in tables.items()]
+
+
+def _added_up(shape: tuple, parts: Iterable[tuple]) -> dict[int, np.ndarray]:
+    tables = {}
+    for group, (places, *cells) in parts:
+        if group not in tables:
+            tables[group] = np.zeros((len(places), *shape), complex)
+        _add_packed(tables[group], places, *cells)
+    return tables
+
+
 def _measure_residuals(growing: dict[int, _Tree], shape: tuple, block: _Block) -> dict[int, np.ndarray]:
     if block.group not in growing:
         return {}

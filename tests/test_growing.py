@@ -1,5 +1,6 @@
 """Trees grown by Spark jobs over rows that lie in many tasks."""
 
+import pickle
 import tracemalloc
 from types import SimpleNamespace
 
@@ -151,3 +152,12 @@ def test_each_tree_is_followed_to_its_own_depth():
     assert trees.depths().tolist() == [2, 0, 2]
     assert trees.predict_array(x).tolist() == [12, 16, 18, 18, 12]
     assert trees.predict_array(x[:0]).tolist() == []
+
+
+def test_a_boosting_task_sends_only_the_cells_that_hold_rows():
+    block, shape = binned(1000), (6, 255)
+    block = block._replace(targets=block.targets - 4.25)
+    sent = growing._measure_task({0: growing._root(shape)}, shape, [block, block._replace(group=1), block])
+    [tables] = growing._added_up(shape, sent * 2).values()
+    np.testing.assert_array_equal(tables[0], recount(block, np.full(1000, 4), 255))
+    assert len(pickle.dumps(sent)) < tables.nbytes / 10
