@@ -18,6 +18,7 @@ _RESOLUTION = 2.0**-20
 _GRID_CELLS = 8192
 _NODES_AT_ONCE = 256
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)])
+_UNDECIDED = 255
 
 
 @dataclass(frozen=True)
@@ -87,8 +88,25 @@ def bootstrap_factors(trees: int, seed: int) -> np.ndarray:
 
 def bootstrap_counts(keys: np.ndarray, odd: np.uint64) -> np.ndarray:
     """How often each row is in the sample of the tree with the factor `odd`."""
-    draws = (keys.view(np.uint64) * odd >> 11) / 2**53
-    return sum((draws > step).view(np.uint8) for step in _POISSON_STEPS)
+    draws = keys.view(np.uint64) * odd
+    counts = _COUNTS_BY_PREFIX.take((draws >> 52).view(np.int64))
+    close = np.flatnonzero(counts == _UNDECIDED)
+    counts[close] = _poisson_counts(draws[close])
+    return counts
+
+
+def _poisson_counts(draws: np.ndarray) -> np.ndarray:
+    return np.searchsorted(_POISSON_STEPS, (draws >> 11) / 2**53)
+
+
+def _counts_by_prefix() -> np.ndarray:
+    """The count of all draws that begin with the same 12 bits, wherever those decide it."""
+    lowest = np.arange(2**12, dtype=np.uint64) << 52
+    counts = _poisson_counts(lowest)
+    return np.where(counts == _poisson_counts(lowest | (2**52 - 1)), counts, _UNDECIDED).astype(np.uint8)
+
+
+_COUNTS_BY_PREFIX = _counts_by_prefix()
 
 
 def rounded(values: np.ndarray) -> np.ndarray:

@@ -161,3 +161,14 @@ def test_a_boosting_task_sends_only_the_cells_that_hold_rows():
     [tables] = growing._added_up(shape, sent * 2).values()
     np.testing.assert_array_equal(tables[0], recount(block, np.full(1000, 4), 255))
     assert len(pickle.dumps(sent)) < tables.nbytes / 10
+
+
+def test_bootstrap_counts_are_looked_up_and_stay_exact_beside_each_step(monkeypatch):
+    steps, exact, computed = station_trees._POISSON_STEPS, station_trees._poisson_counts, []
+    close = np.array([(int(step * 2**53) + shift) << 11 for step in steps for shift in (-1, 0, 1)], np.uint64)
+    draws = np.append(close, np.random.default_rng(2).integers(2**64, size=100_000, dtype=np.uint64))
+    expected = sum((draws >> 11) / 2**53 > step for step in steps)
+    np.testing.assert_array_equal(station_trees.bootstrap_counts(draws.view(np.int64), np.uint64(1)), expected)
+    monkeypatch.setattr(station_trees, "_poisson_counts", lambda some: computed.append(len(some)) or exact(some))
+    station_trees.bootstrap_counts(draws.view(np.int64), np.uint64(1))
+    assert sum(computed) < len(draws) / 100
