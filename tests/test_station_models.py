@@ -136,3 +136,28 @@ def test_a_large_stations_trees_add_no_pass_over_the_other_stations(spark, monke
     np.testing.assert_allclose(*(by_key(rows, ["station_id", "position"]).rmse for rows in (split, whole)), atol=1e-12)
     models = (by_key(rows, ["station_id"]).parameters for rows in (split_winners, whole_winners))
     np.testing.assert_equal(*(list(map(unpack, packed)) for packed in models))
+
+
+@pytest.mark.parametrize("nodes", [[1, 2], [2]])
+def test_the_rows_of_a_larger_child_are_not_read_again(nodes):
+    cells, tallies = np.array([[0], [1], [1], [2]]), 1 + 1j * np.arange(4.0)
+    histograms = station_trees._Histograms((1, 3), cells, tallies)
+    histograms.measure(np.zeros(4, int), 1, np.array([0]))
+    histograms.hand_down(np.array([0]), np.array([2]))
+    tallies[1:] = np.nan
+    tables = histograms.measure(np.array([1, 2, 2, 2]), 3, np.array(nodes))
+    np.testing.assert_array_equal(tables[:, 0], [[1, 0, 0], [0, 2 + 3j, 1 + 3j]][-len(nodes) :])
+
+
+def test_a_forest_does_not_measure_nodes_with_a_single_label(monkeypatch):
+    x, searched, search = np.arange(100.0)[:, None] // 50, [], station_trees.best_splits
+    monkeypatch.setattr(station_trees, "best_splits", lambda *a, **k: searched.append(1) or search(*a, **k))
+    forest = Forest(trees=4).fit_station(whole_station, examples(x, 1 + 3 * x[:, 0]))
+    assert len(searched) == 4
+    np.testing.assert_allclose(forest.predict_array(x[[0, -1]]), [1, 4])
+
+
+def test_a_large_station_needs_no_copy_of_the_package_on_executors(spark, broadcasts):
+    table = spark.range(60).selectExpr("0L AS station_id", "id AS timestamp", "sin(id) AS x", "int(id % 3) AS aqi")
+    compete_per_station(table, StationLayout.of(table), {"stump": Boosting(depth=1, rate=1.0, rounds=1)}, 40)
+    assert broadcasts and not any(b"aircast" in value for value in broadcasts)
