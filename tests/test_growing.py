@@ -172,3 +172,9 @@ def test_bootstrap_counts_are_looked_up_and_stay_exact_beside_each_step(monkeypa
     monkeypatch.setattr(station_trees, "_poisson_counts", lambda some: computed.append(len(some)) or exact(some))
     station_trees.bootstrap_counts(draws.view(np.int64), np.uint64(1))
     assert sum(computed) < len(draws) / 100
+
+
+def test_boosting_lists_only_the_rows_that_it_measures():
+    block, tables = binned(200_000), {}
+    assert peak_bytes(lambda: tables.update(growing._measure_residuals({0: two_splits(0)}, (6, 16), block))) < 2_000_000
+    np.testing.assert_array_equal(tables[0][0], recount(block, (block.bins[0] > 7) & (block.bins[1] == 0)))
