@@ -25,6 +25,10 @@ from aircast.ml.binning import Binning
 from aircast.ml.station_trees import ArrayTrees
 
 _MIN_TASK_ROWS = 25_000
+# Boosting reads all rows hundreds of times. Blocks of a few megabytes reach Python several times faster than large
+# ones, and as a task holds one at a time, it can take more rows and so save the shuffle of its histograms.
+_BOOSTING_BLOCK_ROWS = 2**16
+_BOOSTING_TASK_ROWS = 4 * MAX_SHARD_ROWS
 _NODES_AT_ONCE = 32
 # A node with over a sixteenth of a block's rows is followed as a mask, which costs less than a list of its rows.
 _MASK_SHARE = 16
@@ -45,7 +49,7 @@ class Grown(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """A task's rows of one group. `bins` has a line for each input."""
+    """Some of a task's rows, all of one group. `bins` has a line for each input."""
 
     group: int
     bins: np.ndarray
@@ -112,7 +116,8 @@ def boost(
         return {}
     shape, grown = _shape(binnings), defaultdict(list)
     means = {group: binning.mean for group, binning in binnings.items()}
-    blocks = _as_blocks(pieces, binnings).map(lambda b: b._replace(targets=b.targets - means[b.group], keys=None))
+    blocks = _as_blocks(pieces, binnings, _BOOSTING_TASK_ROWS, _BOOSTING_BLOCK_ROWS)
+    blocks = blocks.map(lambda block: block._replace(targets=block.targets - means[block.group], keys=None))
     held = []
     try:
         for number, rate in enumerate(rates):
@@ -136,10 +141,12 @@ def _shape(binnings: Mapping[int, Binning]) -> tuple[int, int]:
     return next(iter(binnings.values())).edges.shape
 
 
-def _as_blocks(pieces: Pieces, binnings: Mapping[int, Binning]) -> RDD:
-    """Bin the rows, and deal them by key over whole waves of tasks of bounded size."""
+def _as_blocks(
+    pieces: Pieces, binnings: Mapping[int, Binning], task_rows: int = MAX_SHARD_ROWS, block_rows: float = math.inf
+) -> RDD:
+    """Bin the rows, and deal them by key over whole waves of tasks of bounded size. `block_rows` fill a block."""
     rows, cores = sum(binning.rows for binning in binnings.values()), pieces.context.defaultParallelism
-    tasks = min(math.ceil(rows / _MIN_TASK_ROWS), cores * math.ceil(rows / cores / MAX_SHARD_ROWS))
+    tasks = min(math.ceil(rows / _MIN_TASK_ROWS), cores * math.ceil(rows / cores / task_rows))
     spans, taken = {}, 0
     for group, binning in binnings.items():
         spans[group] = taken, math.ceil(binning.rows * tasks / rows)
@@ -156,12 +163,19 @@ def _as_blocks(pieces: Pieces, binnings: Mapping[int, Binning]) -> RDD:
             own = np.flatnonzero(places == place)
             yield place, _Block(group, bins.take(own, axis=1), y[own], keys[own])
 
+    def joined(group: int, parts: list) -> _Block:
+        return _Block(group, *(np.concatenate(arrays, axis=-1) for arrays in zip(*parts)))
+
     def join(dealt: Iterable[tuple[int, _Block]]) -> Iterator[_Block]:
-        groups = defaultdict(list)
-        for _, (group, *arrays) in dealt:
-            groups[group].append(arrays)
+        groups, sizes = defaultdict(list), defaultdict(int)
+        for _, part in dealt:
+            groups[part.group].append(part[1:])
+            sizes[part.group] += len(part.targets)
+            if sizes[part.group] >= block_rows:
+                del sizes[part.group]
+                yield joined(part.group, groups.pop(part.group))
         for group, parts in groups.items():
-            yield _Block(group, *(np.concatenate(arrays, axis=-1) for arrays in zip(*parts)))
+            yield joined(group, parts)
 
     return pieces.mapPartitions(lambda own: chain.from_iterable(map(deal, own))).partitionBy(tasks).mapPartitions(join)
 

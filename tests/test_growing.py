@@ -178,3 +178,14 @@ def test_boosting_lists_only_the_rows_that_it_measures():
     block, tables = binned(200_000), {}
     assert peak_bytes(lambda: tables.update(growing._measure_residuals({0: two_splits(0)}, (6, 16), block))) < 2_000_000
     np.testing.assert_array_equal(tables[0][0], recount(block, (block.bins[0] > 7) & (block.bins[1] == 0)))
+
+
+def test_boosting_in_small_blocks_keeps_every_row_and_grows_the_same_trees(spark, monkeypatch):
+    rows, learner = station(4, 1000), Boosting(depth=3, rate=0.3, rounds=2)
+    parts = [(0, Examples(*(part[start::20] for part in rows))) for start in range(20)]
+    pieces = spark.sparkContext.parallelize(parts, 2)
+    blocks = growing._as_blocks(pieces, {0: bin_table(pieces, 8)}, block_rows=120).collect()
+    assert [len(block.targets) for block in blocks] == [150] * 6 + [100]
+    monkeypatch.setattr(growing, "_BOOSTING_BLOCK_ROWS", 120)
+    grown = learner.fit_spread_stations(spark, pieces)[0]
+    np.testing.assert_equal(vars(grown), vars(learner.fit_station(whole_station, rows)))
