@@ -263,7 +263,10 @@ def _measure_residuals(growing: dict[int, _Tree], shape: tuple, block: _Block) -
     tree, small = growing[block.group], {}
     tables = np.zeros((len(tree.measured), *shape), complex)
     for rows, [(_, place)] in _rows_of_nodes({0: _route(tree, tree.measured)}, shape, block.bins):
-        small[place] = rows
+        if len(rows) < _LARGE_NODE_ROWS:
+            small[place] = rows
+        else:
+            tables[place] = _joint_histogram(shape, _bundled(block.bins, rows), _tallies(block, rows))
     if small:
         tables[list(small)] = _histograms(shape, block, list(small.values()))
     return {block.group: tables}

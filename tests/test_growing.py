@@ -189,3 +189,11 @@ def test_boosting_in_small_blocks_keeps_every_row_and_grows_the_same_trees(spark
     monkeypatch.setattr(growing, "_BOOSTING_BLOCK_ROWS", 120)
     grown = learner.fit_spread_stations(spark, pieces)[0]
     np.testing.assert_equal(vars(grown), vars(learner.fit_station(whole_station, rows)))
+
+
+def test_boosting_counts_several_inputs_of_a_large_node_in_one_pass(monkeypatch):
+    block, passes, count = binned(20_000), [], growing._joint_histogram
+    monkeypatch.setattr(growing, "_joint_histogram", lambda *given: passes.append(len(given[1])) or count(*given))
+    tables = growing._measure_residuals({0: growing._root((6, 16))}, (6, 16), block)
+    assert passes == [2]
+    np.testing.assert_array_equal(tables[0][0], recount(block, np.ones(20_000)))
