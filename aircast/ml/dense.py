@@ -11,6 +11,8 @@ MOMENTUM_DECAY = 0.9
 SCALE_DECAY = 0.999
 EPSILON = 1e-7
 
+_ZERO = np.zeros((), np.float32)
+
 Layers = list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -37,34 +39,47 @@ def layers_of(vector: np.ndarray, sizes: Sequence[int]) -> Layers:
 def forward(layers: Layers, x: np.ndarray) -> list[np.ndarray]:
     """The input, each rectified hidden layer, and last the linear output as a column."""
     values = [x]
-    for weights, biases in layers[:-1]:
-        values.append(np.maximum(values[-1] @ weights + biases, 0))
-    weights, biases = layers[-1]
-    return [*values, values[-1] @ weights + biases]
+    for number, (weights, biases) in enumerate(layers, 1):
+        layer = np.dot(values[-1], weights)
+        layer += biases
+        values.append(np.maximum(layer, _ZERO, out=layer) if number < len(layers) else layer)
+    return values
 
 
 def backward(layers: Layers, gradients: Layers, x: np.ndarray, y: np.ndarray) -> None:
     """Write the gradient of the mean squared error on a batch into `gradients`."""
-    *values, output = forward(layers, x)
-    error = (output - y[:, None]) * (2 / len(y))
+    *values, error = forward(layers, x)
+    error -= y[:, None]
+    error *= 2 / len(y)
     for index in reversed(range(len(layers))):
-        np.matmul(values[index].T, error, out=gradients[index][0])
-        error.sum(axis=0, out=gradients[index][1])
+        np.dot(values[index].T, error, out=gradients[index][0])
+        np.add.reduce(error, axis=0, out=gradients[index][1])
         if index:
-            error = (error @ layers[index][0].T) * (values[index] > 0)
+            error = np.dot(error, layers[index][0].T)
+            error *= values[index] > _ZERO
 
 
 def train(state: np.ndarray, steps: int, sizes: Sequence[int], rows: np.ndarray, batch_size: int) -> int:
     """Take one Adam step per batch of `rows`, whose last column is the label. Returns the new count of steps."""
     parameters, momentum, scale = state
-    gradient = np.zeros_like(parameters)
+    averages, changes = state[1:], np.zeros_like(state[1:])
+    gradient, square = changes
     layers, gradients = layers_of(parameters, sizes), layers_of(gradient, sizes)
+    x, y = np.ascontiguousarray(rows[:, :-1]), np.ascontiguousarray(rows[:, -1])
+    constants = 1 - MOMENTUM_DECAY, 1 - SCALE_DECAY, EPSILON
+    momentum_share, scale_share, epsilon = (np.array(constant, state.dtype) for constant in constants)
+    # A step is so short that making an array costs about as much as filling it, so all work is done in `changes`.
     for start in range(0, len(rows), batch_size):
-        batch = rows[start : start + batch_size]
-        backward(layers, gradients, batch[:, :-1], batch[:, -1])
+        backward(layers, gradients, x[start : start + batch_size], y[start : start + batch_size])
         steps += 1
-        momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
-        scale += (1 - SCALE_DECAY) * (gradient * gradient - scale)
+        np.multiply(gradient, gradient, out=square)
+        changes -= averages
+        gradient *= momentum_share
+        square *= scale_share
+        averages += changes
         rate = LEARNING_RATE * (1 - SCALE_DECAY**steps) ** 0.5 / (1 - MOMENTUM_DECAY**steps)
-        parameters -= rate * momentum / (np.sqrt(scale) + EPSILON)
+        step, root = np.multiply(momentum, rate, out=gradient), np.sqrt(scale, out=square)
+        root += epsilon
+        step /= root
+        parameters -= step
     return steps
